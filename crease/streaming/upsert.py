@@ -1,0 +1,133 @@
+"""Merge feed rows into the current-ball table and keep derived tables in step.
+
+The merge keeps, per delivery_id, the valid row with the latest
+recorded_at.  "Latest wins" is associative, commutative and idempotent, so
+the table is the same for any split of the feed into batches, any arrival
+order, any lateness and any repeated batch.
+
+Derived tables (live scores, matchup counts) are keyed aggregates over the
+current balls.  A batch only recomputes the keys it touches: keys of its own
+rows plus keys of the versions those rows replace.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crease.sources.feed import FEED_COLUMNS, latest_per_delivery, quarantine, valid_rows
+from crease.sources.tables import DELIVERIES_SCHEMA
+from crease.streaming import versions
+
+
+def merge_balls(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """The current-ball table after merging a raw feed batch into it."""
+    incoming = valid_rows(batch)
+    if current is None:
+        return latest_per_delivery(incoming)
+    return latest_per_delivery(current.select(*FEED_COLUMNS).unionByName(incoming))
+
+
+@dataclass(frozen=True)
+class KeyedView:
+    """A table derived from current balls: one row per key, recomputed per touched key."""
+
+    name: str
+    keys: tuple[str, ...]
+    build: Callable[[DataFrame], DataFrame]
+
+
+def refresh_view(view: KeyedView, previous: DataFrame | None, balls: DataFrame, touched: DataFrame) -> DataFrame:
+    """Previous rows of untouched keys plus fresh rows for touched keys."""
+    keys = list(view.keys)
+    fresh = view.build(balls.join(touched, keys, "left_semi"))
+    if previous is None:
+        return fresh
+    return previous.join(touched, keys, "left_anti").unionByName(fresh)
+
+
+def touched_keys(view: KeyedView, old_balls: DataFrame | None, batch_valid: DataFrame) -> DataFrame:
+    """Keys the batch can change: its own rows' keys and those of the rows it may replace."""
+    keys = list(view.keys)
+    touched = batch_valid.select(*keys)
+    if old_balls is not None:
+        replaced = old_balls.join(batch_valid.select("delivery_id").distinct(), "delivery_id", "left_semi")
+        touched = touched.unionByName(replaced.select(*keys))
+    return touched.filter(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False)).distinct()
+
+
+class BallStore:
+    """The current-ball table, its quarantine and derived views under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str, views: tuple[KeyedView, ...] = ()):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.views = views
+
+    @property
+    def balls_path(self) -> str:
+        return f"{self.root}/balls"
+
+    def view_path(self, view: KeyedView) -> str:
+        return f"{self.root}/{view.name}"
+
+    def quarantine_path(self) -> str:
+        return f"{self.root}/quarantine"
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch as version ``batch_id + 1``; replaying a batch changes nothing."""
+        spark = self.spark
+        version = batch_id + 1
+        batch = batch.select(*FEED_COLUMNS).persist()
+        try:
+            if versions.committed_attempt(spark, self.quarantine_path(), version) is None:
+                versions.write_version(quarantine(batch), self.quarantine_path(), version)
+            prev_v = versions.latest_version(spark, self.balls_path, below=version)
+            old = versions.read_version(spark, self.balls_path, prev_v) if prev_v is not None else None
+            if versions.committed_attempt(spark, self.balls_path, version) is None:
+                versions.write_version(merge_balls(old, batch), self.balls_path, version)
+            new = versions.read_version(spark, self.balls_path, version)
+            batch_valid = valid_rows(batch)
+            for view in self.views:
+                path = self.view_path(view)
+                if versions.committed_attempt(spark, path, version) is not None:
+                    continue
+                pv = versions.latest_version(spark, path, below=version)
+                previous = versions.read_version(spark, path, pv) if pv is not None else None
+                touched = touched_keys(view, old, batch_valid)
+                versions.write_version(refresh_view(view, previous, new, touched), path, version)
+        finally:
+            batch.unpersist()
+
+    def balls(self) -> DataFrame:
+        return versions.read_latest(self.spark, self.balls_path, DELIVERIES_SCHEMA)
+
+    def view(self, view: KeyedView) -> DataFrame:
+        latest = versions.read_latest(self.spark, self.view_path(view))
+        if latest is None:
+            return view.build(self.spark.createDataFrame([], DELIVERIES_SCHEMA))
+        return latest
+
+    def quarantined(self) -> DataFrame:
+        """Every quarantined row once: one committed attempt per batch version."""
+        spark = self.spark
+        parts = []
+        for name in versions._children(spark, self.quarantine_path()):
+            attempt = versions.committed_attempt(spark, self.quarantine_path(), int(name[1:]))
+            if attempt is not None:
+                parts.append(attempt)
+        if not parts:
+            return quarantine(spark.createDataFrame([], DELIVERIES_SCHEMA))
+        return spark.read.parquet(*parts)
+
+
+def upsert_batches(store: BallStore, batches: list[DataFrame], first_batch_id: int = 0) -> DataFrame:
+    """Merge a list of feed batches in order (a batch job's way into the same store)."""
+    start = versions.latest_version(store.spark, store.balls_path)
+    next_id = max(first_batch_id, start if start is not None else 0)
+    for i, b in enumerate(batches):
+        store.apply_batch(b, next_id + i)
+    return store.balls()

@@ -1,0 +1,78 @@
+"""Versioned snapshot tables on any Hadoop-compatible file system.
+
+A table is a folder of versions ``v<number>/<attempt>``.  Each version is a
+complete Parquet snapshot written by one Spark job; Spark's ``_SUCCESS``
+marker, written at job commit, makes an attempt visible.  Readers take the
+highest committed version.  A writer never overwrites or deletes: a retried
+step writes a new attempt, and any committed attempt of a version holds the
+same rows, because each version is a deterministic function of the previous
+version and its input batch.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SUCCESS = "_SUCCESS"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    fs, p, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, SUCCESS))
+
+
+def committed_attempt(spark: SparkSession, table: str, version: int) -> str | None:
+    """Path of a committed attempt of one version, or None."""
+    vdir = f"{table}/v{version:010d}"
+    for attempt in _children(spark, vdir):
+        if _committed(spark, f"{vdir}/{attempt}"):
+            return f"{vdir}/{attempt}"
+    return None
+
+
+def latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
+    """Highest committed version number (optionally strictly below ``below``)."""
+    versions = sorted((int(n[1:]) for n in _children(spark, table) if n.startswith("v")), reverse=True)
+    for v in versions:
+        if below is not None and v >= below:
+            continue
+        if committed_attempt(spark, table, v) is not None:
+            return v
+    return None
+
+
+def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
+    path = committed_attempt(spark, table, version)
+    if path is None:
+        raise FileNotFoundError(f"no committed attempt of version {version} in {table}")
+    return spark.read.parquet(path)
+
+
+def read_latest(spark: SparkSession, table: str, empty_schema=None) -> DataFrame | None:
+    """The newest committed snapshot, an empty frame of ``empty_schema``, or None."""
+    v = latest_version(spark, table)
+    if v is None:
+        return spark.createDataFrame([], empty_schema) if empty_schema is not None else None
+    return read_version(spark, table, v)
+
+
+def write_version(df: DataFrame, table: str, version: int) -> str:
+    """Write one attempt of a version; returns its path."""
+    path = f"{table}/v{version:010d}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
