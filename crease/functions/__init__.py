@@ -9,6 +9,7 @@ from crease.functions.columns import (
     exact_ratio,
     impute_cluster,
     keyed_uniform,
+    mean_half_even,
     ratio_half_even,
     ratio_half_up,
     trim_name,

@@ -125,3 +125,18 @@ def winner(team1: Column | str, score1: Column | str, team2: Column | str, score
     return (F.when(s1 > s2, _col(team1))
             .when(s2 > s1, _col(team2))
             .when(s1 == s2, F.lit(tie)))
+
+
+def mean_half_even(mean: Column | str, places: int = 2, tolerance: float = 1e-9) -> Column:
+    """Round a mean of exact fractions half to even, as a double.
+
+    A mean of many fractions cannot be held exactly, so a value within
+    ``tolerance`` (in units of the last kept place) of a half-way point is
+    treated as the tie it almost surely is.
+    """
+    scale = 10 ** places
+    x = _col(mean).cast("double") * scale
+    k = F.floor(x)
+    tie = F.abs(x - k - F.lit(0.5)) < tolerance
+    rounded = F.when(tie, k + F.pmod(k, F.lit(2))).otherwise(F.floor(x + 0.5))
+    return rounded / F.lit(float(scale))

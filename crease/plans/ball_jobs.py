@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.operators import careers, innings, matchups, quality, scorecards, seasons
 from crease.session import run_dir, write_table
 from crease.sources import feed
-from crease.sources.records import clean_batting_records
+from crease.sources import records
 from crease.sources.tables import read_table
 
 
@@ -211,6 +211,6 @@ def draw_ball_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reconcile_batting_records(spark: SparkSession, base: str) -> DataFrame:
-    provider = clean_batting_records(read_table(spark, base, "batting_records"))
+    provider = records.clean_batting_records(read_table(spark, base, "batting_records"))
     return quality.reconcile_batting_records(provider, careers.batting_stats(current(spark, base)))
 

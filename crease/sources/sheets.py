@@ -52,8 +52,9 @@ def with_lines(sheets: DataFrame) -> DataFrame:
     return sheets.withColumn("_lines", sheet_lines())
 
 
-def malformed_reason(lines: Column = F.col("_lines")) -> Column:
+def malformed_reason(lines: Column | None = None) -> Column:
     """``short`` below 13 lines, ``season`` when line 1 does not start with an integer, else null."""
+    lines = F.col("_lines") if lines is None else lines
     season = _field(lines, 1, 1)
     return (F.when(F.size(lines) < MIN_LINES, F.lit("short"))
             .when(~F.coalesce(season.rlike(INTEGER_RE), F.lit(False)), F.lit("season")))
