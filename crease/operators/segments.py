@@ -9,7 +9,9 @@ any number of centroid sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -25,6 +27,19 @@ BOWLING_K = 7
 
 ROLES = {"batting": (BATTING_FIGURES, BATTING_K), "bowling": (BOWLING_FIGURES, BOWLING_K)}
 
+# Points per partition for fitting: k-means runs one job per iteration, so
+# partitions are sized by rows rather than by the shuffle setting.
+ROWS_PER_PARTITION = 250_000
+
+# Independent fits (one per k) run as concurrent Spark jobs.
+FIT_THREADS = 8
+
+
+def sized(points: DataFrame, rows: int | None = None) -> DataFrame:
+    """Repartition a point table to about ROWS_PER_PARTITION rows per partition."""
+    n = points.count() if rows is None else rows
+    return points.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)))
+
 
 def assemble(points: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
     """Pack the feature columns, unscaled, into one ML vector column."""
@@ -78,7 +93,11 @@ def clustering_cost(points: DataFrame, features: Sequence[str], centers: Sequenc
 
 def segment(points: DataFrame, features: Sequence[str], k: int, seed: int = 1) -> tuple[DataFrame, KMeansModel]:
     """Fit k-means and return every point with its cluster id and centroid, plus the model."""
-    model = fit_kmeans(points, features, k, seed)
+    pts = sized(points).persist()
+    try:
+        model = fit_kmeans(pts, features, k, seed)
+    finally:
+        pts.unpersist()
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     labelled = (model.transform(assemble(points, features))
                 .withColumn("centroid", F.element_at(centers_literal(centers), F.col("cluster") + 1))
@@ -109,15 +128,18 @@ def elbow_curve(points_by_role: dict[str, DataFrame], ks: Sequence[int] = range(
     rows = []
     for role, points in points_by_role.items():
         features, _ = ROLES[role]
-        pts = points.select("player_name", *features).persist()
+        pts = sized(points.select("player_name", *features)).persist()
         sample = pts.sample(False, fraction, sample_seed).persist()
         try:
             n_sample = sample.count()
-            fitted = {}
-            for k in ks:
+
+            def fit(k: int) -> tuple[int, list[list[float]]]:
                 data = sample if n_sample >= k else pts
                 model = fit_kmeans(data, features, k, seed, max_iter=20, tol=1e-4)
-                fitted[k] = [list(map(float, c)) for c in model.clusterCenters()]
+                return k, [list(map(float, c)) for c in model.clusterCenters()]
+
+            with ThreadPoolExecutor(max_workers=FIT_THREADS) as pool:
+                fitted = dict(pool.map(fit, list(ks)))
             costs = F.array(*[F.struct(lit(k).alias("k"), nearest(features, c)["d2"].alias("d2"))
                               for k, c in fitted.items()])
             per_k = pts.select(F.inline(costs)).groupBy("k").agg(F.sum("d2").alias("cost")).collect()
