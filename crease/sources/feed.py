@@ -9,7 +9,7 @@ library is computed over *current balls*: valid rows, names trimmed, and per
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions.columns import RUN_VALUES, ball_number, trim_name
@@ -58,9 +58,13 @@ def trim_names(df: DataFrame) -> DataFrame:
     return df.withColumns({c: trim_name(c) for c in NAME_COLUMNS})
 
 
+def _valid_untrimmed(feed: DataFrame) -> DataFrame:
+    return feed.select(*FEED_COLUMNS).filter(is_valid())
+
+
 def valid_rows(feed: DataFrame) -> DataFrame:
     """Valid rows with trimmed names; repeats and corrections still present."""
-    return trim_names(feed.select(*FEED_COLUMNS).filter(is_valid()))
+    return trim_names(_valid_untrimmed(feed))
 
 
 def clean_rows(feed: DataFrame) -> DataFrame:
@@ -71,19 +75,26 @@ def clean_rows(feed: DataFrame) -> DataFrame:
 def latest_per_delivery(rows: DataFrame) -> DataFrame:
     """Per delivery_id the row with the latest recorded_at.
 
-    A hash aggregate with a partial (map-side) step: no sort and no window.
-    Rows equal in (delivery_id, recorded_at) are copies, so the pick is
-    deterministic.
+    Rows are shuffled once by delivery_id and the top row of each key is
+    kept by a row_number window.  Nothing is sorted or combined before the
+    shuffle: delivery_id is nearly unique, so map-side combining would sort
+    every row for almost no reduction.  Rows equal in (delivery_id,
+    recorded_at) are copies, so the pick is deterministic.
     """
-    others = [c for c in FEED_COLUMNS if c != "delivery_id"]
-    return (rows.groupBy("delivery_id")
-            .agg(F.max_by(F.struct(*others), "recorded_at").alias("_row"))
-            .select("delivery_id", *[F.col(f"_row.{c}").alias(c) for c in others]))
+    latest = Window.partitionBy("delivery_id").orderBy(F.col("recorded_at").desc())
+    return (rows.repartition("delivery_id")
+            .withColumn("_rank", F.row_number().over(latest))
+            .filter(F.col("_rank") == 1)
+            .drop("_rank"))
 
 
 def current_balls(feed: DataFrame) -> DataFrame:
-    """The current ball table: valid, trimmed, latest version of each delivery."""
-    return latest_per_delivery(valid_rows(feed))
+    """The current ball table: valid, trimmed, latest version of each delivery.
+
+    Names are trimmed after the shuffle, so that work is spread over the
+    reduce tasks; trimming never changes which version is the latest.
+    """
+    return trim_names(latest_per_delivery(_valid_untrimmed(feed)))
 
 
 def with_ball_number(balls: DataFrame) -> DataFrame:
