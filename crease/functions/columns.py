@@ -59,18 +59,40 @@ def code_point_sum(name: Column | str) -> Column:
                   F.aggregate(points, F.lit(0).cast("long"), lambda acc, x: acc + x))
 
 
-def batter_standin_cluster(name: Column | str) -> Column:
-    """Stand-in batter cluster: code-point sum mod 10, none when the sum is a multiple of 23."""
-    s = code_point_sum(name)
+def batter_cluster_from_sum(s: Column | str) -> Column:
+    """Stand-in batter cluster from a code-point sum: mod 10, none for multiples of 23."""
+    s = _col(s)
     return F.when(F.pmod(s, F.lit(23)) != 0, F.pmod(s, F.lit(10)).cast("int"))
 
 
-def bowler_standin_cluster(name: Column | str) -> Column:
-    """Stand-in bowler cluster: code-point sum mod 7, none when the sum mod 11 is 9."""
-    s = code_point_sum(name)
+def bowler_cluster_from_sum(s: Column | str) -> Column:
+    """Stand-in bowler cluster from a code-point sum: mod 7, none when the sum mod 11 is 9."""
+    s = _col(s)
     return F.when(F.pmod(s, F.lit(11)) != 9, F.pmod(s, F.lit(7)).cast("int"))
 
 
+def batter_standin_cluster(name: Column | str) -> Column:
+    """Stand-in batter cluster of a name (see :func:`batter_cluster_from_sum`)."""
+    return batter_cluster_from_sum(code_point_sum(name))
+
+
+def bowler_standin_cluster(name: Column | str) -> Column:
+    """Stand-in bowler cluster of a name (see :func:`bowler_cluster_from_sum`)."""
+    return bowler_cluster_from_sum(code_point_sum(name))
+
+
+def with_standin_clusters(df, batsman: str = "batsman", bowler: str = "bowler"):
+    """Add batsman_cluster and bowler_cluster, computing each name's code-point sum once.
+
+    The sums are materialised in their own projection; a lambda expression is
+    not cheap, so Spark keeps it there instead of inlining it into both uses.
+    """
+    sums = df.withColumns({"_bat_sum": code_point_sum(batsman), "_bowl_sum": code_point_sum(bowler)})
+    return sums.withColumns({"bowler_cluster": bowler_cluster_from_sum("_bowl_sum"),
+                             "batsman_cluster": batter_cluster_from_sum("_bat_sum")}) \
+        .drop("_bat_sum", "_bowl_sum")
+
+
 def keyed_uniform(key: Column | str) -> Column:
     """Uniform number in [0, 1) from a string key.
 

@@ -441,6 +441,301 @@ REFERENCE_SQL = {
 }
 
 
+# -- score sheets ------------------------------------------------------------
+
+_WS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+
+def _fields(line_no: int, lines: str = "lines") -> str:
+    return (f"list_transform(string_split(coalesce({lines}[{line_no}], ''), ','), "
+            f"lambda f: trim(f, {_WS}))")
+
+
+def _int(text: str) -> str:
+    return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END)"
+
+
+def _names(line_no: int) -> str:
+    return f"list_filter({_fields(line_no)}, lambda f: f <> '')"
+
+
+SHEET_LINES_CTE = r"""
+split_sheets AS (
+  SELECT *, CASE WHEN raw[-1] = '' THEN raw[1:len(raw) - 1] ELSE raw END AS lines
+  FROM (SELECT *, regexp_split_to_array(content, '\r?\n') AS raw FROM match_sheets)
+)"""
+
+LATEST_SHEETS_CTE = """
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY uploaded_at DESC, sheet_id DESC) AS r
+                 FROM split_sheets) WHERE r = 1
+)"""
+
+_WELL_FORMED = f"len(lines) >= 13 AND coalesce(regexp_full_match({_fields(1)}[1], '[+-]?[0-9]+'), FALSE)"
+
+
+def _innings_select(no: int, team: int, order: int, bowlers: int, score: int, wkt: int, balls: int) -> str:
+    return (f"SELECT match_id, sheet_id, {_int(_fields(1) + '[1]')} AS season, {no} AS innings, "
+            f"nullif({_fields(team)}[1], '') AS team, {_names(order)} AS batting_order, "
+            f"{_names(bowlers)} AS bowlers, {_int(_fields(score) + '[2]')} AS actual_runs, "
+            f"{_int(_fields(wkt) + '[2]')} AS actual_wickets, {_int(_fields(balls) + '[2]')} AS actual_balls "
+            f"FROM latest WHERE {_WELL_FORMED}")
+
+
+PARSED_SHEETS_CTE = ("\nparsed AS (\n" + _innings_select(1, 2, 4, 5, 6, 7, 8) + "\nUNION ALL\n"
+                     + _innings_select(2, 3, 9, 10, 11, 12, 13) + "\n)")
+
+_SHEETS = (SHEET_LINES_CTE, LATEST_SHEETS_CTE, PARSED_SHEETS_CTE)
+
+PARSE_MATCH_SHEETS_SQL = _with(*_SHEETS) + "SELECT * FROM parsed"
+
+QUARANTINE_MATCH_SHEETS_SQL = _with(SHEET_LINES_CTE) + f"""
+SELECT sheet_id, match_id, file_name, len(lines)::INTEGER AS n_lines,
+       CASE WHEN len(lines) < 13 THEN 'short' ELSE 'season' END AS reason
+FROM split_sheets WHERE NOT ({_WELL_FORMED})"""
+
+_LINEUPS_CTE = """
+lineups AS (SELECT match_id, innings, (generate_subscripts(batting_order, 1))::INTEGER AS position,
+                   unnest(batting_order) AS player_name FROM parsed)"""
+
+_OVERS_CTE = """
+sheet_overs AS (SELECT match_id, innings, (generate_subscripts(bowlers, 1))::INTEGER AS over_no,
+                       unnest(bowlers) AS bowler FROM parsed)"""
+
+EXPLODE_LINEUPS_SQL = _with(*_SHEETS, _LINEUPS_CTE) + "SELECT * FROM lineups"
+
+SHEET_OVERS_SQL = _with(*_SHEETS, _OVERS_CTE) + "SELECT * FROM sheet_overs"
+
+_RESULTS_CTE = """
+results AS (
+  SELECT a.match_id, a.season, a.team AS team1, a.actual_runs AS runs1, b.team AS team2, b.actual_runs AS runs2,
+         CASE WHEN a.actual_runs > b.actual_runs THEN a.team WHEN b.actual_runs > a.actual_runs THEN b.team
+              ELSE 'BOTH' END AS winner,
+         abs(a.actual_runs - b.actual_runs)::INTEGER AS margin
+  FROM parsed a JOIN parsed b ON a.match_id = b.match_id AND a.innings = 1 AND b.innings = 2
+  WHERE a.actual_runs IS NOT NULL AND b.actual_runs IS NOT NULL)"""
+
+MATCH_RESULTS_SQL = _with(*_SHEETS, _RESULTS_CTE) + "SELECT * FROM results"
+
+SEASON_STANDINGS_SQL = _with(*_SHEETS, _RESULTS_CTE, """
+sides AS (SELECT season, team1 AS team, winner FROM results UNION ALL SELECT season, team2, winner FROM results)""") + """
+SELECT season, team, count(*)::BIGINT AS played, count(*) FILTER (WHERE winner = team)::BIGINT AS won,
+       count(*) FILTER (WHERE winner <> team AND winner <> 'BOTH')::BIGINT AS lost,
+       count(*) FILTER (WHERE winner = 'BOTH')::BIGINT AS tied
+FROM sides GROUP BY season, team"""
+
+BACKTEST_MATCHES_SQL = _with(*_SHEETS, """
+m AS (SELECT a.match_id, a.team AS team1, b.team AS team2, a.actual_runs AS actual1, b.actual_runs AS actual2,
+             (7 * len(a.bowlers))::INTEGER AS predicted1,
+             (7 * least(len(b.bowlers), len(a.bowlers) + 1))::INTEGER AS predicted2
+      FROM parsed a JOIN parsed b ON a.match_id = b.match_id AND a.innings = 1 AND b.innings = 2
+      WHERE a.actual_runs IS NOT NULL AND b.actual_runs IS NOT NULL)""", """
+w AS (SELECT *, CASE WHEN actual1 > actual2 THEN team1 WHEN actual2 > actual1 THEN team2 ELSE 'BOTH' END AS actual_winner,
+             CASE WHEN predicted1 > predicted2 THEN team1 WHEN predicted2 > predicted1 THEN team2 ELSE 'BOTH' END
+               AS predicted_winner FROM m)""") + """
+SELECT match_id, team1, team2, actual1, actual2, actual_winner, predicted1, predicted2, predicted_winner,
+       actual_winner = predicted_winner AS agree FROM w"""
+
+RECONCILE_SHEETS_WITH_FEED_SQL = _with(CURRENT_BALLS_CTE, *_SHEETS, """
+feed AS (SELECT match_id, innings, sum(runs)::BIGINT AS feed_runs, count(*) FILTER (WHERE is_wicket)::BIGINT AS feed_wickets,
+                count(*)::BIGINT AS feed_balls FROM cur GROUP BY match_id, innings)""") + """
+SELECT coalesce(p.match_id, f.match_id) AS match_id, coalesce(p.innings, f.innings) AS innings,
+       p.actual_runs, f.feed_runs, p.actual_wickets, f.feed_wickets, p.actual_balls, f.feed_balls,
+       p.actual_runs - f.feed_runs AS extras_gap,
+       CASE WHEN p.match_id IS NULL THEN 'feed_only' WHEN f.match_id IS NULL THEN 'sheet_only'
+            WHEN p.actual_wickets = f.feed_wickets AND p.actual_balls = f.feed_balls
+                 AND p.actual_runs - f.feed_runs >= 0 THEN 'ok' ELSE 'mismatch' END AS status
+FROM parsed p FULL JOIN feed f ON p.match_id = f.match_id AND p.innings = f.innings"""
+
+LINEUP_CONSISTENCY_CHECK_SQL = _with(CURRENT_BALLS_CTE, *_SHEETS, _LINEUPS_CTE, """
+at_crease AS (SELECT match_id, innings, unnest(list_distinct([batsman, non_striker])) AS player_name, delivery_id
+              FROM cur)""") + """
+SELECT a.match_id, a.innings, a.player_name, count(*)::BIGINT AS balls
+FROM at_crease a
+WHERE a.player_name IS NOT NULL
+  AND EXISTS (SELECT 1 FROM parsed p WHERE p.match_id = a.match_id AND p.innings = a.innings)
+  AND NOT EXISTS (SELECT 1 FROM lineups l WHERE l.match_id = a.match_id AND l.innings = a.innings
+                  AND l.player_name = a.player_name)
+GROUP BY a.match_id, a.innings, a.player_name"""
+
+BOWLER_OVER_CHECK_SQL = _with(CURRENT_BALLS_CTE, *_SHEETS, _OVERS_CTE, """
+fo AS (SELECT match_id, innings, over_no, list_sort(list(DISTINCT bowler)) AS feed_bowlers
+       FROM cur WHERE bowler IS NOT NULL GROUP BY match_id, innings, over_no)""") + """
+SELECT fo.match_id, fo.innings, fo.over_no, so.bowler AS sheet_bowler, fo.feed_bowlers
+FROM fo LEFT JOIN sheet_overs so ON fo.match_id = so.match_id AND fo.innings = so.innings AND fo.over_no = so.over_no
+WHERE EXISTS (SELECT 1 FROM parsed p WHERE p.match_id = fo.match_id AND p.innings = fo.innings)
+  AND (so.bowler IS NULL OR fo.feed_bowlers <> [so.bowler])"""
+
+RUNS_BY_BATTING_POSITION_SQL = _with(CURRENT_BALLS_CTE, *_SHEETS, _LINEUPS_CTE, """
+cards AS (SELECT match_id, innings, batsman AS player_name, sum(runs) AS runs, count(*) AS balls
+          FROM cur GROUP BY match_id, innings, batsman)""") + """
+SELECT position, count(*)::BIGINT AS innings_batted, sum(c.runs)::BIGINT AS runs, sum(c.balls)::BIGINT AS balls,
+       sum(c.runs) / count(*) AS runs_per_innings
+FROM lineups l JOIN cards c ON l.match_id = c.match_id AND l.innings = c.innings AND l.player_name = c.player_name
+GROUP BY position"""
+
+UNKNOWN_PLAYER_NAMES_SQL = _with(CURRENT_BALLS_CTE, *_SHEETS, """
+fn AS (SELECT DISTINCT unnest([batsman, non_striker, bowler, player_out]) AS player_name FROM cur)""", """
+sn AS (SELECT DISTINCT unnest(list_concat(batting_order, bowlers)) AS player_name FROM parsed)""", """
+known AS (SELECT DISTINCT nullif(trim(player_name), '') AS player_name FROM players)""", """
+names AS (SELECT player_name FROM fn UNION SELECT player_name FROM sn)""") + """
+SELECT n.player_name, n.player_name IN (SELECT player_name FROM fn WHERE player_name IS NOT NULL) AS in_feed,
+       n.player_name IN (SELECT player_name FROM sn WHERE player_name IS NOT NULL) AS in_sheets
+FROM names n
+WHERE n.player_name IS NOT NULL
+  AND n.player_name NOT IN (SELECT player_name FROM known WHERE player_name IS NOT NULL)"""
+
+# -- matchup resolution ------------------------------------------------------
+
+_PAIR_TABLE_CTE = """
+pt AS (SELECT batsman, bowler, """ + ", ".join(f"{_half_even(f'n{r}', 'b')} AS P{r}" for r in _RUNS) + f""",
+              CASE WHEN t >= 1 THEN {_half_even('b - t', 'b')} END AS p_not_out FROM pc)"""
+
+_CELL_TABLE_CTE = (
+    "\ncl AS (SELECT *, " + _bowler_cluster("bowler") + " AS bowler_cluster, " + _batter_cluster("batsman")
+    + " AS batsman_cluster FROM pc),\nsums AS (SELECT bowler_cluster, batsman_cluster, count(*) AS n, "
+    + ", ".join(f"sum({_scaled(f'n{r}', 'b')}) AS s{r}" for r in _RUNS)
+    + f", count(*) FILTER (WHERE t >= 1) AS nd, sum(CASE WHEN t >= 1 THEN {_scaled('b - t', 'b')} END) AS sd "
+    "FROM cl WHERE bowler_cluster IS NOT NULL AND batsman_cluster IS NOT NULL "
+    "GROUP BY bowler_cluster, batsman_cluster),\ncells AS (SELECT bowler_cluster, batsman_cluster, "
+    + ", ".join(f"{_mean_half_even(f's{r}', 'n')} AS P{r}" for r in _RUNS)
+    + f", CASE WHEN nd > 0 THEN {_mean_half_even('sd', 'nd')} END AS p_not_out FROM sums)")
+
+
+def _uniform(key: str) -> str:
+    return f"(('0x' || substr(md5({key}), 1, 8))::BIGINT / 4294967296.0)"
+
+
+def _resolve(requests: str) -> str:
+    """Resolved probabilities for a relation ``req`` with batsman and bowler columns."""
+    bat = f"coalesce({_batter_cluster('req.batsman')}, floor(10 * {_uniform(chr(39) + '42|bat|' + chr(39) + ' || req.batsman')})::INTEGER)"
+    bowl = f"coalesce({_bowler_cluster('req.bowler')}, floor(7 * {_uniform(chr(39) + '42|bowl|' + chr(39) + ' || req.bowler')})::INTEGER)"
+    shares = ", ".join(f"CASE WHEN pt.batsman IS NOT NULL THEN pt.P{r} ELSE c.P{r} END AS P{r}" for r in _RUNS)
+    return f"""
+SELECT req.*, {shares},
+       CASE WHEN pt.batsman IS NOT NULL AND pt.p_not_out IS NOT NULL THEN pt.p_not_out ELSE c.p_not_out END AS p_not_out,
+       CASE WHEN pt.batsman IS NOT NULL AND pt.p_not_out IS NOT NULL THEN 'pair'
+            WHEN pt.batsman IS NOT NULL AND c.bowler_cluster IS NOT NULL THEN 'patched'
+            WHEN pt.batsman IS NULL AND c.bowler_cluster IS NOT NULL THEN 'cluster'
+            ELSE 'unresolved' END AS prob_source
+FROM {requests} req
+LEFT JOIN pt ON req.batsman = pt.batsman AND req.bowler = pt.bowler
+LEFT JOIN cells c ON c.bowler_cluster = {bowl} AND c.batsman_cluster = {bat}"""
+
+
+RESOLVE_MATCHUPS_SQL = _with(CURRENT_BALLS_CTE, _PAIR_COUNTS_CTE, _PAIR_TABLE_CTE, _CELL_TABLE_CTE, *_SHEETS, """
+requests AS (SELECT DISTINCT match_id, innings, batsman, bowler FROM (
+               SELECT match_id, innings, unnest(batting_order) AS batsman, list_distinct(bowlers) AS bl FROM parsed),
+             unnest(bl) AS u(bowler))""") + _resolve("requests")
+
+RUNNING_SURVIVAL_SQL = _with(CURRENT_BALLS_CTE, _PAIR_COUNTS_CTE, _PAIR_TABLE_CTE, _CELL_TABLE_CTE, """
+balls AS (SELECT delivery_id, match_id, innings, batsman, bowler, ball_number FROM cur WHERE bowler IS NOT NULL)""",
+    "resolved AS (" + _resolve("balls") + ")", """
+prod AS (SELECT *, product(coalesce(p_not_out, 1.0)) OVER (PARTITION BY match_id, innings, batsman
+                   ORDER BY ball_number, delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
+         FROM resolved)""") + """
+SELECT delivery_id, match_id, innings, batsman, ball_number::INTEGER AS ball_number, p_not_out, survival,
+       survival < 0.05 AND coalesce(lag(survival) OVER (PARTITION BY match_id, innings, batsman
+                                                        ORDER BY ball_number, delivery_id) >= 0.05, TRUE) AS first_below
+FROM prod"""
+
+# -- profiles and training rows ----------------------------------------------
+
+_PROFILES_CTE = (BATTING_STATS_SQL.split("SELECT f.player_name")[0].replace("WITH ", "", 1).rstrip().rstrip(",")
+                 + ",\nbat_stats AS (SELECT f.player_name, runs, balls, coalesce(outs, 0) AS outs, "
+                 + _half_up("runs", "coalesce(outs, 0)") + " AS batting_average, "
+                 + _half_up("100 * runs", "balls") + " AS strike_rate FROM f LEFT JOIN o ON f.player_name = o.player_name)"
+                 + f""",
+bowl_stats AS (SELECT bowler AS player_name, count(*) FILTER (WHERE {BOWLER_WICKET}) AS wickets,
+                      {_half_up('sum(runs)', f"count(*) FILTER (WHERE {BOWLER_WICKET})")} AS bowling_average
+               FROM cur WHERE bowler IS NOT NULL GROUP BY bowler),
+reg AS (SELECT nullif(trim(player_name), '') AS player_name, min(player_id) AS player_id FROM players
+        GROUP BY nullif(trim(player_name), '')),
+bat_prof AS (SELECT {_batter_cluster('s.player_name')} AS cluster, reg.player_id, s.player_name,
+                    coalesce(batting_average, 0.0) AS average, strike_rate
+             FROM bat_stats s LEFT JOIN reg ON s.player_name = reg.player_name
+             WHERE {_batter_cluster('s.player_name')} IS NOT NULL),
+bowl_prof AS (SELECT {_bowler_cluster('s.player_name')} AS cluster, reg.player_id, s.player_name,
+                     wickets::BIGINT AS wickets, coalesce(bowling_average, 0.0) AS average
+              FROM bowl_stats s LEFT JOIN reg ON s.player_name = reg.player_name
+              WHERE {_bowler_cluster('s.player_name')} IS NOT NULL)""")
+
+BATTER_PROFILES_SQL = "WITH " + _PROFILES_CTE + "\nSELECT * FROM bat_prof"
+
+BOWLER_PROFILES_SQL = "WITH " + _PROFILES_CTE + "\nSELECT * FROM bowl_prof"
+
+OVER_TRAINING_ROWS_SQL = "WITH " + _PROFILES_CTE + """,
+ov AS (SELECT match_id, innings, over_no, sum(runs)::INTEGER AS runs,
+              count(*) FILTER (WHERE is_wicket)::INTEGER AS wickets FROM cur GROUP BY match_id, innings, over_no),
+fb AS (SELECT match_id, innings, over_no, batsman, non_striker, bowler FROM (
+         SELECT *, row_number() OVER (PARTITION BY match_id, innings, over_no ORDER BY ball_in_over, delivery_id) AS r
+         FROM cur) WHERE r = 1)
+SELECT ov.match_id, ov.innings, ov.over_no,
+       s.cluster AS striker_cluster, s.average AS striker_average, s.strike_rate AS striker_strike_rate,
+       n.cluster AS non_striker_cluster, n.average AS non_striker_average, n.strike_rate AS non_striker_strike_rate,
+       w.cluster AS bowler_cluster, w.wickets::DOUBLE AS bowler_wickets, w.average AS bowler_average,
+       ov.runs, ov.wickets
+FROM ov JOIN fb ON ov.match_id = fb.match_id AND ov.innings = fb.innings AND ov.over_no = fb.over_no
+JOIN bat_prof s ON fb.batsman = s.player_name
+JOIN bat_prof n ON fb.non_striker = n.player_name
+JOIN bowl_prof w ON fb.bowler = w.player_name"""
+
+RECONCILE_BATTING_RECORDS_SQL = ("WITH provider AS (" + CLEAN_BATTING_RECORDS_SQL.strip() + "),\n"
+                                 + BATTING_STATS_SQL.strip().removeprefix("WITH ").replace(
+                                     "\nSELECT f.player_name", ",\nfeed AS (SELECT f.player_name", 1)
+                                 + """)
+SELECT coalesce(p.player_name, f.player_name) AS player_name, p.runs_scored AS provider_runs, f.runs AS feed_runs,
+       p.balls_faced AS provider_balls, f.balls AS feed_balls, p.times_out AS provider_outs, f.outs AS feed_outs,
+       CASE WHEN p.player_name IS NULL THEN 'feed_only' WHEN f.player_name IS NULL THEN 'provider_only'
+            ELSE 'both' END AS status
+FROM provider p FULL JOIN feed f ON p.player_name = f.player_name""")
+
+# -- the clean and current ball tables ---------------------------------------
+
+_FEED_COLUMNS = ("delivery_id, match_id, innings, over_no, ball_in_over, batsman, non_striker, bowler, runs, "
+                 "is_wicket, dismissal_kind, player_out, recorded_at")
+
+INGEST_DELIVERIES_SQL = _with(CURRENT_BALLS_CTE) + f"SELECT DISTINCT {_FEED_COLUMNS} FROM valid"
+
+CURRENT_BALLS_SQL = _with(CURRENT_BALLS_CTE) + f"SELECT {_FEED_COLUMNS} FROM cur"
+
+STREAM_LIVE_SCORES_SQL = _with(CURRENT_BALLS_CTE) + """
+SELECT match_id, innings, sum(runs)::BIGINT AS runs, count(*) FILTER (WHERE is_wicket)::BIGINT AS wickets,
+       count(*)::BIGINT AS balls, max(recorded_at) AS last_recorded_at
+FROM cur GROUP BY match_id, innings"""
+
+STREAM_MATCHUP_COUNTS_SQL = _with(CURRENT_BALLS_CTE) + """
+SELECT batsman, bowler, count(*)::BIGINT AS balls, sum(runs)::BIGINT AS runs,
+       count(*) FILTER (WHERE is_wicket AND player_out = batsman)::BIGINT AS dismissals
+FROM cur WHERE batsman IS NOT NULL AND bowler IS NOT NULL GROUP BY batsman, bowler"""
+
+REFERENCE_SQL.update({
+    "parse_match_sheets": PARSE_MATCH_SHEETS_SQL,
+    "quarantine_match_sheets": QUARANTINE_MATCH_SHEETS_SQL,
+    "explode_lineups": EXPLODE_LINEUPS_SQL,
+    "sheet_overs": SHEET_OVERS_SQL,
+    "match_results": MATCH_RESULTS_SQL,
+    "season_standings": SEASON_STANDINGS_SQL,
+    "backtest_matches": BACKTEST_MATCHES_SQL,
+    "reconcile_sheets_with_feed": RECONCILE_SHEETS_WITH_FEED_SQL,
+    "lineup_consistency_check": LINEUP_CONSISTENCY_CHECK_SQL,
+    "bowler_over_check": BOWLER_OVER_CHECK_SQL,
+    "runs_by_batting_position": RUNS_BY_BATTING_POSITION_SQL,
+    "unknown_player_names": UNKNOWN_PLAYER_NAMES_SQL,
+    "resolve_matchups": RESOLVE_MATCHUPS_SQL,
+    "running_survival": RUNNING_SURVIVAL_SQL,
+    "batter_profiles": BATTER_PROFILES_SQL,
+    "bowler_profiles": BOWLER_PROFILES_SQL,
+    "over_training_rows": OVER_TRAINING_ROWS_SQL,
+    "reconcile_batting_records": RECONCILE_BATTING_RECORDS_SQL,
+    "ingest_deliveries": INGEST_DELIVERIES_SQL,
+    "upsert_deliveries": CURRENT_BALLS_SQL,
+    "stream_ingest_deliveries": CURRENT_BALLS_SQL,
+    "stream_live_scores": STREAM_LIVE_SCORES_SQL,
+    "stream_matchup_counts": STREAM_MATCHUP_COUNTS_SQL,
+})
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference statement."""
     return dict(REFERENCE_SQL)

@@ -11,7 +11,7 @@ from crease.streaming.feed_stream import LIVE_SCORES, MATCHUP_COUNTS, run_feed_s
 from crease.streaming.upsert import BallStore, upsert_batches
 
 # Batches the feed is split into when a whole table is merged as a batch job.
-UPSERT_BATCHES = 4
+UPSERT_BATCHES = 2
 
 
 def _feed_glob(base: str) -> str:

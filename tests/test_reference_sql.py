@@ -5,12 +5,12 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from crease.plans import ball_jobs, model_jobs, record_jobs, sheet_jobs
+from crease.plans import ball_jobs, model_jobs, record_jobs, sheet_jobs, stream_jobs
 from crease.plans.reference_sql import REFERENCE_SQL
 from tests.conftest import as_multiset
 
 TABLES = ("deliveries", "matches", "match_sheets", "players", "batting_records", "bowling_records")
-JOB_MODULES = (ball_jobs, sheet_jobs, record_jobs, model_jobs)
+JOB_MODULES = (ball_jobs, sheet_jobs, record_jobs, model_jobs, stream_jobs)
 
 
 def job(name):
