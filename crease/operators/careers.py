@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.columns import ratio_half_up
 from crease.operators.scorecards import bowler_wicket
+from crease.operators.windows import ranked_trailing_sum
 
 
 def _dismissed_batsman() -> F.Column:
@@ -98,15 +99,18 @@ def player_match_counts(balls: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def batter_form_rolling(balls: DataFrame, matches: DataFrame, span: int = 5) -> DataFrame:
-    """Each batter's runs per match and the rolling total over their last ``span`` innings."""
+    """Each batter's runs per match and the rolling total over their last ``span`` innings.
+
+    Innings are ordered by match start, then match_id.  The rank and the
+    trailing sum come from :func:`ranked_trailing_sum`, so a batter who plays
+    most matches is still spread over many tasks.
+    """
     per = (balls.groupBy(F.col("batsman").alias("player_name"), "match_id")
            .agg(F.sum("runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls"))
            .join(matches.select("match_id", "start_at"), "match_id", "inner"))
-    order = Window.partitionBy("player_name").orderBy("start_at", "match_id")
-    return per.select("player_name", "match_id", "start_at",
-                      F.row_number().over(order).cast("int").alias("innings_no"),
-                      "runs", "balls",
-                      F.sum("runs").over(order.rowsBetween(-(span - 1), Window.currentRow)).alias("rolling_runs_5"))
+    ranked = ranked_trailing_sum(per, "player_name", ["start_at", "match_id"], "runs", span,
+                                 rank_col="innings_no", sum_col="rolling_runs_5")
+    return ranked.select("player_name", "match_id", "start_at", "innings_no", "runs", "balls", "rolling_runs_5")
 
 
 def top_matchups(balls: DataFrame, n: int = 20) -> DataFrame:
