@@ -736,6 +736,45 @@ REFERENCE_SQL.update({
 })
 
 
+# -- fixed centroids ---------------------------------------------------------
+
+_BAT_FIGURES = ("runs_scored", "balls_faced", "times_out", "batting_average", "strike_rate")
+_BOWL_FIGURES = ("runs_conceded", "wickets_taken", "overs_bowled", "bowling_average", "economy_rate",
+                 "bowling_strike_rate")
+
+
+def _nearest_fixed(role: str, points: str, figures: tuple[str, ...], k: int) -> str:
+    d2 = " + ".join(f"(p.{f} - c.{f}) * (p.{f} - c.{f})" for f in figures)
+    return f"""
+{role}_c AS (SELECT (row_number() OVER (ORDER BY player_name) - 1)::INTEGER AS id, * FROM {points}
+             ORDER BY player_name LIMIT {k}),
+{role}_d AS (SELECT p.player_name, c.id, {d2} AS d2 FROM {points} p CROSS JOIN {role}_c c),
+{role}_best AS (SELECT player_name, id, d2 FROM (
+                  SELECT *, row_number() OVER (PARTITION BY player_name ORDER BY d2, id) AS r FROM {role}_d)
+                WHERE r = 1)"""
+
+
+_FIXED_CTES = ("WITH bat AS (" + CLEAN_BATTING_RECORDS_SQL.strip() + "),\nbowl AS ("
+               + CLEAN_BOWLING_RECORDS_SQL.strip() + ")," + _nearest_fixed("batting", "bat", _BAT_FIGURES, 10)
+               + "," + _nearest_fixed("bowling", "bowl", _BOWL_FIGURES, 7) + "\n")
+
+ASSIGN_CLUSTERS_FIXED_SQL = _FIXED_CTES + """
+SELECT 'batting' AS role, player_name, id AS cluster, sqrt(d2) AS distance FROM batting_best
+UNION ALL
+SELECT 'bowling', player_name, id, sqrt(d2) FROM bowling_best"""
+
+CLUSTERING_COST_FIXED_SQL = _FIXED_CTES + """
+SELECT 'batting' AS role, 10 AS k, count(*)::BIGINT AS n_rows, sum(d2) AS cost FROM batting_best
+HAVING count(*) > 0
+UNION ALL
+SELECT 'bowling', 7, count(*)::BIGINT, sum(d2) FROM bowling_best HAVING count(*) > 0"""
+
+REFERENCE_SQL.update({
+    "assign_clusters_fixed": ASSIGN_CLUSTERS_FIXED_SQL,
+    "clustering_cost_fixed": CLUSTERING_COST_FIXED_SQL,
+})
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference statement."""
     return dict(REFERENCE_SQL)

@@ -57,7 +57,7 @@ def normalise(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 9) + 0.0
+        return float(f"{value:.12g}") + 0.0
     if isinstance(value, int):
         return value
     if isinstance(value, dt.datetime):
