@@ -23,15 +23,19 @@ def batting_stats(balls: DataFrame) -> DataFrame:
     """Runs, balls, outs, average and strike rate per batter.
 
     ``outs`` counts balls (faced by anyone) whose player_out is the batter, so
-    run outs at the non-striker's end count too.
+    run outs at the non-striker's end count too.  Each ball contributes a
+    facing row for its striker and an out row for its player_out, and one
+    aggregate sums both: one scan, one shuffle.
     """
-    faced = balls.groupBy(F.col("batsman").alias("player_name")).agg(
-        F.sum("runs").cast("long").alias("runs"),
-        F.count(F.lit(1)).alias("balls"))
-    outs = (balls.filter(F.col("player_out").isNotNull())
-            .groupBy(F.col("player_out").alias("player_name"))
-            .agg(F.count(F.lit(1)).alias("outs")))
-    s = faced.join(outs, "player_name", "left").withColumn("outs", F.coalesce("outs", F.lit(0)).cast("long"))
+    sides = balls.select(F.inline(F.array(
+        F.struct(F.col("batsman").alias("player_name"), F.col("runs").cast("long").alias("runs"),
+                 F.lit(1).alias("faced"), F.lit(0).alias("out")),
+        F.struct(F.col("player_out").alias("player_name"), F.lit(0).cast("long").alias("runs"),
+                 F.lit(0).alias("faced"), F.lit(1).alias("out")))))
+    s = (sides.filter(F.col("player_name").isNotNull())
+         .groupBy("player_name").agg(F.sum("runs").alias("runs"), F.sum("faced").cast("long").alias("balls"),
+                                     F.sum("out").cast("long").alias("outs"))
+         .filter(F.col("balls") > 0))
     return s.select("player_name", "runs", "balls", "outs",
                     ratio_half_up("runs", "outs").alias("batting_average"),
                     ratio_half_up(F.col("runs") * 100, "balls").alias("strike_rate"))

@@ -16,26 +16,26 @@ LATE_AFTER_SECONDS = 6 * 3600
 def duplicate_delivery_report(feed: DataFrame) -> DataFrame:
     """Per match: input rows, distinct rows, exact repeats, corrected balls and invalid rows.
 
-    One aggregate over all raw columns finds the distinct rows and their
-    multiplicities; the per-match figures roll those groups up, so raw rows
-    are shuffled once.
+    One chain of aggregates: distinct rows with their multiplicity, then per
+    (match, delivery) the row counts and the set of valid versions (a few
+    timestamps at most), then per match.  Raw rows are scanned and shuffled
+    once.
     """
     groups = (feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_valid", F.coalesce(is_valid(), F.lit(False))))
-    per_match = groups.groupBy("match_id").agg(
-        F.sum("_n").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.when(~F.col("_valid"), F.col("_n"))), F.lit(0)).cast("long").alias("invalid_rows"))
-    corrected = (groups.filter("_valid")
-                 .groupBy("match_id", "delivery_id")
-                 .agg(F.count_distinct("recorded_at").alias("_versions"))
-                 .filter(F.col("_versions") >= 2)
-                 .groupBy("match_id").agg(F.count(F.lit(1)).alias("corrected_balls")))
-    return (per_match.join(corrected, "match_id", "left")
-            .select("match_id", "rows", "distinct_rows",
-                    (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
-                    F.coalesce("corrected_balls", F.lit(0)).cast("long").alias("corrected_balls"),
-                    "invalid_rows"))
+    per_ball = groups.groupBy("match_id", "delivery_id").agg(
+        F.sum("_n").alias("_rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.sum(F.when(~F.col("_valid"), F.col("_n")).otherwise(F.lit(0))).alias("_invalid"),
+        F.size(F.collect_set(F.when(F.col("_valid"), F.col("recorded_at")))).alias("_versions"))
+    per_match = per_ball.groupBy("match_id").agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.sum("_distinct").cast("long").alias("distinct_rows"),
+        F.count_if(F.col("_versions") >= 2).alias("corrected_balls"),
+        F.sum("_invalid").cast("long").alias("invalid_rows"))
+    return per_match.select("match_id", "rows", "distinct_rows",
+                            (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
+                            "corrected_balls", "invalid_rows")
 
 
 def late_delivery_report(clean: DataFrame, matches: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:

@@ -15,21 +15,33 @@ def _count(pred) -> F.Column:
 
 
 def batting_scorecards(balls: DataFrame) -> DataFrame:
-    """Each batter's runs, balls, fours, sixes, dots and dismissal per innings."""
-    faced = balls.groupBy(*INNINGS_KEY, F.col("batsman").alias("player_name")).agg(
-        F.sum("runs").cast("long").alias("runs"),
-        F.count(F.lit(1)).alias("balls"),
-        _count(F.col("runs") == 4).alias("fours"),
-        _count(F.col("runs") == 6).alias("sixes"),
-        _count((F.col("runs") == 0) & ~F.col("is_wicket")).alias("dots"))
-    outs = (balls.filter(F.col("player_out").isNotNull())
-            .withColumn("ball_number", ball_number())
-            .groupBy(*INNINGS_KEY, F.col("player_out").alias("player_name"))
-            .agg(F.min_by("dismissal_kind", F.struct("ball_number", "delivery_id")).alias("dismissal_kind"))
-            .withColumn("out", F.lit(True)))
-    return (faced.join(outs, [*INNINGS_KEY, "player_name"], "left")
+    """Each batter's runs, balls, fours, sixes, dots and dismissal per innings.
+
+    A ball yields a facing row for its striker and, when someone is out, an
+    out row for that player; one aggregate per (innings, player) combines
+    them, so the balls are scanned and shuffled once.  A player out on
+    several balls takes the kind of the first.
+    """
+    b = balls.withColumn("ball_number", ball_number())
+    facing = F.struct(F.col("batsman").alias("player_name"), F.col("runs"), F.col("is_wicket"),
+                      F.lit(True).alias("faced"), F.lit(None).cast("struct<bn:int,id:long,kind:string>").alias("out"))
+    out = F.struct(F.col("player_out").alias("player_name"), F.lit(0).alias("runs"), F.lit(False).alias("is_wicket"),
+                   F.lit(False).alias("faced"),
+                   F.struct(F.col("ball_number").alias("bn"), F.col("delivery_id").alias("id"),
+                            F.col("dismissal_kind").alias("kind")).alias("out"))
+    rows = (b.select(*INNINGS_KEY, F.inline(F.array(facing, F.when(F.col("player_out").isNotNull(), out))))
+            .filter(F.col("player_name").isNotNull()))
+    faced = F.col("faced")
+    cards = rows.groupBy(*INNINGS_KEY, "player_name").agg(
+        F.sum(F.when(faced, F.col("runs"))).cast("long").alias("runs"),
+        F.count_if(faced).alias("balls"),
+        F.count_if(faced & (F.col("runs") == 4)).alias("fours"),
+        F.count_if(faced & (F.col("runs") == 6)).alias("sixes"),
+        F.count_if(faced & (F.col("runs") == 0) & ~F.col("is_wicket")).alias("dots"),
+        F.min("out").alias("_first_out"))
+    return (cards.filter(F.col("balls") > 0)
             .select(*INNINGS_KEY, "player_name", "runs", "balls", "fours", "sixes", "dots",
-                    F.coalesce("out", F.lit(False)).alias("out"), "dismissal_kind"))
+                    F.col("_first_out").isNotNull().alias("out"), F.col("_first_out.kind").alias("dismissal_kind")))
 
 
 def bowler_wicket() -> F.Column:

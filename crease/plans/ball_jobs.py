@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import careers, innings, matchups, quality, scorecards, seasons
-from crease.session import run_dir, write_table
+from crease.session import reused, run_dir, write_table
 from crease.sources import feed
 from crease.sources import records
 from crease.sources.tables import read_table
@@ -194,20 +194,27 @@ def bowler_vs_batter_cluster(spark: SparkSession, base: str) -> DataFrame:
     return matchups.cluster_versus(current(spark, base), by="bowler")
 
 
-def _resolved_balls(spark: SparkSession, base: str) -> DataFrame:
-    balls = current(spark, base)
-    counts = matchups.pair_counts(balls)
+def _resolved_balls(balls: DataFrame, counts: DataFrame) -> DataFrame:
     pair_table = matchups.pair_matchup_table(counts)
     cells = matchups.cluster_matchup_table(matchups.with_standin_clusters(counts))
     return matchups.resolve_balls(balls, pair_table, cells)
 
 
+def _with_resolved_balls(spark: SparkSession, base: str, job: str, build) -> DataFrame:
+    """Run ``build`` over resolved balls, computing current balls and pair counts once."""
+    with reused(current(spark, base)) as (balls,):
+        with reused(matchups.pair_counts(balls)) as (counts,):
+            return write_table(build(_resolved_balls(balls, counts)), run_dir(spark, job))
+
+
 def running_survival(spark: SparkSession, base: str) -> DataFrame:
-    return matchups.running_survival(_resolved_balls(spark, base))
+    """Running survival product per batter through each innings, with the first ball below 0.05."""
+    return _with_resolved_balls(spark, base, "running_survival", matchups.running_survival)
 
 
 def draw_ball_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    return matchups.draw_ball_outcomes(_resolved_balls(spark, base))
+    """A repeatable simulated run value for every current ball from its matchup's probabilities."""
+    return _with_resolved_balls(spark, base, "draw_ball_outcomes", matchups.draw_ball_outcomes)
 
 
 def reconcile_batting_records(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crease.operators import careers, innings, matchups, models, segments
 from crease.plans.ball_jobs import current
 from crease.plans.sheet_jobs import parsed
-from crease.session import run_dir, write_table
+from crease.session import reused, run_dir, write_table
 from crease.sources import records, sheets
 from crease.sources.csv_io import csv_sink, csv_sink_indexed
 from crease.sources.tables import read_table
@@ -85,21 +85,30 @@ def bowler_profiles(spark: SparkSession, base: str) -> DataFrame:
     return models.bowler_profiles(careers.bowling_stats(current(spark, base)), read_table(spark, base, "players"))
 
 
-def _training_rows(spark: SparkSession, base: str) -> DataFrame:
-    balls = current(spark, base)
+def _profiles(spark: SparkSession, base: str, balls: DataFrame) -> tuple[DataFrame, DataFrame]:
     players = read_table(spark, base, "players")
-    bat = models.batter_profiles(careers.batting_stats(balls), players)
-    bowl = models.bowler_profiles(careers.bowling_stats(balls), players)
+    return (models.batter_profiles(careers.batting_stats(balls), players),
+            models.bowler_profiles(careers.bowling_stats(balls), players))
+
+
+def _training_rows(spark: SparkSession, base: str, balls: DataFrame) -> DataFrame:
+    bat, bowl = _profiles(spark, base, balls)
     return models.over_training_rows(balls, bat, bowl)
 
 
 def over_training_rows(spark: SparkSession, base: str) -> DataFrame:
-    return _training_rows(spark, base)
+    """One row per over with its nine player features, runs and wickets (written out)."""
+    with reused(current(spark, base)) as (balls,):
+        return write_table(_training_rows(spark, base, balls), run_dir(spark, "over_training_rows"))
 
 
-def _train_and_save(spark: SparkSession, base: str, job: str):
+def _train_and_save(spark: SparkSession, base: str, job: str, balls: DataFrame | None = None):
     out = run_dir(spark, job)
-    rows = write_table(_training_rows(spark, base), f"{out}/training_rows")
+    if balls is None:
+        with reused(current(spark, base)) as (cached,):
+            rows = write_table(_training_rows(spark, base, cached), f"{out}/training_rows")
+    else:
+        rows = write_table(_training_rows(spark, base, balls), f"{out}/training_rows")
     runs_model, wickets_model = models.train_over_models(rows)
     models.save_model(runs_model, f"{out}/runs_model")
     models.save_model(wickets_model, f"{out}/wickets_model")
@@ -147,29 +156,34 @@ def predict_innings(spark: SparkSession, base: str) -> DataFrame:
     the feed has at its first ball; where the feed has none (scheduled
     matches, or overs missing from the feed) the sheet's openers stand in.
     """
-    balls = current(spark, base)
-    players = read_table(spark, base, "players")
-    bat = models.batter_profiles(careers.batting_stats(balls), players)
-    bowl = models.bowler_profiles(careers.bowling_stats(balls), players)
-    _rows, out = _train_and_save(spark, base, "predict_innings")
-    runs_model = models.load_tree(f"{out}/runs_model")
-    wickets_model = models.load_tree(f"{out}/wickets_model")
-
-    p = parsed(spark, base)
-    listed = sheets.listed_overs(p)
-    openers = p.select("match_id", "innings",
-                       F.try_element_at("batting_order", F.lit(1)).alias("_opener1"),
-                       F.try_element_at("batting_order", F.lit(2)).alias("_opener2"))
-    fed = models.first_ball_of_overs(balls).select("match_id", "innings", "over_no",
-                                                   F.col("striker").alias("_fs"), F.col("non_striker").alias("_fns"))
-    planned = (listed.join(openers, ["match_id", "innings"], "left")
-               .join(fed, ["match_id", "innings", "over_no"], "left")
-               .select("match_id", "innings", "over_no", "bowler",
-                       F.coalesce("_fs", "_opener1").alias("striker"),
-                       F.coalesce("_fns", "_opener2").alias("non_striker")))
-    forecast = forecast_innings(planned, bat, bowl, runs_model, wickets_model)
-    return (p.select("match_id", "innings", "team", "actual_runs", F.size("bowlers").alias("listed_overs"))
-            .join(forecast, ["match_id", "innings"], "left"))
+    with reused(current(spark, base)) as (balls,):
+        bat, bowl = _profiles(spark, base, balls)
+        bat, bowl = bat.persist(), bowl.persist()
+        try:
+            _rows, out = _train_and_save(spark, base, "predict_innings", balls)
+            runs_model = models.load_tree(f"{out}/runs_model")
+            wickets_model = models.load_tree(f"{out}/wickets_model")
+
+            p = parsed(spark, base)
+            listed = sheets.listed_overs(p)
+            openers = p.select("match_id", "innings",
+                               F.try_element_at("batting_order", F.lit(1)).alias("_opener1"),
+                               F.try_element_at("batting_order", F.lit(2)).alias("_opener2"))
+            fed = models.first_ball_of_overs(balls).select("match_id", "innings", "over_no",
+                                                           F.col("striker").alias("_fs"),
+                                                           F.col("non_striker").alias("_fns"))
+            planned = (listed.join(openers, ["match_id", "innings"], "left")
+                       .join(fed, ["match_id", "innings", "over_no"], "left")
+                       .select("match_id", "innings", "over_no", "bowler",
+                               F.coalesce("_fs", "_opener1").alias("striker"),
+                               F.coalesce("_fns", "_opener2").alias("non_striker")))
+            forecast = forecast_innings(planned, bat, bowl, runs_model, wickets_model)
+            result = (p.select("match_id", "innings", "team", "actual_runs", F.size("bowlers").alias("listed_overs"))
+                      .join(forecast, ["match_id", "innings"], "left"))
+            return write_table(result, f"{out}/forecast")
+        finally:
+            bat.unpersist()
+            bowl.unpersist()
 
 
 def matchup_tables_job(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crease.functions.columns import winner
 from crease.operators import innings, matchups, quality, scorecards, seasons
 from crease.plans.ball_jobs import current, standin_cluster_table
-from crease.session import run_dir, write_table
+from crease.session import reused, run_dir, write_table
 from crease.sources import sheets
 from crease.sources.tables import read_table
 
@@ -75,10 +75,11 @@ def unknown_player_names(spark: SparkSession, base: str) -> DataFrame:
 
 def resolve_matchups(spark: SparkSession, base: str) -> DataFrame:
     """Seven outcome probabilities for every lineup-versus-bowler request on the sheets."""
-    balls = current(spark, base)
-    counts = matchups.pair_counts(balls)
-    requests = matchups.sheet_requests(parsed(spark, base))
-    return matchups.resolve_matchups(requests, matchups.pair_matchup_table(counts), standin_cluster_table(balls))
+    with reused(matchups.pair_counts(current(spark, base))) as (counts,):
+        cells = matchups.cluster_matchup_table(matchups.with_standin_clusters(counts))
+        requests = matchups.sheet_requests(parsed(spark, base))
+        resolved = matchups.resolve_matchups(requests, matchups.pair_matchup_table(counts), cells)
+        return write_table(resolved, run_dir(spark, "resolve_matchups"))
 
 
 def backtest(parsed_sheets: DataFrame, runs_per_over: int = 7) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,3 +45,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def reused(*frames: DataFrame):
+    """Persist frames that several branches of one job read, and release them afterwards.
+
+    Lost cached blocks are rebuilt from lineage, so this is safe when
+    executors go away.  Jobs using it write their result before leaving the
+    block, so nothing returned depends on the cache.
+    """
+    kept = [f.persist(StorageLevel.MEMORY_AND_DISK) for f in frames]
+    try:
+        yield kept
+    finally:
+        for f in kept:
+            f.unpersist()
