@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crease.operators import careers, innings, matchups, quality, scorecards, seasons
 from crease.session import reused, run_dir, write_table
 from crease.sources import feed
+from crease.sources.csv_io import csv_scan_typed, csv_sink_indexed
 from crease.sources import records
 from crease.sources.tables import read_table
 
@@ -77,6 +78,11 @@ def strike_rotation_check(spark: SparkSession, base: str) -> DataFrame:
     return innings.strike_rotation_breaks(current(spark, base))
 
 
+def balls_after_innings_end(spark: SparkSession, base: str) -> DataFrame:
+    """Balls the feed recorded after the innings was already over."""
+    return innings.balls_after_innings_end(current(spark, base))
+
+
 # -- cards -------------------------------------------------------------------
 
 def batting_scorecards(spark: SparkSession, base: str) -> DataFrame:
@@ -186,6 +192,19 @@ def cluster_matchup_table(spark: SparkSession, base: str) -> DataFrame:
     return write_table(table.coalesce(1), run_dir(spark, "cluster_matchup_table"))
 
 
+# Types of the cluster table when read back from CSV.
+CLUSTER_TABLE_CSV_SCHEMA = ("index long, bowler_cluster int, batsman_cluster int, P0 double, P1 double, "
+                            "P2 double, P3 double, P4 double, P6 double, p_not_out double")
+
+
+def cluster_matchup_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Export the cluster table as CSV with a 0-based row index in cell order, and read it back typed."""
+    out = run_dir(spark, "cluster_matchup_csv")
+    table = write_table(standin_cluster_table(current(spark, base)), f"{out}/table")
+    csv_sink_indexed(table, f"{out}/csv", ["bowler_cluster", "batsman_cluster"])
+    return csv_scan_typed(spark, f"{out}/csv", CLUSTER_TABLE_CSV_SCHEMA)
+
+
 def batter_vs_bowler_cluster(spark: SparkSession, base: str) -> DataFrame:
     return matchups.cluster_versus(current(spark, base), by="batsman")
 

@@ -775,6 +775,31 @@ REFERENCE_SQL.update({
 })
 
 
+# -- queries beyond the core list ------------------------------------------
+
+BALLS_AFTER_INNINGS_END_SQL = _with(CURRENT_BALLS_CTE, """
+pre AS (SELECT *, coalesce(sum(runs) OVER w, 0)::BIGINT AS runs_before,
+               coalesce(sum(is_wicket::INTEGER) OVER w, 0)::BIGINT AS wickets_before
+        FROM cur WINDOW w AS (PARTITION BY match_id, innings ORDER BY ball_number, delivery_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))""", """
+tgt AS (SELECT match_id, sum(runs)::BIGINT AS target FROM pre WHERE innings = 1 AND wickets_before < 10
+        GROUP BY match_id)""", """
+marked AS (SELECT pre.*, CASE WHEN innings = 2 THEN tgt.target END AS target
+           FROM pre LEFT JOIN tgt ON pre.match_id = tgt.match_id)""") + """
+SELECT delivery_id, match_id, innings, ball_number::INTEGER AS ball_number, runs_before, wickets_before, target,
+       CASE WHEN wickets_before >= 10 THEN 'tenth_wicket' ELSE 'target_passed' END AS reason
+FROM marked WHERE wickets_before >= 10 OR runs_before > target"""
+
+CLUSTER_MATCHUP_CSV_SQL = ("WITH t AS (" + CLUSTER_MATCHUP_TABLE_SQL.strip() + ")\n"
+                           "SELECT (row_number() OVER (ORDER BY bowler_cluster, batsman_cluster) - 1)::BIGINT AS index, "
+                           "* FROM t")
+
+REFERENCE_SQL.update({
+    "balls_after_innings_end": BALLS_AFTER_INNINGS_END_SQL,
+    "cluster_matchup_csv": CLUSTER_MATCHUP_CSV_SQL,
+})
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference statement."""
     return dict(REFERENCE_SQL)
