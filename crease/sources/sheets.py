@@ -23,6 +23,24 @@ INNINGS_LINES = {
 }
 
 
+def sheet_files(spark, folder: str) -> DataFrame:
+    """Score-sheet files in a folder as upload rows, one per file, read whole.
+
+    ``match_id`` is the first run of digits in the file name, ``uploaded_at``
+    the file's modification time and ``sheet_id`` a hash of its path; the
+    result has the columns of the uploaded-sheets table.
+    """
+    files = spark.read.text(folder, wholetext=True).select(
+        F.col("value").alias("content"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_modification_time").alias("uploaded_at"))
+    name = F.element_at(F.split("_path", "/"), -1)
+    digits = F.regexp_extract(name, r"([0-9]+)", 1)
+    return files.select(F.xxhash64("_path").alias("sheet_id"),
+                        F.nullif(digits, F.lit("")).try_cast("long").alias("match_id"),
+                        name.alias("file_name"), "content", "uploaded_at")
+
+
 def sheet_lines(content: Column | str = "content") -> Column:
     """Lines of a sheet: split on LF, a CR before it dropped, a final empty line ignored."""
     c = F.col(content) if isinstance(content, str) else content

@@ -84,3 +84,16 @@ def test_bowling_records_drop_wicketless_and_bad_overs(spark):
     df = spark.createDataFrame(rows, BOWLING_RECORDS_SCHEMA)
     got = {r.player_name: (r.overs_bowled, r.runs_conceded) for r in records.clean_bowling_records(df).collect()}
     assert got == {"Gus": (43.4, 396.0)}
+
+
+def test_sheet_files_read_whole_files_from_a_folder(spark, tmp_path):
+    folder = tmp_path / "sheets"
+    folder.mkdir()
+    (folder / "45.csv").write_text(sheet_text(crlf=True))
+    (folder / "46.csv").write_text(sheet_text(cut_after=5))
+    uploads_df = sheets.sheet_files(spark, str(folder))
+    got = {r.file_name: r.match_id for r in uploads_df.collect()}
+    assert got == {"45.csv": 45, "46.csv": 46}
+    parsed = sheets.parse_sheets(uploads_df).collect()
+    assert {(r.match_id, r.innings) for r in parsed} == {(45, 1), (45, 2)}
+    assert [r.reason for r in sheets.quarantine_sheets(uploads_df).collect()] == ["short"]
