@@ -631,8 +631,9 @@ requests AS (SELECT DISTINCT match_id, innings, batsman, bowler FROM (
 RUNNING_SURVIVAL_SQL = _with(CURRENT_BALLS_CTE, _PAIR_COUNTS_CTE, _PAIR_TABLE_CTE, _CELL_TABLE_CTE, """
 balls AS (SELECT delivery_id, match_id, innings, batsman, bowler, ball_number FROM cur WHERE bowler IS NOT NULL)""",
     "resolved AS (" + _resolve("balls") + ")", """
-prod AS (SELECT *, product(coalesce(p_not_out, 1.0)) OVER (PARTITION BY match_id, innings, batsman
-                   ORDER BY ball_number, delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS survival
+prod AS (SELECT *, list_reduce(list(coalesce(p_not_out, 1.0)) OVER (PARTITION BY match_id, innings, batsman
+                   ORDER BY ball_number, delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                   lambda a, b: a * b) AS survival
          FROM resolved)""") + """
 SELECT delivery_id, match_id, innings, batsman, ball_number::INTEGER AS ball_number, p_not_out, survival,
        survival < 0.05 AND coalesce(lag(survival) OVER (PARTITION BY match_id, innings, batsman
