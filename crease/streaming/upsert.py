@@ -22,6 +22,9 @@ from crease.sources.feed import FEED_COLUMNS, latest_per_delivery, quarantine, v
 from crease.sources.tables import DELIVERIES_SCHEMA
 from crease.streaming import versions
 
+# Hash buckets of the current-ball table; a batch rewrites only the buckets it touches.
+BALL_BUCKETS = 64
+
 
 def merge_balls(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The current-ball table after merging a raw feed batch into it."""
@@ -60,12 +63,20 @@ def touched_keys(view: KeyedView, old_balls: DataFrame | None, batch_valid: Data
 
 
 class BallStore:
-    """The current-ball table, its quarantine and derived views under one folder."""
+    """The current-ball table, its quarantine and derived views under one folder.
+
+    The ball table is bucketed by a hash of delivery_id, so a batch reads and
+    rewrites only the buckets it touches.  Views are small keyed aggregates
+    kept as whole snapshots.  Every step checks whether its version is already
+    committed, so replaying a batch after a failure is a no-op.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, views: tuple[KeyedView, ...] = ()):
+    def __init__(self, spark: SparkSession, root: str, views: tuple[KeyedView, ...] = (),
+                 buckets: int = BALL_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.views = views
+        self.buckets = buckets
 
     @property
     def balls_path(self) -> str:
@@ -77,6 +88,13 @@ class BallStore:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("delivery_id"), F.lit(self.buckets)).cast("string")
+
+    def latest_version(self, below: int | None = None) -> int | None:
+        found = versions.bucket_manifest(self.spark, self.balls_path, below=below)
+        return None if found is None else found[0]
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch as version ``batch_id + 1``; replaying a batch changes nothing."""
         spark = self.spark
@@ -85,25 +103,39 @@ class BallStore:
         try:
             if versions.committed_attempt(spark, self.quarantine_path(), version) is None:
                 versions.write_version(quarantine(batch), self.quarantine_path(), version)
-            prev_v = versions.latest_version(spark, self.balls_path, below=version)
-            old = versions.read_version(spark, self.balls_path, prev_v) if prev_v is not None else None
-            if versions.committed_attempt(spark, self.balls_path, version) is None:
-                versions.write_version(merge_balls(old, batch), self.balls_path, version)
-            new = versions.read_version(spark, self.balls_path, version)
-            batch_valid = valid_rows(batch)
-            for view in self.views:
-                path = self.view_path(view)
-                if versions.committed_attempt(spark, path, version) is not None:
-                    continue
-                pv = versions.latest_version(spark, path, below=version)
-                previous = versions.read_version(spark, path, pv) if pv is not None else None
-                touched = touched_keys(view, old, batch_valid)
-                versions.write_version(refresh_view(view, previous, new, touched), path, version)
+            prev = versions.bucket_manifest(spark, self.balls_path, below=version)
+            prev_buckets = prev[1] if prev is not None else {}
+            batch_valid = valid_rows(batch).withColumn("_bucket", self._bucket()).persist()
+            try:
+                current = versions.bucket_manifest(spark, self.balls_path, version=version)
+                if current is None:
+                    touched = [r[0] for r in batch_valid.select("_bucket").distinct().collect()]
+                    old = versions.read_buckets(spark, prev_buckets, DELIVERIES_SCHEMA, touched)
+                    merged = latest_per_delivery(
+                        old.unionByName(batch_valid.select(*FEED_COLUMNS))).withColumn("_bucket", self._bucket())
+                    new_buckets = versions.write_bucket_version(merged, self.balls_path, version, "_bucket",
+                                                                prev_buckets)
+                else:
+                    new_buckets = current[1]
+                old_all = versions.read_buckets(spark, prev_buckets, DELIVERIES_SCHEMA) if prev_buckets else None
+                new_all = versions.read_buckets(spark, new_buckets, DELIVERIES_SCHEMA)
+                valid = batch_valid.select(*FEED_COLUMNS)
+                for view in self.views:
+                    path = self.view_path(view)
+                    if versions.committed_attempt(spark, path, version) is not None:
+                        continue
+                    pv = versions.latest_version(spark, path, below=version)
+                    previous = versions.read_version(spark, path, pv) if pv is not None else None
+                    touched_view = touched_keys(view, old_all, valid)
+                    versions.write_version(refresh_view(view, previous, new_all, touched_view), path, version)
+            finally:
+                batch_valid.unpersist()
         finally:
             batch.unpersist()
 
     def balls(self) -> DataFrame:
-        return versions.read_latest(self.spark, self.balls_path, DELIVERIES_SCHEMA)
+        found = versions.bucket_manifest(self.spark, self.balls_path)
+        return versions.read_buckets(self.spark, found[1] if found else {}, DELIVERIES_SCHEMA)
 
     def view(self, view: KeyedView) -> DataFrame:
         latest = versions.read_latest(self.spark, self.view_path(view))
@@ -126,7 +158,7 @@ class BallStore:
 
 def upsert_batches(store: BallStore, batches: list[DataFrame], first_batch_id: int = 0) -> DataFrame:
     """Merge a list of feed batches in order (a batch job's way into the same store)."""
-    start = versions.latest_version(store.spark, store.balls_path)
+    start = store.latest_version()
     next_id = max(first_batch_id, start if start is not None else 0)
     for i, b in enumerate(batches):
         store.apply_batch(b, next_id + i)

@@ -76,3 +76,90 @@ def write_version(df: DataFrame, table: str, version: int) -> str:
     path = f"{table}/v{version:010d}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+# -- bucketed tables -----------------------------------------------------------
+#
+# A bucketed table spreads rows over a fixed number of hash buckets.  Data
+# folders are written once; a version is a small manifest naming, for every
+# bucket, the folder that holds its rows.  A merge rewrites only the buckets
+# its batch touches and copies the other entries of the previous manifest.
+
+MANIFESTS = "_manifests"
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p, _ = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p, jvm = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def _manifest_files(spark: SparkSession, table: str) -> dict[int, str]:
+    fs, p, jvm = _fs(spark, f"{table}/{MANIFESTS}")
+    if not fs.exists(p):
+        return {}
+    found: dict[int, str] = {}
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v") and name.endswith(".json"):
+            found.setdefault(int(name[1:11]), f"{table}/{MANIFESTS}/{name}")
+    return found
+
+
+def bucket_manifest(spark: SparkSession, table: str, version: int | None = None,
+                    below: int | None = None) -> tuple[int, dict[str, str]] | None:
+    """(version, bucket -> folder) of a version, of the newest one, or of the newest below ``below``."""
+    import json
+
+    files = _manifest_files(spark, table)
+    candidates = sorted((v for v in files if (version is None or v == version)
+                         and (below is None or v < below)), reverse=True)
+    if not candidates:
+        return None
+    v = candidates[0]
+    return v, json.loads(_read_text(spark, files[v]))["buckets"]
+
+
+def write_bucket_version(df: DataFrame, table: str, version: int, bucket_col: str,
+                         previous: dict[str, str]) -> dict[str, str]:
+    """Write the rows of the buckets present in ``df`` and commit a manifest for ``version``."""
+    import json
+
+    spark = df.sparkSession
+    folder = f"{table}/data/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(bucket_col).parquet(folder)
+    buckets = dict(previous)
+    fs, p, _ = _fs(spark, folder)
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{bucket_col}="):
+            buckets[name.split("=", 1)[1]] = f"{folder}/{name}"
+    _write_text(spark, f"{table}/{MANIFESTS}/v{version:010d}-{uuid.uuid4().hex}.json",
+                json.dumps({"version": version, "buckets": buckets}, sort_keys=True))
+    return buckets
+
+
+def read_buckets(spark: SparkSession, buckets: dict[str, str], schema, only: list[str] | None = None) -> DataFrame:
+    """Rows of the named buckets (all when ``only`` is None) with the given schema."""
+    paths = [path for b, path in sorted(buckets.items()) if only is None or b in only]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

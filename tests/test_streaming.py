@@ -67,3 +67,16 @@ def test_stream_restart_gives_the_batch_answer(spark, tmp_path, odd_base):
     live = store.view(LIVE_SCORES).drop("last_recorded_at")
     assert _rows(live) == _rows(innings_totals(want))
     assert store.quarantined().count() == quarantine(raw).count()
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    from crease.streaming import versions
+    store = BallStore(spark, str(tmp_path / "s"), buckets=16)
+    store.apply_batch(feed(spark, [ball(i, runs=1, seconds=i) for i in range(1, 200)]), 0)
+    store.apply_batch(feed(spark, [ball(7, runs=6, seconds=500)]), 1)
+    _, first = versions.bucket_manifest(spark, store.balls_path, version=1)
+    _, second = versions.bucket_manifest(spark, store.balls_path, version=2)
+    changed = [b for b in second if second[b] != first.get(b)]
+    assert len(changed) == 1
+    runs = {r.delivery_id: r.runs for r in store.balls().collect()}
+    assert len(runs) == 199 and runs[7] == 6
