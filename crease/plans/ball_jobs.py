@@ -32,7 +32,10 @@ def ingest_deliveries(spark: SparkSession, base: str) -> DataFrame:
     raw = _feed(spark, base)
     out = run_dir(spark, "ingest_deliveries")
     write_table(feed.quarantine(raw), f"{out}/quarantine")
-    return write_table(feed.clean_rows(raw), f"{out}/clean")
+    # Sorting each output partition by match and ball order keeps Parquet
+    # min/max statistics tight, so later reads filtered by match skip row groups.
+    clean = feed.clean_rows(raw).sortWithinPartitions("match_id", "innings", "over_no", "ball_in_over")
+    return write_table(clean, f"{out}/clean")
 
 
 def quarantine_deliveries(spark: SparkSession, base: str) -> DataFrame:
