@@ -72,7 +72,7 @@ def clean_rows(feed: DataFrame) -> DataFrame:
     return valid_rows(feed).dropDuplicates()
 
 
-def latest_per_delivery(rows: DataFrame) -> DataFrame:
+def latest_per_delivery(rows: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """Per delivery_id the row with the latest recorded_at.
 
     Rows are shuffled once by delivery_id and the top row of each key is
@@ -80,9 +80,14 @@ def latest_per_delivery(rows: DataFrame) -> DataFrame:
     shuffle: delivery_id is nearly unique, so map-side combining would sort
     every row for almost no reduction.  Rows equal in (delivery_id,
     recorded_at) are copies, so the pick is deterministic.
+
+    Pass ``cluster_by`` (columns that are functions of delivery_id, such as a
+    storage bucket) to shuffle by those instead, so rows leave the step
+    grouped for writing.
     """
-    latest = Window.partitionBy("delivery_id").orderBy(F.col("recorded_at").desc())
-    return (rows.repartition("delivery_id")
+    keys = list(cluster_by or [])
+    latest = Window.partitionBy(*keys, "delivery_id").orderBy(F.col("recorded_at").desc())
+    return (rows.repartition(*(keys or ["delivery_id"]))
             .withColumn("_rank", F.row_number().over(latest))
             .filter(F.col("_rank") == 1)
             .drop("_rank"))

@@ -22,7 +22,8 @@ from crease.sources.feed import FEED_COLUMNS, latest_per_delivery, quarantine, v
 from crease.sources.tables import DELIVERIES_SCHEMA
 from crease.streaming import versions
 
-# Hash buckets of the current-ball table; a batch rewrites only the buckets it touches.
+# Hash buckets of the current-ball table; a batch rewrites only the buckets it
+# touches.  Size it so a bucket is a few hundred MB: about table bytes / 256 MB.
 BALL_BUCKETS = 64
 
 
@@ -96,42 +97,42 @@ class BallStore:
         return None if found is None else found[0]
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch as version ``batch_id + 1``; replaying a batch changes nothing."""
+        """Merge one batch as version ``batch_id + 1``; replaying a batch changes nothing.
+
+        The batch is re-read for each use rather than cached: a micro-batch is
+        small next to the table, and re-reading its files is cheaper than
+        materialising a copy.
+        """
         spark = self.spark
         version = batch_id + 1
-        batch = batch.select(*FEED_COLUMNS).persist()
-        try:
-            if versions.committed_attempt(spark, self.quarantine_path(), version) is None:
-                versions.write_version(quarantine(batch), self.quarantine_path(), version)
-            prev = versions.bucket_manifest(spark, self.balls_path, below=version)
-            prev_buckets = prev[1] if prev is not None else {}
-            batch_valid = valid_rows(batch).withColumn("_bucket", self._bucket()).persist()
-            try:
-                current = versions.bucket_manifest(spark, self.balls_path, version=version)
-                if current is None:
-                    touched = [r[0] for r in batch_valid.select("_bucket").distinct().collect()]
-                    old = versions.read_buckets(spark, prev_buckets, DELIVERIES_SCHEMA, touched)
-                    merged = latest_per_delivery(
-                        old.unionByName(batch_valid.select(*FEED_COLUMNS))).withColumn("_bucket", self._bucket())
-                    new_buckets = versions.write_bucket_version(merged, self.balls_path, version, "_bucket",
-                                                                prev_buckets)
-                else:
-                    new_buckets = current[1]
-                old_all = versions.read_buckets(spark, prev_buckets, DELIVERIES_SCHEMA) if prev_buckets else None
-                new_all = versions.read_buckets(spark, new_buckets, DELIVERIES_SCHEMA)
-                valid = batch_valid.select(*FEED_COLUMNS)
-                for view in self.views:
-                    path = self.view_path(view)
-                    if versions.committed_attempt(spark, path, version) is not None:
-                        continue
-                    pv = versions.latest_version(spark, path, below=version)
-                    previous = versions.read_version(spark, path, pv) if pv is not None else None
-                    touched_view = touched_keys(view, old_all, valid)
-                    versions.write_version(refresh_view(view, previous, new_all, touched_view), path, version)
-            finally:
-                batch_valid.unpersist()
-        finally:
-            batch.unpersist()
+        batch = batch.select(*FEED_COLUMNS)
+        if versions.committed_attempt(spark, self.quarantine_path(), version) is None:
+            versions.write_version(quarantine(batch), self.quarantine_path(), version)
+        prev = versions.bucket_manifest(spark, self.balls_path, below=version)
+        prev_buckets = prev[1] if prev is not None else {}
+        valid = valid_rows(batch)
+        current = versions.bucket_manifest(spark, self.balls_path, version=version)
+        if current is None:
+            bucketed = valid.withColumn("_bucket", self._bucket())
+            touched = [r[0] for r in bucketed.select("_bucket").distinct().collect()]
+            old = versions.read_buckets(spark, prev_buckets, DELIVERIES_SCHEMA, touched)
+            rows = old.unionByName(valid).withColumn("_bucket", self._bucket())
+            merged = latest_per_delivery(rows, cluster_by=["_bucket"])
+            new_buckets = versions.write_bucket_version(merged, self.balls_path, version, "_bucket", prev_buckets)
+        else:
+            new_buckets = current[1]
+        if not self.views:
+            return
+        old_all = versions.read_buckets(spark, prev_buckets, DELIVERIES_SCHEMA) if prev_buckets else None
+        new_all = versions.read_buckets(spark, new_buckets, DELIVERIES_SCHEMA)
+        for view in self.views:
+            path = self.view_path(view)
+            if versions.committed_attempt(spark, path, version) is not None:
+                continue
+            pv = versions.latest_version(spark, path, below=version)
+            previous = versions.read_version(spark, path, pv) if pv is not None else None
+            touched_view = touched_keys(view, old_all, valid)
+            versions.write_version(refresh_view(view, previous, new_all, touched_view), path, version)
 
     def balls(self) -> DataFrame:
         found = versions.bucket_manifest(self.spark, self.balls_path)
