@@ -8,6 +8,7 @@ from crease.functions.columns import (
     code_point_sum,
     exact_ratio,
     impute_cluster,
+    keyed_sample,
     keyed_uniform,
     mean_half_even,
     ratio_half_even,

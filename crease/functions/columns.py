@@ -104,6 +104,16 @@ def keyed_uniform(key: Column | str) -> Column:
     return F.conv(head, 16, 10).cast("long") / F.lit(4294967296.0)
 
 
+def keyed_sample(fraction: float, seed: int, *keys: Column | str) -> Column:
+    """Bernoulli sample predicate: true for about ``fraction`` of rows, chosen by the keys alone.
+
+    Unlike ``DataFrame.sample`` the chosen rows do not depend on partitioning
+    or row order, so a sample repeats exactly on any cluster layout.
+    """
+    key = F.concat_ws("|", F.lit(str(seed)), F.lit("sample"), *[_col(k).cast("string") for k in keys])
+    return keyed_uniform(key) < F.lit(float(fraction))
+
+
 def impute_cluster(cluster: Column | str, k: int, u: Column) -> Column:
     """Keep a known cluster, else draw one uniformly from 0..k-1 with u."""
     return F.coalesce(_col(cluster), F.floor(u * k).cast("int"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import lit
 
+from crease.functions.columns import keyed_sample
 from crease.sources.records import BATTING_FIGURES, BOWLING_FIGURES
 
 # Cluster counts used for the two roles.
@@ -121,6 +122,10 @@ def elbow_curve(points_by_role: dict[str, DataFrame], ks: Sequence[int] = range(
                 fraction: float = 0.1, sample_seed: int = 42, seed: int = 1) -> DataFrame:
     """For each role and k: fit on a Bernoulli sample, cost on all points.
 
+    The sample keeps each player with probability ``fraction``, decided by a
+    hash of the seed and the player name, so it is the same on any
+    partitioning.
+
     Fits run one per (role, k) on the cached sample (or all points when the
     sample holds fewer than k rows).  All costs of a role come from a single
     pass over its points, each point measured against every centroid set.
@@ -129,7 +134,7 @@ def elbow_curve(points_by_role: dict[str, DataFrame], ks: Sequence[int] = range(
     for role, points in points_by_role.items():
         features, _ = ROLES[role]
         pts = sized(points.select("player_name", *features)).persist()
-        sample = pts.sample(False, fraction, sample_seed).persist()
+        sample = pts.filter(keyed_sample(fraction, sample_seed, "player_name")).persist()
         try:
             n_sample = sample.count()
 

@@ -85,3 +85,11 @@ def test_winner_names_both_on_a_tie(spark):
 def test_changes_strike_on_odd_runs(spark):
     got = _one(spark, C.changes_strike("r"), "r int", [(0,), (1,), (2,), (3,), (4,), (6,)])
     assert got == [False, True, False, True, False, False]
+
+
+def test_keyed_sample_is_stable_and_near_its_fraction(spark):
+    df = spark.range(20000).select(F.col("id").cast("string").alias("name"))
+    a = {r.name for r in df.filter(C.keyed_sample(0.1, 42, "name")).collect()}
+    b = {r.name for r in df.repartition(9).filter(C.keyed_sample(0.1, 42, "name")).collect()}
+    assert a == b
+    assert 1700 < len(a) < 2300
