@@ -37,9 +37,15 @@ FIT_THREADS = 8
 
 
 def sized(points: DataFrame, rows: int | None = None) -> DataFrame:
-    """Repartition a point table to about ROWS_PER_PARTITION rows per partition."""
+    """Lay out a point table for fitting: about ROWS_PER_PARTITION rows per partition,
+    range partitioned and sorted by player_name.
+
+    K-means initialisation samples per partition, so a fixed layout and row
+    order make a rerun on the same records fit the same model.
+    """
     n = points.count() if rows is None else rows
-    return points.repartition(max(1, math.ceil(n / ROWS_PER_PARTITION)))
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    return points.repartitionByRange(parts, "player_name").sortWithinPartitions("player_name")
 
 
 def assemble(points: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:

@@ -97,3 +97,9 @@ def test_tree_learns_a_categorical_subset(spark):
     preds = {r.striker_cluster: r.pred_runs for r in model.transform(models.labeled_overs(df)).collect()}
     assert preds == {c: (9.0 if c in (1, 5) else 2.0) for c in range(10)}
     assert model.depth == 1
+
+
+def test_segments_repeat_on_a_rerun(spark, small_base):
+    a = {r.player_name: tuple(r.centroid) for r in model_jobs.segment_bowlers(spark, small_base).collect()}
+    b = {r.player_name: tuple(r.centroid) for r in model_jobs.segment_bowlers(spark, small_base).collect()}
+    assert a == b
