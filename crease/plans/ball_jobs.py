@@ -138,6 +138,11 @@ def team_season_runs(spark: SparkSession, base: str) -> DataFrame:
     return seasons.team_season_runs(current(spark, base), _matches(spark, base))
 
 
+def phase_run_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Runs, wickets, dots and run rate per batting team, season and phase (overs 1-6, 7-15, 16-20)."""
+    return seasons.phase_run_rates(current(spark, base), _matches(spark, base))
+
+
 def venue_first_innings(spark: SparkSession, base: str) -> DataFrame:
     return seasons.venue_first_innings(current(spark, base), _matches(spark, base))
 

@@ -801,6 +801,22 @@ REFERENCE_SQL.update({
 })
 
 
+PHASE_RUN_RATES_SQL = _with(CURRENT_BALLS_CTE, """
+per AS (SELECT match_id, innings,
+               CASE WHEN over_no <= 6 THEN 'powerplay' WHEN over_no <= 15 THEN 'middle' ELSE 'death' END AS phase,
+               count(*) AS balls, sum(runs) AS runs, count(*) FILTER (WHERE is_wicket) AS wickets,
+               count(*) FILTER (WHERE runs = 0 AND NOT is_wicket) AS dots
+        FROM cur GROUP BY ALL)""", """
+s AS (SELECT m.season, CASE WHEN p.innings = 1 THEN m.team1_id ELSE m.team2_id END AS team_id, phase,
+             count(*) AS innings, sum(balls) AS balls, sum(runs) AS runs, sum(wickets) AS wickets, sum(dots) AS dots
+      FROM per p JOIN matches m ON p.match_id = m.match_id GROUP BY ALL)""") + f"""
+SELECT season, team_id, phase, innings::BIGINT AS innings, balls::BIGINT AS balls, runs::BIGINT AS runs,
+       wickets::BIGINT AS wickets, dots::BIGINT AS dots, {_half_up('6 * runs', 'balls')} AS run_rate
+FROM s"""
+
+REFERENCE_SQL["phase_run_rates"] = PHASE_RUN_RATES_SQL
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its reference statement."""
     return dict(REFERENCE_SQL)
