@@ -44,15 +44,6 @@ class KeyedView:
     build: Callable[[DataFrame], DataFrame]
 
 
-def refresh_view(view: KeyedView, previous: DataFrame | None, balls: DataFrame, touched: DataFrame) -> DataFrame:
-    """Previous rows of untouched keys plus fresh rows for touched keys."""
-    keys = list(view.keys)
-    fresh = view.build(balls.join(touched, keys, "left_semi"))
-    if previous is None:
-        return fresh
-    return previous.join(touched, keys, "left_anti").unionByName(fresh)
-
-
 def touched_keys(view: KeyedView, old_balls: DataFrame | None, batch_valid: DataFrame) -> DataFrame:
     """Keys the batch can change: its own rows' keys and those of the rows it may replace."""
     keys = list(view.keys)
@@ -66,9 +57,8 @@ def touched_keys(view: KeyedView, old_balls: DataFrame | None, batch_valid: Data
 class BallStore:
     """The current-ball table, its quarantine and derived views under one folder.
 
-    The ball table is bucketed by a hash of delivery_id, so a batch reads and
-    rewrites only the buckets it touches.  Views are small keyed aggregates
-    kept as whole snapshots.  Every step checks whether its version is already
+    The ball table is bucketed by a hash of delivery_id and each view by a
+    hash of its key, so a batch rewrites only the buckets it touches.  Every step checks whether its version is already
     committed, so replaying a batch after a failure is a no-op.
     """
 
@@ -126,23 +116,42 @@ class BallStore:
         old_all = versions.read_buckets(spark, prev_buckets, DELIVERIES_SCHEMA) if prev_buckets else None
         new_all = versions.read_buckets(spark, new_buckets, DELIVERIES_SCHEMA)
         for view in self.views:
-            path = self.view_path(view)
-            if versions.committed_attempt(spark, path, version) is not None:
-                continue
-            pv = versions.latest_version(spark, path, below=version)
-            previous = versions.read_version(spark, path, pv) if pv is not None else None
-            touched_view = touched_keys(view, old_all, valid)
-            versions.write_version(refresh_view(view, previous, new_all, touched_view), path, version)
+            self._refresh(view, version, old_all, new_all, valid)
+
+    def _view_bucket(self, view: KeyedView) -> F.Column:
+        return F.pmod(F.xxhash64(*view.keys), F.lit(self.buckets)).cast("string")
+
+    def _refresh(self, view: KeyedView, version: int, old_all: DataFrame | None, new_all: DataFrame,
+                 valid: DataFrame) -> None:
+        """Rewrite only the view buckets holding keys this batch can change."""
+        spark = self.spark
+        path = self.view_path(view)
+        if versions.bucket_manifest(spark, path, version=version) is not None:
+            return
+        prev = versions.bucket_manifest(spark, path, below=version)
+        prev_buckets = prev[1] if prev is not None else {}
+        touched = touched_keys(view, old_all, valid).withColumn("_bucket", self._view_bucket(view))
+        buckets = [r[0] for r in touched.select("_bucket").distinct().collect()]
+        fresh = view.build(new_all.join(touched.drop("_bucket"), list(view.keys), "left_semi"))
+        if prev_buckets:
+            kept = (versions.read_buckets(spark, prev_buckets, fresh.schema, buckets)
+                    .join(touched.drop("_bucket"), list(view.keys), "left_anti"))
+            rows = kept.unionByName(fresh)
+        else:
+            rows = fresh
+        rows = rows.withColumn("_bucket", self._view_bucket(view))
+        versions.write_bucket_version(rows.repartition("_bucket"), path, version, "_bucket", prev_buckets)
 
     def balls(self) -> DataFrame:
         found = versions.bucket_manifest(self.spark, self.balls_path)
         return versions.read_buckets(self.spark, found[1] if found else {}, DELIVERIES_SCHEMA)
 
     def view(self, view: KeyedView) -> DataFrame:
-        latest = versions.read_latest(self.spark, self.view_path(view))
-        if latest is None:
-            return view.build(self.spark.createDataFrame([], DELIVERIES_SCHEMA))
-        return latest
+        empty = view.build(self.spark.createDataFrame([], DELIVERIES_SCHEMA))
+        found = versions.bucket_manifest(self.spark, self.view_path(view))
+        if found is None:
+            return empty
+        return versions.read_buckets(self.spark, found[1], empty.schema)
 
     def quarantined(self) -> DataFrame:
         """Every quarantined row once: one committed attempt per batch version."""
