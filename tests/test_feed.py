@@ -55,3 +55,17 @@ def test_current_balls_take_latest_valid_version(spark):
             ball(2, runs=2), ball(2, runs=2)]
     cur = {r.delivery_id: r.runs for r in feed_mod.current_balls(feed(spark, rows)).collect()}
     assert cur == {1: 4, 2: 2}
+
+
+def test_ingest_rerun_gives_the_same_table(spark, odd_base):
+    from crease.plans import ball_jobs
+    from tests.conftest import as_multiset
+    first = ball_jobs.ingest_deliveries(spark, odd_base)
+    second = ball_jobs.ingest_deliveries(spark, odd_base)
+    assert as_multiset(first.collect()) == as_multiset(second.collect())
+    assert first.count() == feed_mod.clean_rows(read_table(spark, odd_base, "deliveries")).count()
+
+
+def read_table(spark, base, name):
+    from crease.sources.tables import read_table as read
+    return read(spark, base, name)
