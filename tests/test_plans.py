@@ -38,3 +38,11 @@ def test_plan_has_no_slow_or_unbounded_operators(spark, small_base, job):
     global_windows = re.findall(r"Window \[.*?\], \[\], \[", plan)
     if global_windows:
         assert job is ball_jobs.top_matchups
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark, small_base):
+    plan = ball_jobs.innings_totals(spark, small_base)._jdf.queryExecution().executedPlan().toString()
+    scan = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)[0]
+    for unused in ("non_striker", "bowler", "dismissal_kind", "player_out"):
+        assert unused not in scan
+    assert "PushedFilters: [IsNotNull(over_no)" in plan and "In(runs, [0,1,2,3,4,6])" in plan
