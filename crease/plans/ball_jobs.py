@@ -44,40 +44,49 @@ def quarantine_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per match: input rows, distinct rows, exact repeats, corrected balls and invalid rows."""
     return quality.duplicate_delivery_report(_feed(spark, base))
 
 
 def late_delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per match: clean rows recorded more than six hours after the start, and the longest delay."""
     return quality.late_delivery_report(feed.clean_rows(_feed(spark, base)), _matches(spark, base))
 
 
 # -- innings measures --------------------------------------------------------
 
 def innings_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Runs, wickets and balls per match innings over current balls."""
     return innings.innings_totals(current(spark, base))
 
 
 def innings_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Per innings, the runs of every ball in ball order and the ball numbers of wickets."""
     return innings.innings_sequences(current(spark, base))
 
 
 def running_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Score and wickets after every ball of every innings."""
     return innings.running_totals(current(spark, base))
 
 
 def over_by_over_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Runs and wickets in each over, its bowler, and the running score after it."""
     return innings.over_by_over_scores(current(spark, base))
 
 
 def over_number_run_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Average runs and wickets in each over number across the innings that reached it."""
     return innings.over_number_run_rates(current(spark, base))
 
 
 def missing_ball_report(spark: SparkSession, base: str) -> DataFrame:
+    """Innings whose current balls leave gaps in the ball sequence, with the missing numbers."""
     return innings.missing_balls(current(spark, base))
 
 
 def strike_rotation_check(spark: SparkSession, base: str) -> DataFrame:
+    """Balls whose striker breaks the rotation implied by the previous ball and the over's end."""
     return innings.strike_rotation_breaks(current(spark, base))
 
 
@@ -89,52 +98,64 @@ def balls_after_innings_end(spark: SparkSession, base: str) -> DataFrame:
 # -- cards -------------------------------------------------------------------
 
 def batting_scorecards(spark: SparkSession, base: str) -> DataFrame:
+    """Batting card per innings: runs, balls, fours, sixes, dots and how each batter was out."""
     return scorecards.batting_scorecards(current(spark, base))
 
 
 def bowling_scorecards(spark: SparkSession, base: str) -> DataFrame:
+    """Bowling card per innings: balls, runs, wickets, dots and maidens per bowler."""
     return scorecards.bowling_scorecards(current(spark, base))
 
 
 def partnerships(spark: SparkSession, base: str) -> DataFrame:
+    """Runs and balls per unordered pair of batters at the crease, per innings."""
     return scorecards.partnerships(current(spark, base))
 
 
 # -- careers and seasons -----------------------------------------------------
 
 def batting_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Career batting figures from the feed: runs, balls, outs, average and strike rate."""
     return careers.batting_stats(current(spark, base))
 
 
 def bowling_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Career bowling figures from the feed: runs, balls, wickets, overs, average, economy, strike rate."""
     return careers.bowling_stats(current(spark, base))
 
 
 def batter_outcome_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Share of dot balls, boundaries and dismissals per ball faced, per batter."""
     return careers.batter_outcome_rates(current(spark, base))
 
 
 def bowler_outcome_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Share of dot balls, boundaries conceded and wickets per ball, per bowler."""
     return careers.bowler_outcome_rates(current(spark, base))
 
 
 def dismissal_kind_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Wicket balls per bowler and kind of dismissal (unknown when the kind is missing)."""
     return careers.dismissal_kind_counts(current(spark, base))
 
 
 def player_match_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Matches each name appears in and its first and last season."""
     return careers.player_match_counts(current(spark, base), _matches(spark, base))
 
 
 def batter_form_rolling(spark: SparkSession, base: str) -> DataFrame:
+    """Each batter's runs per match and the rolling total over their last five innings."""
     return careers.batter_form_rolling(current(spark, base), _matches(spark, base))
 
 
 def top_matchups(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty batter-bowler pairs with the most balls, with runs and dismissals."""
     return careers.top_matchups(current(spark, base))
 
 
 def team_season_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Runs and wickets per team and season, batting and fielding."""
     return seasons.team_season_runs(current(spark, base), _matches(spark, base))
 
 
@@ -144,26 +165,32 @@ def phase_run_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def venue_first_innings(spark: SparkSession, base: str) -> DataFrame:
+    """Average and highest first-innings total per venue over completed matches."""
     return seasons.venue_first_innings(current(spark, base), _matches(spark, base))
 
 
 def season_batting_leaders(spark: SparkSession, base: str) -> DataFrame:
+    """Top ten run scorers of each season."""
     return seasons.season_batting_leaders(current(spark, base), _matches(spark, base))
 
 
 def season_bowling_leaders(spark: SparkSession, base: str) -> DataFrame:
+    """Top ten wicket takers of each season."""
     return seasons.season_bowling_leaders(current(spark, base), _matches(spark, base))
 
 
 def approx_innings_total_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of first-innings totals per season."""
     return seasons.approx_innings_total_quantiles(current(spark, base), _matches(spark, base))
 
 
 def approx_distinct_matchups(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate number of distinct batter-bowler pairs per season."""
     return seasons.approx_distinct_matchups(current(spark, base), _matches(spark, base))
 
 
 def resolve_player_names(spark: SparkSession, base: str) -> DataFrame:
+    """Every feed name with its smallest registry id and number of registry matches."""
     return quality.resolve_player_names(current(spark, base), read_table(spark, base, "players"))
 
 
@@ -174,18 +201,22 @@ def _pair_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pair_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each batter-bowler pair's balls scoring 0, 1, 2, 3, 4 and 6."""
     return matchups.pair_outcomes(_pair_counts(spark, base))
 
 
 def pair_dismissals(spark: SparkSession, base: str) -> DataFrame:
+    """Dismissals, balls and per-ball out and survival chances for pairs with a dismissal."""
     return matchups.pair_dismissals(_pair_counts(spark, base))
 
 
 def pair_survival_all_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Dismissal chances per ball for every pair, including pairs never dismissed."""
     return matchups.pair_dismissals(_pair_counts(spark, base), dismissed_only=False)
 
 
 def pair_matchup_table(spark: SparkSession, base: str) -> DataFrame:
+    """Seven rounded outcome probabilities per batter-bowler pair."""
     return matchups.pair_matchup_table(_pair_counts(spark, base))
 
 
@@ -214,10 +245,12 @@ def cluster_matchup_csv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def batter_vs_bowler_cluster(spark: SparkSession, base: str) -> DataFrame:
+    """Each batter against each bowler cluster: balls, runs, dismissals and strike rate."""
     return matchups.cluster_versus(current(spark, base), by="batsman")
 
 
 def bowler_vs_batter_cluster(spark: SparkSession, base: str) -> DataFrame:
+    """Each bowler against each batter cluster: balls, runs, wickets and economy."""
     return matchups.cluster_versus(current(spark, base), by="bowler")
 
 
@@ -245,6 +278,7 @@ def draw_ball_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reconcile_batting_records(spark: SparkSession, base: str) -> DataFrame:
+    """Provider career batting figures beside the feed's, per name, with a status."""
     provider = records.clean_batting_records(read_table(spark, base, "batting_records"))
     return quality.reconcile_batting_records(provider, careers.batting_stats(current(spark, base)))
 

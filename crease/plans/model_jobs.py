@@ -43,6 +43,7 @@ def segment_bowlers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def elbow_curve(spark: SparkSession, base: str) -> DataFrame:
+    """K-means cost on all players for k = 2..19 per role, each fitted on a 10% sample."""
     return segments.elbow_curve({"batting": _usable(spark, base, "batting"),
                                  "bowling": _usable(spark, base, "bowling")})
 
@@ -78,10 +79,12 @@ def clustering_cost_fixed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def batter_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per batter: stand-in cluster, registry id, average and strike rate."""
     return models.batter_profiles(careers.batting_stats(current(spark, base)), read_table(spark, base, "players"))
 
 
 def bowler_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Per bowler: stand-in cluster, registry id, wickets and average."""
     return models.bowler_profiles(careers.bowling_stats(current(spark, base)), read_table(spark, base, "players"))
 
 

@@ -30,45 +30,55 @@ def parse_match_sheets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_match_sheets(spark: SparkSession, base: str) -> DataFrame:
+    """Write and return every upload that cannot be parsed, with the reason."""
     return write_table(sheets.quarantine_sheets(_uploads(spark, base)), run_dir(spark, "quarantine_match_sheets"))
 
 
 def explode_lineups(spark: SparkSession, base: str) -> DataFrame:
+    """One row per batting-order entry on the parsed sheets, with its position."""
     return sheets.lineup_positions(parsed(spark, base))
 
 
 def sheet_overs(spark: SparkSession, base: str) -> DataFrame:
+    """One row per over listed on the parsed sheets, with its bowler."""
     return sheets.listed_overs(parsed(spark, base))
 
 
 def match_results(spark: SparkSession, base: str) -> DataFrame:
+    """Official result of each match from its sheet: scores, winner and margin."""
     return seasons.match_results(parsed(spark, base))
 
 
 def season_standings(spark: SparkSession, base: str) -> DataFrame:
+    """Played, won, lost and tied per team and season from the official results."""
     return seasons.season_standings(seasons.match_results(parsed(spark, base)))
 
 
 def reconcile_sheets_with_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Official innings figures beside the feed's sums, with a status per innings."""
     return quality.reconcile_sheets_with_feed(parsed(spark, base), innings.innings_totals(current(spark, base)))
 
 
 def lineup_consistency_check(spark: SparkSession, base: str) -> DataFrame:
+    """Feed batters missing from their innings' sheet batting order."""
     p = parsed(spark, base)
     return quality.lineup_consistency(current(spark, base), p, sheets.lineup_positions(p))
 
 
 def bowler_over_check(spark: SparkSession, base: str) -> DataFrame:
+    """Overs whose feed bowlers differ from the bowler the sheet lists."""
     p = parsed(spark, base)
     return quality.bowler_over_check(current(spark, base), p, sheets.listed_overs(p))
 
 
 def runs_by_batting_position(spark: SparkSession, base: str) -> DataFrame:
+    """Runs and balls by batting position, from sheet lineups and batting cards."""
     lineups = sheets.lineup_positions(parsed(spark, base))
     return scorecards.runs_by_batting_position(lineups, scorecards.batting_scorecards(current(spark, base)))
 
 
 def unknown_player_names(spark: SparkSession, base: str) -> DataFrame:
+    """Names in the feed or the sheets that the player registry does not know."""
     return quality.unknown_player_names(current(spark, base), parsed(spark, base),
                                         read_table(spark, base, "players"))
 
@@ -107,4 +117,5 @@ def backtest(parsed_sheets: DataFrame, runs_per_over: int = 7) -> DataFrame:
 
 
 def backtest_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Official scores and winner beside a flat seven-runs-per-over forecast, per match."""
     return backtest(parsed(spark, base))
