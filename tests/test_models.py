@@ -103,3 +103,9 @@ def test_segments_repeat_on_a_rerun(spark, small_base):
     a = {r.player_name: tuple(r.centroid) for r in model_jobs.segment_bowlers(spark, small_base).collect()}
     b = {r.player_name: tuple(r.centroid) for r in model_jobs.segment_bowlers(spark, small_base).collect()}
     assert a == b
+
+
+def test_elbow_curve_repeats_on_a_rerun(spark, small_base):
+    a = sorted((r.role, r.k, r.n_centers, round(r.cost, 6)) for r in model_jobs.elbow_curve(spark, small_base).collect())
+    b = sorted((r.role, r.k, r.n_centers, round(r.cost, 6)) for r in model_jobs.elbow_curve(spark, small_base).collect())
+    assert a == b
