@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.operators import careers, innings, matchups, models, segments
@@ -157,7 +157,8 @@ def predict_innings(spark: SparkSession, base: str) -> DataFrame:
 
     Overs and bowlers come from the sheet.  The batters of an over are those
     the feed has at its first ball; where the feed has none (scheduled
-    matches, or overs missing from the feed) the sheet's openers stand in.
+    matches, or overs missing from the feed) they come from the sheet's
+    batting order, advanced past the wickets predicted for earlier overs.
     """
     with reused(current(spark, base)) as (balls,):
         bat, bowl = _profiles(spark, base, balls)
@@ -168,19 +169,32 @@ def predict_innings(spark: SparkSession, base: str) -> DataFrame:
             wickets_model = models.load_tree(f"{out}/wickets_model")
 
             p = parsed(spark, base)
-            listed = sheets.listed_overs(p)
-            openers = p.select("match_id", "innings",
-                               F.try_element_at("batting_order", F.lit(1)).alias("_opener1"),
-                               F.try_element_at("batting_order", F.lit(2)).alias("_opener2"))
+            listed = sheets.listed_overs(p).join(p.select("match_id", "innings", "batting_order"),
+                                                 ["match_id", "innings"], "left")
             fed = models.first_ball_of_overs(balls).select("match_id", "innings", "over_no",
                                                            F.col("striker").alias("_fs"),
                                                            F.col("non_striker").alias("_fns"))
-            planned = (listed.join(openers, ["match_id", "innings"], "left")
-                       .join(fed, ["match_id", "innings", "over_no"], "left")
-                       .select("match_id", "innings", "over_no", "bowler",
-                               F.coalesce("_fs", "_opener1").alias("striker"),
-                               F.coalesce("_fns", "_opener2").alias("non_striker")))
-            forecast = forecast_innings(planned, bat, bowl, runs_model, wickets_model)
+            listed = listed.join(fed, ["match_id", "innings", "over_no"], "left")
+
+            def lineup(offset: F.Column, nth: int) -> F.Column:
+                return F.try_element_at("batting_order", (offset + nth).cast("int"))
+
+            def planned(offset: F.Column):
+                return listed.select("match_id", "innings", "over_no", "bowler",
+                                     F.coalesce("_fs", lineup(offset, 1)).alias("striker"),
+                                     F.coalesce("_fns", lineup(offset, 2)).alias("non_striker"))
+
+            # First pass: overs the feed lacks start with the openers.  Second
+            # pass: they start with the batters the lineup has reached after the
+            # wickets the first pass predicts for earlier overs.
+            first = models.predict_overs(models.attach_profiles(planned(F.lit(0)), bat, bowl),
+                                         runs_model, wickets_model)
+            before = (Window.partitionBy("match_id", "innings").orderBy("over_no")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+            fallen = first.select("match_id", "innings", "over_no",
+                                  F.coalesce(F.sum("wickets_whole").over(before), F.lit(0)).alias("_fallen"))
+            listed = listed.join(fallen, ["match_id", "innings", "over_no"], "left")
+            forecast = forecast_innings(planned(F.coalesce("_fallen", F.lit(0))), bat, bowl, runs_model, wickets_model)
             result = (p.select("match_id", "innings", "team", "actual_runs", F.size("bowlers").alias("listed_overs"))
                       .join(forecast, ["match_id", "innings"], "left"))
             return write_table(result, f"{out}/forecast")
