@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.tables import read
+from crease.llm.tables import hash_with_later, read
 
 BUCKETS = 1 << 14
 #: Added to the count of each bucket, as a share of the mean count.
@@ -35,12 +35,6 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACES), "")
 
 
-def _joined(left: Column, right: Column, shift: int) -> Column:
-    """Hashes of each element of ``left`` with the one ``shift`` places on in ``right``."""
-    n = F.greatest(F.size(right) - shift, F.lit(0))
-    return F.zip_with(F.slice(left, F.lit(1), n), F.slice(right, F.lit(1 + shift), n), lambda a, b: F.xxhash64(a, b))
-
-
 def _with_repeated_words(df: DataFrame, windows: str) -> DataFrame:
     """Add ``n_repeat_words``: words that lie in a three-word window found at least twice.
 
@@ -67,7 +61,7 @@ def _with_repeated_words(df: DataFrame, windows: str) -> DataFrame:
 def _grams(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with hashes of words and of neighbouring pairs."""
     return (docs.withColumn("_words", F.transform(_words(_text(text)), lambda w: F.xxhash64(w)))
-            .withColumn("_pairs", _joined(F.col("_words"), F.col("_words"), 1)))
+            .withColumn("_pairs", hash_with_later(F.col("_words"), F.col("_words"), 1)))
 
 
 def _bucket(h: Column) -> Column:
@@ -105,7 +99,7 @@ def with_quality_rules(docs: DataFrame, weights: list[float], text: str = "text"
     own = _text(text)
     lines = F.filter(F.split(own, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     n = F.size("_words")
-    grams = _grams(docs, text).withColumn("_windows", _joined(F.col("_pairs"), F.col("_words"), 2))
+    grams = _grams(docs, text).withColumn("_windows", hash_with_later(F.col("_pairs"), F.col("_words"), 2))
     return (_with_repeated_words(grams, "_windows")
             .withColumns({
                 "n_words": n.cast("long"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,12 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence], names: Sequence[
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
+def hash_with_later(left: Column, right: Column, shift: int) -> Column:
+    """Hashes of each element of ``left`` with the one ``shift`` places on in ``right``."""
+    n = F.greatest(F.size(right) - shift, F.lit(0))
+    return F.zip_with(F.slice(left, F.lit(1), n), F.slice(right, F.lit(1 + shift), n), lambda a, b: F.xxhash64(a, b))
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The bytes of a vocabulary file; ``folder`` defaults to the TOKENIZER_DIR variable.
 
