@@ -33,6 +33,7 @@ END_ID = 2
 #: A block is closed once it holds so many tokens; a longer document has a block of its own.
 BLOCK_TOKENS = 1 << 17
 REMEMBERED = 600_000
+MARKS = tuple(".,;:!?")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -71,8 +72,14 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.library.encode(word, add_special_tokens=False).ids
-        value = self[word] = np.array(ids, dtype="<u4").tobytes()
+        # The vocabulary is lower case and cuts marks from letters, so forms of a word share its ids.
+        if word[-1:] in MARKS and word[-2:-1].isalpha() and len(word[-2].lower()) == 1:
+            value = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word.isalpha() and not word.islower():
+            value = self[word.lower()]
+        else:
+            value = np.array(self.library.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[word] = value
         return value
 
     def encode(self, text: str | None) -> bytes:
