@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.llm.tables import literal_rows, read
 
@@ -119,6 +120,7 @@ def scan_licenses(docs: DataFrame, rules: DataFrame, text: str = "text") -> Data
     to_first = F.regexp_extract("_norm", f"(?s)^(.*?){phrase}", 1)
     found = F.array_compact(F.array(*(F.when(F.contains(norm, F.lit(f" {p} ")), F.lit(label))
                                       for p, label in BASE_PHRASES.items())))
+    spread = [f.name for f in docs.schema.fields if isinstance(f.dataType, (T.StringType, T.NumericType))]
     counted = (docs.withColumn("_norm", F.when(words == "", F.lit(" ")).otherwise(F.concat(F.lit(" "), words, F.lit(" "))))
                .withColumn("_base", found)
                .withColumn("_has", F.rlike("_norm", F.lit(f" (?:{'|'.join(sorted({r[0] for r in signature_rules()}))}) ")))
@@ -127,7 +129,8 @@ def scan_licenses(docs: DataFrame, rules: DataFrame, text: str = "text") -> Data
                    "n_base": F.when(F.size("_base") > 0, F.regexp_count("_norm", F.lit(phrase))).otherwise(0).cast("long"),
                    "first_word": F.when(F.size("_base") > 0, _count(to_first, " ") - 1).cast("long"),
                    "last_word": F.when(F.size("_base") > 0, _count(to_last, " ") - 1).cast("long"),
-                   "_key": F.when(F.col("_has"), F.sha2("_norm", 256))}))
+                   # Texts without a keyword match nothing; their keys only spread them over tasks.
+                   "_key": F.when(F.col("_has"), F.sha2("_norm", 256)).otherwise(F.xxhash64(*spread).cast("string"))}))
     texts = (counted.where("_has").select(F.col("_key").alias("key"), norm.alias("norm")).dropDuplicates(["key"])
              .withColumn("keyword", F.explode(F.filter(
                  keywords, lambda k: F.contains(F.col("norm"), F.concat(F.lit(" "), k, F.lit(" ")))))))
