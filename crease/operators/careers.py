@@ -105,14 +105,13 @@ def player_match_counts(balls: DataFrame, matches: DataFrame) -> DataFrame:
 def batter_form_rolling(balls: DataFrame, matches: DataFrame, span: int = 5) -> DataFrame:
     """Each batter's runs per match and the rolling total over their last ``span`` innings.
 
-    Innings are ordered by match start, then match_id.  The rank and the
-    trailing sum come from :func:`ranked_trailing_sum`, so a batter who plays
-    most matches is still spread over many tasks.
+    Innings are ordered by match start, then match_id.  They are ranked and
+    summed year by year, so no task holds more than a year of a batter.
     """
     per = (balls.groupBy(F.col("batsman").alias("player_name"), "match_id")
            .agg(F.sum("runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls"))
            .join(matches.select("match_id", "start_at"), "match_id", "inner"))
-    ranked = ranked_trailing_sum(per, "player_name", ["start_at", "match_id"], "runs", span,
+    ranked = ranked_trailing_sum(per, "player_name", F.year("start_at"), ["start_at", "match_id"], "runs", span,
                                  rank_col="innings_no", sum_col="rolling_runs_5")
     return ranked.select("player_name", "match_id", "start_at", "innings_no", "runs", "balls", "rolling_runs_5")
 

@@ -1,70 +1,36 @@
-"""Ordered per-key windows that stay balanced when one key holds a large share of rows.
-
-A plain ``Window.partitionBy(key)`` sends every row of a key to one task.
-For a rank and a trailing sum over the last few rows, the rows are instead
-range partitioned by (key, order): a hot key spans several partitions.
-Each partition numbers and sums its own rows (pandas over Arrow batches,
-vectorised), and a small per-(key, partition) summary — row count and last
-few values — repairs the rows near partition boundaries.
-"""
+"""Running figures per key that stay balanced when one key holds a large share of rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _local_pass(key: str, value: str, span: int):
-    def run(batches):
-        import pandas as pd
 
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        groups = pdf.groupby(key, sort=False)
-        pdf["_local_no"] = groups.cumcount() + 1
-        pdf["_from_end"] = groups.cumcount(ascending=False)
-        pdf["_local_sum"] = (groups[value].rolling(span, min_periods=1).sum()
-                             .reset_index(level=0, drop=True).sort_index().astype("int64"))
-        yield pdf
 
-    return run
-
-
-def ranked_trailing_sum(df: DataFrame, key: str, order: Sequence[str], value: str, span: int,
+def ranked_trailing_sum(df: DataFrame, key: str, time: Column, order: list[str], value: str, span: int,
                         rank_col: str, sum_col: str) -> DataFrame:
-    """Add the 1-based rank of each row within its key and the sum of ``value`` over it and the
-    ``span - 1`` rows before it, in ``order`` order.  ``value`` must be a non-null integer."""
-    ordered = (df.repartitionByRange(key, *order)
-               .sortWithinPartitions(key, *order)
-               .withColumn("_pid", F.spark_partition_id()))
-    schema = T.StructType(ordered.schema.fields + [
-        T.StructField("_local_no", T.LongType()), T.StructField("_from_end", T.LongType()),
-        T.StructField("_local_sum", T.LongType())])
-    local = ordered.mapInPandas(_local_pass(key, value, span), schema)
-
-    tails = (local.filter(F.col("_from_end") < span - 1)
-             .groupBy(key, "_pid")
-             .agg(F.max("_local_no").alias("_n"),
-                  F.transform(F.sort_array(F.collect_list(F.struct("_local_no", value))),
-                              lambda s: s[value]).alias("_tail")))
-    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    halo_all = F.flatten(F.collect_list("_tail").over(before))
-    fix = tails.select(key, "_pid",
-                       F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-                       halo_all.alias("_halo"))
-    fix = fix.withColumn("_halo", F.slice("_halo", F.greatest(F.lit(1), F.size("_halo") - (span - 2)),
-                                          F.lit(span - 1)))
-
-    need = F.lit(span) - F.col("_local_no")
-    halo_part = F.slice("_halo", F.greatest(F.lit(1), F.size("_halo") - need + 1), need)
-    halo_sum = F.aggregate(halo_part, F.lit(0).cast("long"), lambda acc, x: acc + x)
-    joined = local.join(fix, [key, "_pid"], "left")
-    return (joined.withColumns({
-        rank_col: (F.coalesce("_offset", F.lit(0)) + F.col("_local_no")).cast("int"),
-        sum_col: F.col("_local_sum") + F.when(need > 0, F.coalesce(halo_sum, F.lit(0))).otherwise(F.lit(0)),
-    }).drop("_pid", "_local_no", "_from_end", "_local_sum", "_offset", "_halo"))
+    """Add each row's 1-based rank within its key and the sum of ``value`` over it and the
+    ``span - 1`` rows before it.
+
+    ``time`` cuts a key into stretches that follow one another in ``order`` order, such
+    as years.  Rows are ranked and summed within a stretch; what earlier stretches
+    add, their row counts and last few values, comes from a table with one row for each
+    stretch.  So no task holds more than a stretch of a key.  ``value`` is never null.
+    """
+    rows = df.withColumn("_stretch", time)
+    inside = Window.partitionBy(key, "_stretch").orderBy(*order)
+    from_end = Window.partitionBy(key, "_stretch").orderBy(*[F.desc(c) for c in order])
+    rows = rows.withColumns({"_no": F.row_number().over(inside), "_from_end": F.row_number().over(from_end),
+                             "_sum": F.sum(value).over(inside.rowsBetween(1 - span, 0))})
+
+    # Each stretch has at least one row, so the last span - 1 of them hold all values needed.
+    earlier = Window.partitionBy(key).orderBy("_stretch")
+    last = F.sort_array(F.collect_list(F.when(F.col("_from_end") < span, F.struct("_from_end", value))))
+    before = (rows.groupBy(key, "_stretch").agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
+              .select(key, "_stretch",
+                      F.coalesce(F.sum("_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_rows"),
+                      F.flatten(F.reverse(F.collect_list("_last").over(earlier.rowsBetween(1 - span, -1)))).alias("_values")))
+    missing = F.greatest(F.lit(span) - F.col("_no"), F.lit(0))
+    carried = F.aggregate(F.slice("_values", F.lit(1), missing), F.lit(0).cast("long"), lambda total, v: total + v[value])
+    return (rows.join(before, [key, "_stretch"])
+            .withColumns({rank_col: (F.col("_rows") + F.col("_no")).cast("int"), sum_col: F.col("_sum") + carried})
+            .drop("_stretch", "_no", "_from_end", "_sum", "_rows", "_values"))

@@ -27,14 +27,6 @@ from crease.streaming import versions
 BALL_BUCKETS = 64
 
 
-def merge_balls(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The current-ball table after merging a raw feed batch into it."""
-    incoming = valid_rows(batch)
-    if current is None:
-        return latest_per_delivery(incoming)
-    return latest_per_delivery(current.select(*FEED_COLUMNS).unionByName(incoming))
-
-
 @dataclass(frozen=True)
 class KeyedView:
     """A table derived from current balls: one row per key, recomputed per touched key."""
@@ -108,7 +100,7 @@ class BallStore:
             old = versions.read_buckets(spark, prev_buckets, DELIVERIES_SCHEMA, touched)
             rows = old.unionByName(valid).withColumn("_bucket", self._bucket())
             merged = latest_per_delivery(rows, cluster_by=["_bucket"])
-            new_buckets = versions.write_bucket_version(merged, self.balls_path, version, "_bucket", prev_buckets)
+            new_buckets = versions.write_bucket_version(merged, self.balls_path, version, "_bucket", prev_buckets, touched)
         else:
             new_buckets = current[1]
         if not self.views:
@@ -140,7 +132,7 @@ class BallStore:
         else:
             rows = fresh
         rows = rows.withColumn("_bucket", self._view_bucket(view))
-        versions.write_bucket_version(rows.repartition("_bucket"), path, version, "_bucket", prev_buckets)
+        versions.write_bucket_version(rows.repartition("_bucket"), path, version, "_bucket", prev_buckets, buckets)
 
     def balls(self) -> DataFrame:
         found = versions.bucket_manifest(self.spark, self.balls_path)

@@ -45,32 +45,6 @@ def committed_attempt(spark: SparkSession, table: str, version: int) -> str | No
     return None
 
 
-def latest_version(spark: SparkSession, table: str, below: int | None = None) -> int | None:
-    """Highest committed version number (optionally strictly below ``below``)."""
-    versions = sorted((int(n[1:]) for n in _children(spark, table) if n.startswith("v")), reverse=True)
-    for v in versions:
-        if below is not None and v >= below:
-            continue
-        if committed_attempt(spark, table, v) is not None:
-            return v
-    return None
-
-
-def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
-    path = committed_attempt(spark, table, version)
-    if path is None:
-        raise FileNotFoundError(f"no committed attempt of version {version} in {table}")
-    return spark.read.parquet(path)
-
-
-def read_latest(spark: SparkSession, table: str, empty_schema=None) -> DataFrame | None:
-    """The newest committed snapshot, an empty frame of ``empty_schema``, or None."""
-    v = latest_version(spark, table)
-    if v is None:
-        return spark.createDataFrame([], empty_schema) if empty_schema is not None else None
-    return read_version(spark, table, v)
-
-
 def write_version(df: DataFrame, table: str, version: int) -> str:
     """Write one attempt of a version; returns its path."""
     path = f"{table}/v{version:010d}/{uuid.uuid4().hex}"
@@ -89,12 +63,16 @@ MANIFESTS = "_manifests"
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p, _ = _fs(spark, path)
-    out = fs.create(p, False)
+    """Write a small file that appears under its name only when complete."""
+    fs, p, jvm = _fs(spark, path)
+    unfinished = jvm.org.apache.hadoop.fs.Path(f"{path}.unfinished")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(unfinished, p):
+        raise OSError(f"could not name {path}")
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -139,14 +117,16 @@ def bucket_manifest(spark: SparkSession, table: str, version: int | None = None,
 
 
 def write_bucket_version(df: DataFrame, table: str, version: int, bucket_col: str,
-                         previous: dict[str, str]) -> dict[str, str]:
-    """Write the rows of the buckets present in ``df`` and commit a manifest for ``version``."""
+                         previous: dict[str, str], touched: list[str]) -> dict[str, str]:
+    """Write the new rows of the ``touched`` buckets and commit a manifest for ``version``.
+
+    A touched bucket that has no rows left is no longer listed."""
     import json
 
     spark = df.sparkSession
     folder = f"{table}/data/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").partitionBy(bucket_col).parquet(folder)
-    buckets = dict(previous)
+    buckets = {b: path for b, path in previous.items() if b not in touched}
     fs, p, _ = _fs(spark, folder)
     for status in fs.listStatus(p):
         name = status.getPath().getName()

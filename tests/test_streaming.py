@@ -80,3 +80,21 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert len(changed) == 1
     runs = {r.delivery_id: r.runs for r in store.balls().collect()}
     assert len(runs) == 199 and runs[7] == 6
+
+
+def test_a_correction_that_empties_a_bucket_leaves_no_stale_view_row(spark, tmp_path):
+    store = BallStore(spark, str(tmp_path / "s"), (LIVE_SCORES, MATCHUP_COUNTS))
+    store.apply_batch(feed(spark, [ball(1, bowler="X", runs=4)]), 0)
+    store.apply_batch(feed(spark, [ball(1, bowler="Y", innings=2, runs=2, seconds=60)]), 1)
+    pairs = store.view(MATCHUP_COUNTS).select("batsman", "bowler", "balls", "runs").collect()
+    assert [tuple(r) for r in pairs] == [("A", "Y", 1, 2)]
+    assert [(r.innings, r.runs) for r in store.view(LIVE_SCORES).collect()] == [(2, 2)]
+
+
+def test_an_unfinished_manifest_does_not_stop_the_next_batch(spark, tmp_path):
+    store = BallStore(spark, str(tmp_path / "s"))
+    store.apply_batch(feed(spark, [ball(1, runs=1)]), 0)
+    manifests = tmp_path / "s" / "balls" / "_manifests"
+    (manifests / "v0000000002-0.json.unfinished").write_text("")        # what a crash while writing leaves
+    store.apply_batch(feed(spark, [ball(2, runs=3)]), 1)
+    assert sorted(r.runs for r in store.balls().collect()) == [1, 3]
