@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import careers, innings, matchups, models, segments
 from crease.plans.ball_jobs import current
-from crease.plans.sheet_jobs import parsed
+from crease.plans.sheet_jobs import compare_forecast, parsed
 from crease.session import reused, run_dir, write_table
 from crease.sources import records, sheets
 from crease.sources.csv_io import csv_sink, csv_sink_indexed
@@ -141,9 +141,10 @@ def forecast_innings(planned_overs: DataFrame, batters: DataFrame, bowlers: Data
 
     Each over is scored by both trees; the innings is then cut as a real one
     would be (ten predicted wickets, or the chase passing the first total)
-    and summed.
+    and summed.  A player without a profile counts as an average one, so no
+    over is lost.
     """
-    featured = models.attach_profiles(planned_overs, batters, bowlers)
+    featured = models.attach_profiles(planned_overs, batters, bowlers, on_missing="average")
     scored = models.predict_overs(featured, runs_model, wickets_model)
     kept = innings.truncate_innings(scored, ["over_no"], runs_col="runs_whole", wickets_col="wickets_whole")
     return kept.groupBy("match_id", "innings").agg(
@@ -187,7 +188,7 @@ def predict_innings(spark: SparkSession, base: str) -> DataFrame:
             # First pass: overs the feed lacks start with the openers.  Second
             # pass: they start with the batters the lineup has reached after the
             # wickets the first pass predicts for earlier overs.
-            first = models.predict_overs(models.attach_profiles(planned(F.lit(0)), bat, bowl),
+            first = models.predict_overs(models.attach_profiles(planned(F.lit(0)), bat, bowl, on_missing="average"),
                                          runs_model, wickets_model)
             before = (Window.partitionBy("match_id", "innings").orderBy("over_no")
                       .rowsBetween(Window.unboundedPreceding, -1))
@@ -203,6 +204,12 @@ def predict_innings(spark: SparkSession, base: str) -> DataFrame:
             bowl.unpersist()
 
 
+def backtest_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """Official scores and winner beside the fitted forecast of each match."""
+    forecast = predict_innings(spark, base).select("match_id", "innings", F.col("predicted_runs").alias("predicted"))
+    return compare_forecast(parsed(spark, base), forecast)
+
+
 def matchup_tables_job(spark: SparkSession, base: str) -> DataFrame:
     """Records to k-means clusters, balls to pair outcomes, then pair and cluster tables written out."""
     out = run_dir(spark, "matchup_tables_job")

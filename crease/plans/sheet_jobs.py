@@ -92,23 +92,18 @@ def resolve_matchups(spark: SparkSession, base: str) -> DataFrame:
         return write_table(resolved, run_dir(spark, "resolve_matchups"))
 
 
-def backtest(parsed_sheets: DataFrame, runs_per_over: int = 7) -> DataFrame:
-    """Official scores and winner beside a flat forecast of ``runs_per_over`` per listed over.
+def compare_forecast(parsed_sheets: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Official scores and winner beside forecast ones, for matches with both official scores.
 
-    The chase in the forecast stops after the first over that passes the
-    first innings' forecast, so it lasts at most one over longer.
-    """
+    ``forecast`` has ``predicted`` runs per match_id and innings."""
     def pick(col, inn):
-        return F.max(F.when(F.col("innings") == inn, col))
+        return F.max(F.when(F.col("innings") == inn, F.col(col)))
 
-    m = parsed_sheets.groupBy("match_id").agg(
-        pick(F.col("team"), 1).alias("team1"), pick(F.col("team"), 2).alias("team2"),
-        pick(F.col("actual_runs"), 1).alias("actual1"), pick(F.col("actual_runs"), 2).alias("actual2"),
-        pick(F.size("bowlers"), 1).alias("_overs1"), pick(F.size("bowlers"), 2).alias("_overs2"))
+    m = parsed_sheets.join(forecast, ["match_id", "innings"], "left").groupBy("match_id").agg(
+        *[pick(col, inn).alias(f"{name}{inn}") for col, name in
+          (("team", "team"), ("actual_runs", "actual"), ("predicted", "predicted")) for inn in (1, 2)])
     m = m.filter(F.col("actual1").isNotNull() & F.col("actual2").isNotNull())
-    predicted1 = (F.col("_overs1") * runs_per_over).cast("int")
-    predicted2 = (F.least(F.col("_overs2"), F.col("_overs1") + 1) * runs_per_over).cast("int")
-    m = m.withColumns({"predicted1": predicted1, "predicted2": predicted2})
+    m = m.withColumns({c: F.coalesce(c, F.lit(0)).cast("int") for c in ("predicted1", "predicted2")})
     m = m.withColumns({"actual_winner": winner("team1", "actual1", "team2", "actual2"),
                        "predicted_winner": winner("team1", "predicted1", "team2", "predicted2")})
     return m.select("match_id", "team1", "team2", "actual1", "actual2", "actual_winner",
@@ -116,6 +111,19 @@ def backtest(parsed_sheets: DataFrame, runs_per_over: int = 7) -> DataFrame:
                     (F.col("actual_winner") == F.col("predicted_winner")).alias("agree"))
 
 
+def backtest(parsed_sheets: DataFrame, runs_per_over: int = 7) -> DataFrame:
+    """Official scores and winner beside a flat forecast of ``runs_per_over`` per listed over.
+
+    The chase in the forecast stops after the first over that passes the
+    first innings' forecast, so it lasts at most one over longer.
+    """
+    overs = parsed_sheets.select("match_id", "innings", F.size("bowlers").alias("overs"))
+    first = overs.filter("innings = 1").select("match_id", (F.col("overs") + 1).alias("most"))
+    played = F.when(F.col("innings") == 2, F.least("overs", "most")).otherwise(F.col("overs"))
+    forecast = overs.join(first, "match_id", "left").select("match_id", "innings", (played * runs_per_over).alias("predicted"))
+    return compare_forecast(parsed_sheets, forecast)
+
+
 def backtest_matches(spark: SparkSession, base: str) -> DataFrame:
     """Official scores and winner beside a flat seven-runs-per-over forecast, per match."""
     return backtest(parsed(spark, base))

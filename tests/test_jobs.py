@@ -23,6 +23,7 @@ def test_predict_innings_covers_every_sheet_innings(spark, small_base):
     assert forecast.count() == innings.count()
     bad = forecast.filter((F.col("predicted_runs") < 0) | (F.col("predicted_overs") > F.col("listed_overs")))
     assert bad.count() == 0
+    assert forecast.filter("listed_overs > 0 AND predicted_runs IS NULL").count() == 0
 
 
 def test_backtest_chase_stops_one_over_after_passing(spark):

@@ -109,3 +109,17 @@ def test_elbow_curve_repeats_on_a_rerun(spark, small_base):
     a = sorted((r.role, r.k, r.n_centers, round(r.cost, 6)) for r in model_jobs.elbow_curve(spark, small_base).collect())
     b = sorted((r.role, r.k, r.n_centers, round(r.cost, 6)) for r in model_jobs.elbow_curve(spark, small_base).collect())
     assert a == b
+
+
+def test_forecasts_keep_overs_of_unknown_players(spark):
+    from crease.operators import models
+    overs = spark.createDataFrame([(1, 1, 1, "A", "B", "X"), (1, 1, 2, "new", "B", "X"), (1, 1, 3, "A", None, "other")],
+                                  "match_id long, innings int, over_no int, striker string, non_striker string, bowler string")
+    bat = spark.createDataFrame([(1, "A", 20.0, 100.0), (2, "B", 40.0, 140.0)],
+                                "cluster int, player_name string, average double, strike_rate double")
+    bowl = spark.createDataFrame([(3, "X", 12, 25.0)], "cluster int, player_name string, wickets int, average double")
+    assert [r.over_no for r in models.attach_profiles(overs, bat, bowl).collect()] == [1]
+    rows = {r.over_no: r for r in models.attach_profiles(overs, bat, bowl, on_missing="average").collect()}
+    assert sorted(rows) == [1, 2, 3]
+    assert (rows[2].striker_average, rows[2].striker_strike_rate) == (30.0, 120.0) and 0 <= rows[2].striker_cluster < 10
+    assert (rows[3].bowler_wickets, rows[3].bowler_average) == (12.0, 25.0) and 0 <= rows[3].bowler_cluster < 7
