@@ -36,8 +36,10 @@ def _with_shingles(lines: DataFrame) -> DataFrame:
 
 
 def _rarity(lines: DataFrame) -> np.ndarray:
-    """The rank of each bucket by how many shingles of all lines fall into it, rarest first."""
-    found = (_with_shingles(lines).select(F.explode("shingles").alias("s"))
+    """The rank of each bucket by how many shingles of all lines fall into it, rarest first.
+
+    No list is empty; an outer explode keeps Spark from computing each twice to test that."""
+    found = (_with_shingles(lines).select(F.explode_outer("shingles").alias("s"))
              .groupBy(F.col("s").bitwiseAND(F.lit(BUCKETS - 1)).cast("int").alias("bucket")).count().collect())
     counts = np.zeros(BUCKETS, dtype=np.int64)
     counts[[r["bucket"] for r in found]] = [r["count"] for r in found]
