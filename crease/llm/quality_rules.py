@@ -75,7 +75,7 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, text: str = "text") -> lis
     the result has a fixed length.  Without trusted documents, every weight is 0."""
     marks = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("_good", F.lit(1))
     grams = _grams(docs.select("doc_id", text).join(marks, "doc_id", "left"), text)
-    counts = (grams.select("_good", F.explode(F.concat("_words", "_pairs")).alias("h"))
+    counts = (grams.select("_good", F.explode_outer(F.concat("_words", "_pairs")).alias("h")).where("h IS NOT NULL")
               .groupBy(_bucket(F.col("h")).alias("bucket"))
               .agg(F.count("*").alias("raw"), F.count("_good").alias("good")).collect())
     raw, good = [0] * BUCKETS, [0] * BUCKETS
