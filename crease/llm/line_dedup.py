@@ -9,37 +9,41 @@ sizes of the sets rule out most other pairs before the sets are compared.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.tables import hash_with_later, read
+from crease.llm.tables import read
 from crease.session import run_dir, write_table
 
 SIMILARITY = 0.8
 #: Shingles are counted in so many buckets (a power of 2) to tell common ones from rare ones.
 BUCKETS = 1 << 12
 BLANK = r"^\s*$"
-LINE = ["doc_id", "line_no"]
+
+
+def _place() -> Column:
+    """One number that orders lines by document, then from top to bottom."""
+    return F.col("doc_id").cast("decimal(20,0)") * F.lit(Decimal(1 << 31)) + F.col("line_no")
 
 
 def _with_shingles(lines: DataFrame) -> DataFrame:
-    """Add ``shingles``: hashes of all runs of five words, of a shorter line the hash of all its words."""
+    """``line`` replaced by ``shingles``, the set of hashes of all runs of five words.
+
+    A hash passes over places beyond the last word, so a shorter line has one, of all its words."""
     words = F.array_remove(F.split(F.lower("line"), r"\s+"), "")
-    return (lines.withColumn("_one", F.transform(words, lambda w: F.xxhash64(w)))
-            .withColumn("_two", hash_with_later(F.col("_one"), F.col("_one"), 1))
-            .withColumn("_four", hash_with_later(F.col("_two"), F.col("_two"), 2))
-            .withColumn("shingles", F.when(F.size("_one") < 5, F.array(F.xxhash64("_one")))
-                        .otherwise(hash_with_later(F.col("_four"), F.col("_one"), 4)))
-            .drop("_one", "_two", "_four"))
+    # Words are hashed first, as runs of numbers are faster to hash than runs of strings.
+    runs = F.transform("_words", lambda w, i: F.xxhash64(w, *(F.get(F.col("_words"), i + k) for k in range(1, 5))))
+    return (lines.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
+            .withColumn("shingles", F.array_distinct(F.slice(runs, F.lit(1), F.greatest(F.size("_words") - 4, F.lit(1)))))
+            .drop("_words", "line"))
 
 
 def _rarity(lines: DataFrame) -> np.ndarray:
-    """The rank of each bucket by how many shingles of all lines fall into it, rarest first.
-
-    No list is empty; an outer explode keeps Spark from computing each twice to test that."""
-    found = (_with_shingles(lines).select(F.explode_outer("shingles").alias("s"))
+    """The rank of each bucket by how many shingles of all lines fall into it, rarest first."""
+    found = (lines.select(F.explode("shingles").alias("s"))
              .groupBy(F.col("s").bitwiseAND(F.lit(BUCKETS - 1)).cast("int").alias("bucket")).count().collect())
     counts = np.zeros(BUCKETS, dtype=np.int64)
     counts[[r["bucket"] for r in found]] = [r["count"] for r in found]
@@ -49,12 +53,12 @@ def _rarity(lines: DataFrame) -> np.ndarray:
 
 
 def _tokens(ranks: np.ndarray) -> Column:
-    """The set of a line's shingles, rare ones first: the rank of a shingle's bucket leads its number."""
+    """A line's shingles, rare ones first: the rank of a shingle's bucket leads its number."""
     room = 63 - int(math.log2(BUCKETS))
     table = F.lit(ranks)
-    return F.sort_array(F.array_distinct(F.transform("shingles", lambda s: F.shiftleft(
+    return F.sort_array(F.transform("shingles", lambda s: F.shiftleft(
         F.get(table, s.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")), room)
-        .bitwiseOR(F.shiftrightunsigned(s, 64 - room)))))
+        .bitwiseOR(F.shiftrightunsigned(s, 64 - room))))
 
 
 def _needed(a: Column, b: Column) -> Column:
@@ -62,44 +66,41 @@ def _needed(a: Column, b: Column) -> Column:
     return F.ceil(SIMILARITY / (1 + SIMILARITY) * (a + b) - 1e-9)
 
 
-def _matches(pairs: DataFrame, lines: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """The later lines of those pairs (line columns, ``first``) whose whole sets are similar enough."""
-    pairs = pairs.distinct()
-    wanted = pairs.select(*LINE).union(pairs.select("first.doc_id", "first.line_no")).distinct()
-    sets = _with_shingles(lines.join(wanted, LINE, "left_semi")).select(*LINE, _tokens(ranks).alias("set"))
-    firsts = sets.select(F.struct(*LINE).alias("first"), F.col("set").alias("first_set"))
-    shared = F.size(F.array_intersect("set", "first_set"))
-    return (pairs.join(sets, LINE).join(firsts, "first")
-            .where(shared >= _needed(F.size("set"), F.size("first_set"))).select(*LINE).distinct())
+def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The later lines of those pairs (place, first) whose whole sets are similar enough."""
+    firsts = sets.select(F.col("place").alias("first"), F.col("shingles").alias("first_shingles"))
+    shared = F.size(F.array_intersect("shingles", "first_shingles"))
+    return (pairs.distinct().join(sets, "place").join(firsts, "first")
+            .where(shared >= _needed(F.size("shingles"), F.size("first_shingles"))).select("place").distinct())
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Of different lines (doc_id, line_no, line), those that match one earlier by document and place.
+    """Of different lines (place, shingles), the places of those that match one at a smaller place.
 
     Every line is first compared with the earliest line of each of its rare shingles,
     which settles large groups of near-copies without pairing them up; lines that
     match none of these are then compared with all others they may match."""
     spark = lines.sparkSession
-    ranks = _rarity(lines)
     size = F.size("tokens")
-    starts = (_with_shingles(lines).withColumn("tokens", _tokens(ranks))
-              .select(F.struct(*LINE).alias("id"), size.alias("size"),
-                      F.posexplode(F.slice("tokens", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1))
-                      .alias("place", "token")))
-    leaders = starts.groupBy("token").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    starts = write_table(lines.select("place", _tokens(_rarity(lines)).alias("tokens"))
+                         .select("place", size.alias("size"), F.slice(
+                             "tokens", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("tokens")),
+                         run_dir(spark, "rare-shingles")).select("place", "size", F.posexplode("tokens").alias("at", "token"))
+    leaders = starts.groupBy("token").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = write_table(starts.join(leaders, "token"), run_dir(spark, "shared-shingles"))
-    settled = write_table(_matches(shared.where("first < id").select("id.*", "first"), lines, ranks),
+    sets = write_table(lines.join(shared.select("place").distinct(), "place", "left_semi"), run_dir(spark, "compared-lines"))
+    settled = write_table(_matches(shared.where("first < place").select("place", "first"), sets),
                           run_dir(spark, "repeated-lines"))
 
-    later = shared.select("token", "first", F.col("id").alias("later"), "size", "place", "id.*").join(settled, LINE, "left_anti")
-    other = shared.select("token", F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("place").alias("other_place"))
-    left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    later = shared.join(settled, "place", "left_anti")
+    other = shared.select("token", F.col("place").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"))
+    left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
     open_pairs = (later.join(other, "token")
-                  .where((F.col("other") < F.col("later")) & (F.col("other") != F.col("first"))
+                  .where((F.col("other") < F.col("place")) & (F.col("other") != F.col("first"))
                          & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size") - 1e-9)
                          & (left >= _needed(F.col("size"), F.col("other_size"))))
-                  .select(*LINE, F.col("other").alias("first")))
-    return settled.union(_matches(open_pairs, lines, ranks))
+                  .select("place", F.col("other").alias("first")))
+    return settled.union(_matches(open_pairs, sets))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -113,21 +114,21 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     lines = (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .where(~F.col("line").rlike(BLANK)))
-    plain = F.array_join(F.array_remove(F.split(F.lower("line"), r"\s+"), ""), " ")
     # Copies are settled by digest; only the first of each goes on.
-    different = write_table(lines.groupBy(F.md5(plain.cast("binary")).alias("digest"))
-                            .agg(F.min(F.struct(*LINE, "line")).alias("first")).select("first.*"),
-                            run_dir(spark, "different-lines"))
-    kept = (different.select(*LINE).join(repeated_lines(different), LINE, "left_anti")
+    different = write_table(_with_shingles(
+        lines.groupBy(F.md5(F.lower("line").cast("binary")).alias("digest"))
+        .agg(F.min(F.struct(_place().alias("place"), "doc_id", "line_no", "line")).alias("first")).select("first.*")),
+        run_dir(spark, "different-lines"))
+    kept = (different.join(repeated_lines(different.select("place", "shingles")), "place", "left_anti")
             .groupBy("doc_id").agg(F.collect_set("line_no").alias("_kept")))
-    own = F.split("text", "\n")
-    blank = F.filter(F.sequence(F.lit(0), F.size(own) - 1), lambda i: F.get(own, i).rlike(BLANK))
+    blank = F.array_compact(F.transform("_lines", lambda line, i: F.when(line.rlike(BLANK), i)))
     return (docs.drop("n_removed").join(kept, "doc_id", "left")
+            .withColumn("_lines", F.split("text", "\n"))
             .withColumn("_kept", F.when(F.col("doc_id").isNotNull(), F.sort_array(F.concat(
                 F.coalesce("_kept", F.array().cast("array<int>")), blank))))
-            .withColumn("n_removed", F.coalesce(F.size(own) - F.size("_kept"), F.lit(0)))
+            .withColumn("n_removed", F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)))
             .withColumn("text", F.when(F.col("n_removed") > 0, F.array_join(
-                F.transform("_kept", lambda i: F.get(own, i)), "\n")).otherwise(F.col("text")))
+                F.transform("_kept", lambda i: F.get(F.col("_lines"), i)), "\n")).otherwise(F.col("text")))
             .select(*[c for c in docs.columns if c != "n_removed"], "n_removed"))
 
 
