@@ -122,14 +122,16 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = (different.join(repeated_lines(different.select("place", "shingles")), "place", "left_anti")
             .groupBy("doc_id").agg(F.collect_set("line_no").alias("_kept")))
     blank = F.array_compact(F.transform("_lines", lambda line, i: F.when(line.rlike(BLANK), i)))
-    return (docs.drop("n_removed").join(kept, "doc_id", "left")
+    # Other columns go by number meanwhile, so that none can clash with those made here.
+    others = {c: f"other {i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_removed")}
+    return (docs.drop("n_removed").withColumnsRenamed(others).join(kept, "doc_id", "left")
             .withColumn("_lines", F.split("text", "\n"))
             .withColumn("_kept", F.when(F.col("doc_id").isNotNull(), F.sort_array(F.concat(
                 F.coalesce("_kept", F.array().cast("array<int>")), blank))))
             .withColumn("n_removed", F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)))
             .withColumn("text", F.when(F.col("n_removed") > 0, F.array_join(
                 F.transform("_kept", lambda i: F.get(F.col("_lines"), i)), "\n")).otherwise(F.col("text")))
-            .select(*[c for c in docs.columns if c != "n_removed"], "n_removed"))
+            .select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns if c != "n_removed"], "n_removed"))
 
 
 def dedup_document_lines(spark: SparkSession, base: str) -> DataFrame:

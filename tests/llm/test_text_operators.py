@@ -107,6 +107,13 @@ def test_line_dedup_removes_later_matches_only(spark):
     assert line_dedup.drop_repeated_lines(_none(spark)).collect() == []
 
 
+def test_line_dedup_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(-9, "A  b c d e f", 1, 2, 3), (2**63 - 1, "a b c d e f\nx", 4, 5, 6)],
+                                 "doc_id long, text string, _kept int, _lines int, place int")
+    rows = sorted(line_dedup.drop_repeated_lines(docs).collect())
+    assert [tuple(r) for r in rows] == [(-9, "A  b c d e f", 1, 2, 3, 0), (2**63 - 1, "x", 4, 5, 6, 1)]
+
+
 def test_quality_rule_counts_match_plain_python(spark):
     weights = quality_rules.gram_weights(_docs(spark), _docs(spark).where("doc_id = 4"))
     rows = quality_rules.with_quality_rules(_docs(spark, nameless=False), weights).collect()
