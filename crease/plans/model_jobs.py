@@ -51,15 +51,14 @@ def elbow_curve(spark: SparkSession, base: str) -> DataFrame:
 def _fixed(spark: SparkSession, base: str):
     for role, (features, k) in segments.ROLES.items():
         points = _usable(spark, base, role)
-        yield role, features, k, points, segments.first_by_name(points, features, k)
+        # Without usable records any centre will do, as there is no row to assign.
+        yield role, features, k, points, segments.first_by_name(points, features, k) or [[0.0] * len(features)]
 
 
 def assign_clusters_fixed(spark: SparkSession, base: str) -> DataFrame:
     """Nearest of the first k players' figures, per role, with the distance."""
     out = None
     for role, features, _k, points, centers in _fixed(spark, base):
-        if not centers:
-            continue
         a = segments.assign_clusters(points, features, centers).select(
             F.lit(role).alias("role"), "player_name", "cluster", "distance")
         out = a if out is None else out.unionByName(a)
@@ -70,9 +69,8 @@ def clustering_cost_fixed(spark: SparkSession, base: str) -> DataFrame:
     """Cost of each role's players against the first k players' figures."""
     out = None
     for role, features, k, points, centers in _fixed(spark, base):
-        if not centers:
-            continue
         c = points.agg(F.count(F.lit(1)).alias("n_rows"), segments.clustering_cost(points, features, centers).alias("cost"))
+        c = c.where("n_rows > 0")
         c = c.select(F.lit(role).alias("role"), F.lit(k).alias("k"), "n_rows", "cost")
         out = c if out is None else out.unionByName(c)
     return out

@@ -19,9 +19,7 @@ from crease.streaming.upsert import BallStore, KeyedView
 
 
 def _live_scores(balls: DataFrame) -> DataFrame:
-    totals = innings_totals(balls)
-    last = balls.groupBy("match_id", "innings").agg(F.max("recorded_at").alias("last_recorded_at"))
-    return totals.join(last, ["match_id", "innings"])
+    return innings_totals(balls, F.max("recorded_at").alias("last_recorded_at"))
 
 
 def _matchup_counts(balls: DataFrame) -> DataFrame:

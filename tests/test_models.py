@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crease.operators import models, segments
 from crease.plans import model_jobs
+from crease.sources import records
 
 
 def test_segments_obey_kmeans_laws(spark, small_base):
@@ -65,6 +66,14 @@ def test_fixed_centroids_assign_nearest_and_cost(spark, small_base):
         assert math.isclose(costs[role].cost, total, rel_tol=1e-9)
 
 
+def test_fixed_centres_give_no_rows_without_usable_records(spark, tmp_path):
+    for role in ("batting", "bowling"):
+        schema = ", ".join(f"{c} string" for c in ("player_name", *getattr(records, f"{role.upper()}_FIGURES")))
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{role}_records.parquet"))
+    assert model_jobs.assign_clusters_fixed(spark, str(tmp_path)).collect() == []
+    assert model_jobs.clustering_cost_fixed(spark, str(tmp_path)).collect() == []
+
+
 def test_over_trees_obey_their_laws(spark, small_base, tmp_path):
     rows = model_jobs.over_training_rows(spark, small_base).persist()
     runs_model, wickets_model = models.train_over_models(rows)
