@@ -107,6 +107,28 @@ def test_line_dedup_removes_later_matches_only(spark):
     assert line_dedup.drop_repeated_lines(_none(spark)).collect() == []
 
 
+def test_line_dedup_equals_comparing_all_lines(spark):
+    rng, made = random.Random(3), []
+    for _ in range(260):
+        words = rng.choice(made).split() if made and rng.random() < 0.6 else [rng.choice("abcdefgh") + rng.choice(["é", "", "漢"]) for _ in range(rng.randint(1, 60))]
+        if rng.random() < 0.7:
+            words[rng.randrange(len(words))] = "changed"
+        made.append(rng.choice([" ", "\t ", "  "]).join(words))
+    texts = ["\n".join(made[i:i + 13]) + "\n \n" for i in range(0, 260, 13)]
+    earlier, want = [], []
+    for text in texts:
+        left = []
+        for line in text.split("\n"):
+            words = line.lower().split()
+            found = {tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))}
+            if not words or all(len(found & e) < 0.8 * len(found | e) for e in earlier):
+                left.append(line)
+            earlier += [found] if words else []
+        want.append("\n".join(left))
+    rows = line_dedup.drop_repeated_lines(_docs(spark, texts, False)).collect()
+    assert [r.text for r in sorted(rows, key=lambda r: r.doc_id)] == want and sum(r.n_removed for r in rows) > 50
+
+
 def test_line_dedup_keeps_columns_named_like_its_own(spark):
     docs = spark.createDataFrame([(-9, "A  b c d e f", 1, 2, 3), (2**63 - 1, "a b c d e f\nx", 4, 5, 6)],
                                  "doc_id long, text string, _kept int, _lines int, place int")
