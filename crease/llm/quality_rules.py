@@ -4,6 +4,7 @@ Words and word pairs are hashed into buckets.  Two multinomials over the
 buckets are estimated, one from documents marked as good and one from all
 documents; a text's score is the mean log-likelihood ratio of its own words and
 pairs.  Every document is judged against the same threshold, with no random draw.
+The threshold lies below the ratios of nearly all trusted texts.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.tables import hash_with_later, read
+from crease.session import run_dir, write_table
 
 BUCKETS = 1 << 14
 #: Added to the count of each bucket, as a share of the mean count.
 SMOOTHING = 0.1
-THRESHOLD = -0.25
+#: The threshold lies below this quantile of the trusted ratios, by so many times the quantile's distance from their median.
+LOW_QUANTILE = 0.01
+MARGIN = 2
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SPACES = r"[ \t-\r]+"
@@ -89,11 +93,10 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, text: str = "text") -> lis
 
 
 def with_quality_rules(docs: DataFrame, weights: list[float], text: str = "text") -> DataFrame:
-    """Add the counts, ``likelihood_ratio``, ``base_failed`` and ``kept`` to every row.
+    """Add the counts, ``likelihood_ratio`` and ``base_failed`` to every row.
 
     Null texts count as empty; a text without words has ratio 0 and fails for its
-    length.  A text is kept if it passes the counts and its ratio is at least the
-    threshold.  Columns of ``docs`` with the same names are replaced."""
+    length.  Columns of ``docs`` with the same names are replaced."""
     table = F.lit(np.array(weights))
     add = lambda total, h: total + F.get(table, _bucket(h))
     own = _text(text)
@@ -111,12 +114,29 @@ def with_quality_rules(docs: DataFrame, weights: list[float], text: str = "text"
             })
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("likelihood_ratio") >= THRESHOLD))
             .drop("_words", "_pairs", "_windows"))
 
 
+def least_ratio(judged: DataFrame, trusted: DataFrame) -> float:
+    """The threshold for ``likelihood_ratio``, from all documents listed in ``trusted`` that pass the counts.
+
+    Ratios are rounded, which bounds how many values the quantiles hold.  Without
+    such documents there is no threshold (minus infinity)."""
+    good = judged.where("NOT base_failed").join(trusted.select("doc_id").distinct(), "doc_id", "left_semi")
+    found = good.agg(F.percentile(F.round("likelihood_ratio", 4), F.array(F.lit(LOW_QUANTILE), F.lit(0.5)))).first()[0]
+    return found[0] - MARGIN * (found[1] - found[0]) if found else -math.inf
+
+
+def with_verdict(judged: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Add ``kept``: the text passes the counts, and its ratio is at least the threshold.
+
+    ``judged`` comes from :func:`with_quality_rules` and is read twice."""
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("likelihood_ratio") >= least_ratio(judged, trusted)))
+
+
 def judge_documents(spark: SparkSession, base: str) -> DataFrame:
     """Judge every document by counts and likelihood ratio; labels of quality 1 mark the trusted ones."""
     docs = read(spark, base, "documents").select("doc_id", "text")
     trusted = read(spark, base, "labels").where("quality = 1")
-    return with_quality_rules(docs, gram_weights(docs, trusted)).drop("text")
+    judged = with_quality_rules(docs, gram_weights(docs, trusted)).drop("text")
+    return with_verdict(write_table(judged, run_dir(spark, "quality-rules")), trusted)

@@ -149,6 +149,20 @@ def test_quality_rule_counts_match_plain_python(spark):
     assert quality_rules.gram_weights(_none(spark), _none(spark)) == [0.0] * quality_rules.BUCKETS
 
 
+def test_quality_rules_reject_junk_and_keep_clean_text(spark):
+    # Made-up texts: every fifth is junk, with a symbol in place of one word in forty.
+    rng = random.Random(3)
+    vocabulary = LONG.split()[:20]
+    texts = [" ".join("#*$%"[k // 40] if i % 5 == 0 and k % 40 == 0 else rng.choice(vocabulary) for k in range(160)) for i in range(300)]
+    docs = _docs(spark, texts, nameless=False)
+    trusted = docs.where("doc_id % 5 IN (1, 2)")
+    judged = quality_rules.with_quality_rules(docs, quality_rules.gram_weights(docs, trusted))
+    rows = quality_rules.with_verdict(judged, trusted).collect()
+    assert not any(r.base_failed for r in rows)
+    assert [r.doc_id for r in rows if r.kept != bool(r.doc_id % 5)] == []
+    assert all(r.kept != r.base_failed for r in quality_rules.with_verdict(judged, trusted.limit(0)).collect())
+
+
 def test_license_phrases_have_word_places_and_inner_matches_go(spark):
     rules = [(i, k, f"(?<= )(?:{p})(?= )", q, label) for i, (k, p, q, label) in enumerate(license_scan.signature_rules())]
     table = literal_rows(spark, rules, ["rule", "keyword", "pattern", "priority", "label"])
