@@ -47,6 +47,29 @@ NAMES = {
     r"(?:creative commons|cc) (?:attribution|by) (?:noncommercial|non commercial|nc) (?:sharealike|share alike|sa)": "cc-by-nc-sa",
     r"(?:creative commons|cc) (?:attribution|by) (?:noncommercial|non commercial|nc) (?:noderivatives|no derivatives|nd)": "cc-by-nc-nd",
 }
+#: By label, phrases of which every match of the name holds one.
+NAME_KEYWORDS = {
+    "gpl": ["gpl", "general public license"],
+    "lgpl": ["lgpl", "lesser general public license", "library general public license"],
+    "agpl": ["agpl", "affero general public license"],
+    "gfdl": ["gfdl", "free documentation license"],
+    "apache": ["apache"],
+    "mit": ["mit license"],
+    "bsd": ["bsd"],
+    "isc": ["isc"],
+    "mpl": ["mpl", "mozilla public license"],
+    "epl": ["epl", "eclipse public license"],
+    "cddl": ["cddl", "common development and distribution license"],
+    "boost": ["bsl", "boost software license"],
+    "artistic": ["artistic license"],
+    "zlib": ["zlib license"],
+    "ms-pl": ["ms pl", "microsoft public license"],
+    "eupl": ["eupl", "european union public"],
+    "odbl": ["odbl", "open database license"],
+    "ofl": ["ofl", "sil open font license"],
+    "psf": ["psf license", "python software foundation license"],
+    "cc0": ["cc0", "cc 0", "creative commons zero"],
+} | {label: ["cc", "creative commons"] for label in NAMES.values() if label.startswith("cc-by")}
 #: Ways to state a license: keyword, pattern around the name, priority (1 is best).
 STATEMENTS = [
     ("licensed", r"licensed under (?:the )?(?:terms of (?:the )?)?(?:{name})(?: (?:version |v)?\d+(?: \d+)?)?(?: or later)?", 1),
@@ -55,9 +78,9 @@ STATEMENTS = [
     ("distributed", r"distributed under (?:the )?(?:terms of (?:the )?)?(?:{name})(?: (?:version |v)?\d+(?: \d+)?)?", 1),
     ("spdx", r"spdx license identifier (?:{name})(?: \d+(?: \d+)?)?(?: only| or later)?", 1),
     ("under", r"under (?:the |an? )?(?:{name})(?: (?:version |v)?\d+(?: \d+)?)?", 2),
-    ("version", r"(?:{name}) (?:version |v)\d+(?: \d+)?", 2),
-    ("license", r"(?:{name}) (?:license )?\d+ \d+", 3),
 ]
+#: Numbers that state a license right after its name: pattern and priority.  The name's keywords are theirs.
+NUMBERED = [(r"(?:{name}) (?:version |v)\d+(?: \d+)?", 2), (r"(?:{name}) (?:license )?\d+ \d+", 3)]
 #: Statements that name no license: keyword, pattern, priority, label.
 NOTICES = [
     ("reserved", r"(?:copyright (?:c )?(?:\d+ )?(?:\S+ ){0,6})?all rights reserved", 2, "reserved"),
@@ -71,10 +94,14 @@ CONFIDENCE = {1: 1.0, 2: 0.8, 3: 0.6, 4: 0.3}
 
 
 def signature_rules() -> list[tuple[str, str, int, str]]:
-    """All rules in order: keyword, pattern, priority, label."""
+    """All rules in order: keyword, pattern, priority, label.  Every match of a pattern holds the keyword.
+
+    A number makes no license of "mit" alone, a common German word ("mit Version 2"); that license has no versions."""
     stated = [(keyword, form.format(name=name), priority, label)
               for keyword, form, priority in STATEMENTS for name, label in NAMES.items()]
-    return stated + NOTICES
+    numbered = [(keyword, form.format(name="mit license" if label == "mit" else name), priority, label)
+                for form, priority in NUMBERED for name, label in NAMES.items() for keyword in NAME_KEYWORDS[label]]
+    return stated + numbered + NOTICES
 
 
 def _count(text: Column, what: str) -> Column:

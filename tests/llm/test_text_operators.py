@@ -174,6 +174,31 @@ def test_license_phrases_have_word_places_and_inner_matches_go(spark):
     assert len(rows) == len(texts) + 1
 
 
+def test_each_license_rule_finds_its_match_alone(spark):
+    names = {"gpl": "GNU GPL|General Public License", "lgpl": "LGPL|GNU Lesser General Public License|Library General Public License",
+             "agpl": "AGPL|GNU Affero General Public License", "gfdl": "GFDL|GNU Free Documentation License",
+             "apache": "Apache|Apache Software License", "mit": "MIT License", "bsd": "BSD|New BSD 3-Clause License", "isc": "ISC",
+             "mpl": "MPL|Mozilla Public License", "epl": "EPL|Eclipse Public License",
+             "cddl": "CDDL|Common Development and Distribution License", "boost": "BSL|Boost Software License",
+             "artistic": "Artistic License", "zlib": "zlib License", "ms-pl": "MS-PL|Microsoft Public License",
+             "eupl": "EUPL|European Union Public Licence", "odbl": "ODbL|Open Database License", "ofl": "OFL|SIL Open Font License",
+             "psf": "PSF License|Python Software Foundation License", "cc0": "CC0|CC-0|Creative Commons Zero",
+             "cc-by": "CC BY|Creative Commons Attribution", "cc-by-nc": "CC BY-NC|Creative Commons Attribution-NonCommercial",
+             "cc-by-sa": "CC BY-SA|Creative Commons Attribution-ShareAlike", "cc-by-nd": "CC BY-ND|Creative Commons Attribution-NoDerivatives",
+             "cc-by-nc-sa": "CC BY-NC-SA", "cc-by-nc-nd": "CC BY-NC-ND|Creative Commons by-nc-nd"}
+    assert set(names) == set(license_scan.NAMES.values())
+    forms = ["{} v3", "{} version 3", "{} 2.0", "licensed under {}", "released under the {}", "available under {}", "distributed under {}",
+             "SPDX-License-Identifier: {}", "under the {}"]
+    cases = [(form.format(name), label) for label, all_names in names.items() for name in all_names.split("|") for form in forms]
+    cases += [("All rights reserved", "reserved"), ("in the public domain", "public-domain"), ("Copyright 2020", "copyright"),
+              ("Permission is hereby granted, free of charge", "mit"), ("proprietary and confidential", "proprietary"),
+              ("Redistribution and use in source and binary forms", "bsd"), ("mit Version 2", ""), ("mit 2,5 Prozent", "")]
+    rules = [(i, k, f"(?<= )(?:{p})(?= )", q, label) for i, (k, p, q, label) in enumerate(license_scan.signature_rules())]
+    table = literal_rows(spark, rules, ["rule", "keyword", "pattern", "priority", "label"])
+    rows = license_scan.scan_licenses(_docs(spark, [text for text, _ in cases], nameless=False), table).collect()
+    assert [(cases[r.doc_id], r.labels) for r in rows if cases[r.doc_id][1] not in r.labels.split(",")] == []
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     words = LONG.split()
     items = [(1, " ".join(words[9000:9030])), (2, "never seen in any text here"), (3, None), (4, "one"), (5, " \t"), (None, "a b c"),
