@@ -34,6 +34,8 @@ LEFT_OUT = set("head nav footer aside form dialog template svg button select men
 MARKS = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|"""
                    r"""nav\w*|breadcrumbs?|footer|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|"""
                    r"""share|social|comments?|repl(?:y|ies)|related|complementary|contentinfo|search)(?![a-z])""", re.I)
+#: An article so named is a single comment.
+COMMENT = re.compile(r"""(?:class|id)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:comment|reply)(?![a-z])""", re.I)
 MAIN_ROLE = re.compile(r"""role\s*=\s*["']?main\b|itemprop\s*=\s*["']?articleBody\b""", re.I)
 
 
@@ -49,9 +51,29 @@ class Line:
 def page_lines(html: str | None) -> list[Line]:
     """Blocks of visible text in page order, character references decoded, white space made single.
 
-    Broken markup is fine: what is left open lasts to the end of the page."""
-    html, lines, text = html or "", [], []
-    at = 0
+    Broken markup is fine: what is left open lasts to the end of the page.  Words such as
+    "sidebar" in a class do not leave out an element that holds the page's article."""
+    lines, wrappers = _read_lines(html or "", frozenset())
+    for _ in ARTICLE:  # an article may lie in a wrapper of its own within the main part
+        if not wrappers:
+            break
+        lines, more = _read_lines(html, wrappers)
+        wrappers = more and wrappers | more
+    return lines
+
+
+def _read_lines(html: str, wrappers: frozenset[int]) -> tuple[list[Line], frozenset[int]]:
+    """The lines of a page, and where elements start that were left out for their words but hold its article.
+
+    Words of elements that start at ``wrappers`` do not count.  The article is the main part,
+    or an article with more text than all that is kept without it: comments and teasers of
+    other pages are often marked as articles too."""
+    lines, text = [], []
+    at = articles = 0
+    # Elements open within one that is left out for its words, and the text of articles by the elements around them.
+    around: list[tuple[str, int]] = []
+    held: dict[frozenset[int], int] = defaultdict(int)
+    inner: frozenset[int] | None = None
     # The open element that left its content out or made it an article, and how often its name is nested.
     left_out, article = ["", 0], ["", 0]
 
@@ -59,6 +81,8 @@ def page_lines(html: str | None) -> list[Line]:
         words = " ".join("".join(text).split())
         if words:
             lines.append(Line(words, bool(article[1]), bool(left_out[1])))
+            if inner:
+                held[inner] += len(words)
         text.clear()
 
     while at < len(html):
@@ -79,9 +103,26 @@ def page_lines(html: str | None) -> list[Line]:
             continue
         if name in VOID:
             continue
-        page_header = name == "header" and not article[1]
-        for state, opens in ((left_out, name in LEFT_OUT or page_header or bool(MARKS.search(tag[3]))),
-                             (article, name in ARTICLE or bool(MAIN_ROLE.search(tag[3])))):
+        is_main = name == "main" or bool(MAIN_ROLE.search(tag[3]))
+        by_name = name in LEFT_OUT or name == "header" and not article[1]
+        # Words leave out no article, save one within another: a comment or the like.
+        never = is_main or name in ("html", "body") or name == "article" and not articles or tag.start() in wrappers
+        by_words = not by_name and not never and bool(MARKS.search(tag[3]))
+        if name == "article":
+            articles = max(0, articles + (-1 if tag[1] else 1))
+        if around and tag[1]:
+            i = next((i for i in range(len(around) - 1, -1, -1) if around[i][0] == name), None)
+            if i is not None:
+                close()
+                del around[i:]
+                inner = inner if inner and inner <= {start for _, start in around} else None
+        elif around or by_words and not left_out[1] and not tag[1]:
+            around.append((name, tag.start()))
+            if (is_main or name == "article" and not COMMENT.search(tag[3])) and not inner and not any(n in LEFT_OUT for n, _ in around):
+                close()
+                inner = frozenset(start for _, start in around)
+                held[inner] += len(html) * is_main
+        for state, opens in ((left_out, by_name or by_words), (article, name == "article" or is_main)):
             if state[1] and name == state[0]:
                 if tag[1]:
                     close()
@@ -89,8 +130,14 @@ def page_lines(html: str | None) -> list[Line]:
             elif not state[1] and opens and not tag[1]:
                 close()
                 state[:] = name, 1
+        if not left_out[1]:
+            around.clear()
+            inner = None
     close()
-    return lines
+    kept = [x for x in lines if not x.left_out]
+    kept = [x for x in kept if x.article] or kept
+    best = max(held, key=held.get, default=frozenset())
+    return lines, best if held[best] > sum(len(x.text) for x in kept) else frozenset()
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:

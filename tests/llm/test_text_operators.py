@@ -229,6 +229,20 @@ def test_main_text_keeps_the_article_and_drops_shared_lines(spark):
     assert texts == {1: "First & only", 2: "Second part", 3: "T A bc", 4: "", 5: "", 6: "alone here"}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='home no-sidebar'><article>{}</article>",
+    "<html class='no-cookies'><body><main class='has-sidebar'>{}</main>",
+    "<article class='post comments-open'>{}<article class='comment'>no</article></article>",
+    "<p>menu</p><div class='content-sidebar'><div class='with-banner'><article class='tag-social'>{}</article></div></div>",
+    "<div class='no-sidebar'><main><h1></h1><div class='has-menu'><article>{}</article></div></main></div><p>more</p>",
+    "<article>{}</article><div class='related'><article>teaser</article></div>",
+    "<main>{}<div class='comments'><article class='comment-body'>a much longer comment than the text it is about</article></div></main>",
+    "<div role='main' class='nav-open'>{}</div><div class='sidebar'>no</div>"])
+def test_words_in_a_class_never_leave_out_the_article(page):
+    lines = main_text.page_lines(page.format("<p>The whole text</p><p>of it</p>"))
+    assert " ".join(x.text for x in lines if x.article and not x.left_out) == "The whole text of it"
+
+
 def test_longest_common_subsequence_is_longest():
     rng = random.Random(4)
     for _ in range(200):
