@@ -2,8 +2,8 @@
 
 Pages of one site share a template, and pages with neighbouring URLs share most
 of it.  Pages are sorted by host and path, each is paired with the neighbour
-whose URL has the longest start in common, and their lines are aligned by
-longest common subsequence.  Shared lines are template and go, unless the page
+of another text whose URL has the longest start in common, and their lines are
+aligned by longest common subsequence.  Shared lines are template and go, unless the page
 itself marks them as its article; menus, forms and the like go in any case.
 """
 
@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -168,13 +169,19 @@ def _main_text(lines: list[Line], nearest: list[Line]) -> str:
 
 
 def _with_nearest(pages: Iterable[tuple]) -> Iterator[tuple]:
-    """Each page of a sorted run with the lines of the neighbour on its host whose path starts most alike."""
-    before = page = None
-    for after in pages:
-        if page:
-            yield page, _nearest(page, before, after)
-        before, page = page, after
-    if page:
+    """Each page of a sorted run with the lines of the neighbour on its host whose path starts most alike.
+
+    Copies, pages side by side with the same text, are no neighbours: they share the article too."""
+    before, copies = None, []
+    for _, same in groupby(pages, key=lambda p: (p[2], [x.text for x in p[4]])):
+        after = []
+        for page in same:
+            # Copies share one list of lines, so that many of them take little memory.
+            after.append((*page[:4], after[0][4]) if after and page[4] == after[0][4] else page)
+        for page in copies:
+            yield page, _nearest(page, before, after[0])
+        before, copies = copies[-1] if copies else None, after
+    for page in copies:
         yield page, _nearest(page, before, None)
 
 
@@ -187,7 +194,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): page_id, url, text.
 
     A page that marks an article gives its whole text, repeated lines included; any other
-    page gives the lines that its nearest page lacks.  Null or empty pages, and pages of
+    page gives the lines that the nearest page with another text lacks.  Null or empty pages, and pages of
     nothing but template, give an empty text.  A null URL counts as one site without paths.
     Rows are spread by ranges of host, path and id, so that a large site fills many tasks;
     a page's nearest one is sought in its range.  Other columns are not read."""

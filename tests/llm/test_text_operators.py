@@ -229,6 +229,15 @@ def test_main_text_keeps_the_article_and_drops_shared_lines(spark):
     assert texts == {1: "First & only", 2: "Second part", 3: "T A bc", 4: "", 5: "", 6: "alone here"}
 
 
+def test_copies_of_an_unmarked_page_keep_their_article(spark):
+    page = "<p>Menu of the site</p><p>{} text</p>"
+    pages = [(1, "http://a.b/x?from=1", page.format("One")), (2, "http://a.b/x?from=2", page.format("One")),
+             (2, "http://a.b/x?from=2", page.format("One")), (3, "http://a.b/y", page.format("Other")), (4, "http://c.d/", page.format("Other"))]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    texts = sorted((r.page_id, r.text) for r in main_text.extract_main_text(df).collect())
+    assert texts == [(1, "One text"), (2, "One text"), (2, "One text"), (3, "Other text"), (4, "Menu of the site Other text")]
+
+
 @pytest.mark.parametrize("page", [
     "<body class='home no-sidebar'><article>{}</article>",
     "<html class='no-cookies'><body><main class='has-sidebar'>{}</main>",
