@@ -130,10 +130,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each component the one with the least ``doc_id`` stays.
 
-    Rows repeating that id collapse to one; columns stay as they are."""
-    first = near_duplicates(docs, shingle_words, max_bits).select("component_id").distinct()
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("component_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    Rows without an id come last, and a hash of the text tells apart rows with the same id or
+    none.  Rows repeating both id and text collapse to one; columns stay as they are."""
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text"))
+    named = docs.withColumn("_row", row)
+    first = (near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+             .select(F.col("component_id").alias("_first")).distinct())
+    return named.join(first, F.col("_row") == F.col("_first"), "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -89,6 +89,14 @@ def test_near_duplicates_share_the_least_id(spark):
     assert simhash.near_duplicates(_none(spark)).collect() == []
 
 
+def test_unrelated_rows_without_an_id_all_stay(spark):
+    words = LONG.split()
+    texts = [" ".join(words[i:i + 50]) for i in range(0, 250, 50)]
+    rows = [(1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (7, texts[3]), (7, texts[4])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(set(rows) - {(None, texts[0])}, key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, n) for n in range(101, 160)] + [(7, 7), (None, 3), (2, 1)]
     roots = {r.node: r.root for r in components.components(spark.createDataFrame(links, "x long, y long")).collect()}
