@@ -98,10 +98,16 @@ def clustering_cost(points: DataFrame, features: Sequence[str], centers: Sequenc
     return F.sum(nearest(features, centers)["d2"])
 
 
-def segment(points: DataFrame, features: Sequence[str], k: int, seed: int = 1) -> tuple[DataFrame, KMeansModel]:
-    """Fit k-means and return every point with its cluster id and centroid, plus the model."""
+def segment(points: DataFrame, features: Sequence[str], k: int, seed: int = 1) -> tuple[DataFrame, KMeansModel | None]:
+    """Fit k-means and return every point with its cluster id and centroid, plus the model.
+
+    Without points there are no rows and no model (None)."""
     pts = sized(points).persist()
     try:
+        if pts.isEmpty():
+            nobody = F.lit(None)
+            return points.select("player_name", nobody.cast("int").alias("cluster"),
+                                 nobody.cast("array<double>").alias("centroid"), *features), None
         model = fit_kmeans(pts, features, k, seed)
     finally:
         pts.unpersist()
@@ -112,10 +118,10 @@ def segment(points: DataFrame, features: Sequence[str], k: int, seed: int = 1) -
     return labelled, model
 
 
-def centroid_table(spark, model: KMeansModel, features: Sequence[str]) -> DataFrame:
-    """The fitted centroids as a k-row table (cluster, one column per feature)."""
-    rows = [(i, *[float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
-    return spark.createDataFrame(rows, ["cluster", *features])
+def centroid_table(spark, model: KMeansModel | None, features: Sequence[str]) -> DataFrame:
+    """The fitted centroids as a k-row table (cluster, one column per feature); no model gives no rows."""
+    rows = [(i, *[float(x) for x in c]) for i, c in enumerate(model.clusterCenters() if model else [])]
+    return spark.createDataFrame(rows, ", ".join(["cluster bigint", *(f"{f} double" for f in features)]))
 
 
 def first_by_name(points: DataFrame, features: Sequence[str], k: int) -> list[list[float]]:
@@ -133,7 +139,7 @@ def elbow_curve(points_by_role: dict[str, DataFrame], ks: Sequence[int] = range(
     partitioning.
 
     Fits run one per (role, k) on the cached sample (or all points when the
-    sample holds fewer than k rows).  All costs of a role come from a single
+    sample holds fewer than k rows); a role without points has no costs.  All costs of a role come from a single
     pass over its points, each point measured against every centroid set.
     """
     rows = []
@@ -142,6 +148,8 @@ def elbow_curve(points_by_role: dict[str, DataFrame], ks: Sequence[int] = range(
         pts = sized(points.select("player_name", *features)).persist()
         sample = pts.filter(keyed_sample(fraction, sample_seed, "player_name")).persist()
         try:
+            if pts.isEmpty():
+                continue
             n_sample = sample.count()
 
             def fit(k: int) -> tuple[int, list[list[float]]]:

@@ -28,7 +28,8 @@ def _segment_role(spark: SparkSession, base: str, role: str, job: str) -> DataFr
     table = write_table(labelled, f"{out}/clusters")
     csv_sink_indexed(table.select("player_name", "cluster"), f"{out}/cluster_csv", ["player_name"])
     csv_sink(segments.centroid_table(spark, model, features).coalesce(1), f"{out}/centroids")
-    model.write().save(f"{out}/model")
+    if model:
+        model.write().save(f"{out}/model")
     return table
 
 
@@ -103,103 +104,108 @@ def over_training_rows(spark: SparkSession, base: str) -> DataFrame:
         return write_table(_training_rows(spark, base, balls), run_dir(spark, "over_training_rows"))
 
 
-def _train_and_save(spark: SparkSession, base: str, job: str, balls: DataFrame | None = None):
-    out = run_dir(spark, job)
-    if balls is None:
-        with reused(current(spark, base)) as (cached,):
-            rows = write_table(_training_rows(spark, base, cached), f"{out}/training_rows")
-    else:
-        rows = write_table(_training_rows(spark, base, balls), f"{out}/training_rows")
-    runs_model, wickets_model = models.train_over_models(rows)
-    models.save_model(runs_model, f"{out}/runs_model")
-    models.save_model(wickets_model, f"{out}/wickets_model")
-    return rows, out
+def _train_and_save(rows: DataFrame, out: str):
+    """Fit both trees, save them under ``out`` and load them again; no overs give no trees (None)."""
+    names = ("runs_model", "wickets_model")
+    for name, model in zip(names, models.train_over_models(rows)):
+        if model is None:
+            return None, None
+        models.save_model(model, f"{out}/{name}")
+    return tuple(models.load_tree(f"{out}/{name}") for name in names)
 
 
 def train_over_models(spark: SparkSession, base: str) -> DataFrame:
     """Fit and save the runs and wickets trees; return in-sample predictions of the reloaded models."""
-    rows, out = _train_and_save(spark, base, "train_over_models")
-    runs_model = models.load_tree(f"{out}/runs_model")
-    wickets_model = models.load_tree(f"{out}/wickets_model")
-    scored = models.predict_overs(rows, runs_model, wickets_model)
+    rows = over_training_rows(spark, base)
+    scored = models.predict_overs(rows, *_train_and_save(rows, run_dir(spark, "train_over_models")))
     return scored.select("match_id", "innings", "over_no", "runs", "wickets", "pred_runs", "pred_wickets")
 
 
 def predict_overs(spark: SparkSession, base: str) -> DataFrame:
     """Score every training over with the saved trees, raw and as whole numbers."""
-    rows, out = _train_and_save(spark, base, "predict_overs")
-    scored = models.predict_overs(rows, models.load_tree(f"{out}/runs_model"),
-                                  models.load_tree(f"{out}/wickets_model"))
+    rows = over_training_rows(spark, base)
+    scored = models.predict_overs(rows, *_train_and_save(rows, run_dir(spark, "predict_overs")))
     return scored.select("match_id", "innings", "over_no", "pred_runs", "pred_wickets", "runs_whole", "wickets_whole")
 
 
+def holdout_over_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast the overs of the latest season with trees and player profiles from earlier seasons only.
+
+    Writes each tree's error on that season, beside that of forecasting the mean (table ``errors``)."""
+    out = run_dir(spark, "holdout_over_forecasts")
+    seasons = read_table(spark, base, "matches").select("match_id", "season")
+    with reused(current(spark, base).join(seasons, "match_id")) as (balls,):
+        latest = F.lit(balls.agg(F.max("season")).first()[0])
+        bat, bowl = _profiles(spark, base, balls.where(F.col("season") < latest))
+        rows = write_table(models.over_training_rows(balls, bat, bowl).join(seasons, "match_id"), f"{out}/overs")
+    earlier = rows.where(F.col("season") < latest).drop("season")
+    trees = _train_and_save(earlier, out)
+    scored = write_table(models.predict_overs(rows.where(F.col("season") == latest), *trees)
+                         .select("match_id", "innings", "over_no", "runs", "wickets", "pred_runs", "pred_wickets"), f"{out}/forecasts")
+    write_table(models.forecast_errors(scored, earlier), f"{out}/errors")
+    return scored
+
+
 def forecast_innings(planned_overs: DataFrame, batters: DataFrame, bowlers: DataFrame,
                      runs_model, wickets_model) -> DataFrame:
     """Predicted total per innings from planned overs with their batters and bowler.
 
     Each over is scored by both trees; the innings is then cut as a real one
-    would be (ten predicted wickets, or the chase passing the first total)
-    and summed.  A player without a profile counts as an average one, so no
-    over is lost.
+    would be (ten predicted wickets, twenty overs, or the chase passing the
+    first total) and summed.  A player without a profile counts as an average
+    one, so no over is lost.
     """
     featured = models.attach_profiles(planned_overs, batters, bowlers, on_missing="average")
     scored = models.predict_overs(featured, runs_model, wickets_model)
-    kept = innings.truncate_innings(scored, ["over_no"], runs_col="runs_whole", wickets_col="wickets_whole")
+    kept = innings.truncate_innings(scored, ["over_no"], max_rows=20, runs_col="runs_whole", wickets_col="wickets_whole")
     return kept.groupBy("match_id", "innings").agg(
         F.count(F.lit(1)).alias("predicted_overs"),
         F.sum("runs_whole").cast("long").alias("predicted_runs"),
         F.sum("wickets_whole").cast("long").alias("predicted_wickets"))
 
 
+def with_planned_batters(listed: DataFrame, batters: DataFrame, bowlers: DataFrame, runs_model, wickets_model) -> DataFrame:
+    """Listed overs with the batters who start them: match_id, innings, over_no, bowler, striker, non_striker.
+
+    ``listed`` has ``batting_order`` and the feed's ``fed_striker`` and
+    ``fed_non_striker``, null for overs that the feed lacks.  Such overs start with
+    the two batters that the order has reached after the wickets predicted for earlier
+    overs.  These are predicted with the openers in.
+    """
+    key = ["match_id", "innings", "over_no"]
+
+    def planned(overs: DataFrame, fallen: F.Column) -> DataFrame:
+        reached = lambda nth: F.try_element_at("batting_order", (fallen + nth).cast("int"))
+        return overs.select(*key, "bowler", F.coalesce("fed_striker", reached(1)).alias("striker"),
+                            F.coalesce("fed_non_striker", reached(2)).alias("non_striker"))
+
+    first = models.predict_overs(models.attach_profiles(planned(listed, F.lit(0)), batters, bowlers, on_missing="average"),
+                                 runs_model, wickets_model)
+    before = Window.partitionBy("match_id", "innings").orderBy("over_no").rowsBetween(Window.unboundedPreceding, -1)
+    fallen = first.select(*key, F.coalesce(F.sum("wickets_whole").over(before), F.lit(0)).alias("fallen"))
+    return planned(listed.join(fallen, key, "left"), F.coalesce("fallen", F.lit(0)))
+
+
 def predict_innings(spark: SparkSession, base: str) -> DataFrame:
     """Forecast every sheet innings, recorded or scheduled, over by over with the saved trees.
 
     Overs and bowlers come from the sheet.  The batters of an over are those
     the feed has at its first ball; where the feed has none (scheduled
     matches, or overs missing from the feed) they come from the sheet's
-    batting order, advanced past the wickets predicted for earlier overs.
+    batting order (see :func:`with_planned_batters`).
     """
-    with reused(current(spark, base)) as (balls,):
-        bat, bowl = _profiles(spark, base, balls)
-        bat, bowl = bat.persist(), bowl.persist()
-        try:
-            _rows, out = _train_and_save(spark, base, "predict_innings", balls)
-            runs_model = models.load_tree(f"{out}/runs_model")
-            wickets_model = models.load_tree(f"{out}/wickets_model")
-
-            p = parsed(spark, base)
-            listed = sheets.listed_overs(p).join(p.select("match_id", "innings", "batting_order"),
-                                                 ["match_id", "innings"], "left")
-            fed = models.first_ball_of_overs(balls).select("match_id", "innings", "over_no",
-                                                           F.col("striker").alias("_fs"),
-                                                           F.col("non_striker").alias("_fns"))
-            listed = listed.join(fed, ["match_id", "innings", "over_no"], "left")
-
-            def lineup(offset: F.Column, nth: int) -> F.Column:
-                return F.try_element_at("batting_order", (offset + nth).cast("int"))
-
-            def planned(offset: F.Column):
-                return listed.select("match_id", "innings", "over_no", "bowler",
-                                     F.coalesce("_fs", lineup(offset, 1)).alias("striker"),
-                                     F.coalesce("_fns", lineup(offset, 2)).alias("non_striker"))
-
-            # First pass: overs the feed lacks start with the openers.  Second
-            # pass: they start with the batters the lineup has reached after the
-            # wickets the first pass predicts for earlier overs.
-            first = models.predict_overs(models.attach_profiles(planned(F.lit(0)), bat, bowl, on_missing="average"),
-                                         runs_model, wickets_model)
-            before = (Window.partitionBy("match_id", "innings").orderBy("over_no")
-                      .rowsBetween(Window.unboundedPreceding, -1))
-            fallen = first.select("match_id", "innings", "over_no",
-                                  F.coalesce(F.sum("wickets_whole").over(before), F.lit(0)).alias("_fallen"))
-            listed = listed.join(fallen, ["match_id", "innings", "over_no"], "left")
-            forecast = forecast_innings(planned(F.coalesce("_fallen", F.lit(0))), bat, bowl, runs_model, wickets_model)
-            result = (p.select("match_id", "innings", "team", "actual_runs", F.size("bowlers").alias("listed_overs"))
-                      .join(forecast, ["match_id", "innings"], "left"))
-            return write_table(result, f"{out}/forecast")
-        finally:
-            bat.unpersist()
-            bowl.unpersist()
+    out = run_dir(spark, "predict_innings")
+    with reused(current(spark, base)) as (balls,), reused(*_profiles(spark, base, balls)) as (bat, bowl):
+        trees = _train_and_save(write_table(models.over_training_rows(balls, bat, bowl), f"{out}/training_rows"), out)
+        p = parsed(spark, base)
+        fed = models.first_ball_of_overs(balls).select("match_id", "innings", "over_no", F.col("striker").alias("fed_striker"),
+                                                       F.col("non_striker").alias("fed_non_striker"))
+        listed = (sheets.listed_overs(p).join(p.select("match_id", "innings", "batting_order"), ["match_id", "innings"], "left")
+                  .join(fed, ["match_id", "innings", "over_no"], "left"))
+        forecast = forecast_innings(with_planned_batters(listed, bat, bowl, *trees), bat, bowl, *trees)
+        result = (p.select("match_id", "innings", "team", "actual_runs", F.size("bowlers").alias("listed_overs"))
+                  .join(forecast, ["match_id", "innings"], "left"))
+        return write_table(result, f"{out}/forecast")
 
 
 def backtest_forecasts(spark: SparkSession, base: str) -> DataFrame:

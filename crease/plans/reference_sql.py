@@ -289,12 +289,12 @@ SELECT match_id, innings, last_ball::INTEGER AS last_ball, len(missing)::INTEGER
 FROM gaps WHERE len(missing) > 0"""
 
 STRIKE_ROTATION_CHECK_SQL = _with(CURRENT_BALLS_CTE, """
-seq AS (SELECT *, lag(delivery_id) OVER w AS p_id, lag(ball_number) OVER w AS p_bn,
-               lag(batsman) OVER w AS p_bat, lag(non_striker) OVER w AS p_ns, lag(runs) OVER w AS p_runs,
-               lag(is_wicket) OVER w AS p_wkt, lag(ball_in_over) OVER w AS p_bio
-        FROM cur WINDOW w AS (PARTITION BY match_id, innings ORDER BY ball_number, delivery_id))""", """
-chk AS (SELECT *, CASE WHEN (p_runs % 2 = 1) <> (p_bio = 6) THEN p_ns ELSE p_bat END AS expected_batsman
-        FROM seq WHERE p_bn = ball_number - 1 AND NOT p_wkt AND p_bat IS NOT NULL AND p_ns IS NOT NULL)""") + """
+last_of AS (SELECT * FROM cur QUALIFY row_number() OVER (
+                PARTITION BY match_id, innings, ball_number ORDER BY delivery_id DESC) = 1)""", """
+chk AS (SELECT cur.*, p.delivery_id AS p_id,
+               CASE WHEN (p.runs % 2 = 1) <> (p.ball_in_over = 6) THEN p.non_striker ELSE p.batsman END AS expected_batsman
+        FROM cur JOIN last_of p ON p.match_id = cur.match_id AND p.innings = cur.innings AND p.ball_number = cur.ball_number - 1
+        WHERE NOT p.is_wicket AND p.batsman IS NOT NULL AND p.non_striker IS NOT NULL)""") + """
 SELECT delivery_id, p_id AS previous_delivery_id, match_id, innings, ball_number::INTEGER AS ball_number,
        batsman, expected_batsman
 FROM chk WHERE batsman IS DISTINCT FROM expected_batsman"""

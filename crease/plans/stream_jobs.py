@@ -1,4 +1,4 @@
-"""Jobs that maintain the current-ball table: batch upserts and streaming ingestion."""
+"""Jobs that keep the current balls up to date: batch merges and streaming ingestion."""
 
 from __future__ import annotations
 
@@ -7,46 +7,40 @@ from pyspark.sql import functions as F
 
 from crease.session import run_dir
 from crease.sources.tables import read_table, table_path
-from crease.streaming.feed_stream import LIVE_SCORES, MATCHUP_COUNTS, run_feed_stream
-from crease.streaming.upsert import BallStore, upsert_batches
+from crease.streaming.feed_stream import KeptFeed, live_scores, matchup_counts, run_feed_stream
 
 # Batches the feed is split into when a whole table is merged as a batch job.
 UPSERT_BATCHES = 2
 
 
-def _feed_glob(base: str) -> str:
-    # A glob lets the file stream source read a single-file table as well as a folder.
-    return table_path(base, "deliveries") + "*"
-
-
 def upsert_deliveries(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the feed into a fresh ball table in several batches by delivery_id; latest version wins."""
+    """Merge the feed in several batches into fresh current balls by delivery_id; latest version wins."""
     feed = read_table(spark, base, "deliveries")
-    bucket = F.pmod(F.xxhash64("delivery_id", "recorded_at"), F.lit(UPSERT_BATCHES))
-    batches = [feed.filter(bucket == i) for i in range(UPSERT_BATCHES)]
-    store = BallStore(spark, run_dir(spark, "upsert_deliveries"))
-    return upsert_batches(store, batches)
+    part = F.pmod(F.xxhash64("delivery_id", "recorded_at"), F.lit(UPSERT_BATCHES))
+    kept = KeptFeed(spark, run_dir(spark, "upsert_deliveries"))
+    for i in range(UPSERT_BATCHES):
+        kept.add(feed.filter(part == i), i)
+    return kept.balls()
 
 
-def _streamed(spark: SparkSession, base: str, job: str, views=()) -> BallStore:
-    root = run_dir(spark, job)
-    store = BallStore(spark, f"{root}/store", views)
-    run_feed_stream(spark, _feed_glob(base), store, f"{root}/checkpoint")
-    return store
+def _streamed(spark: SparkSession, base: str, job: str) -> KeptFeed:
+    out = run_dir(spark, job)
+    kept = KeptFeed(spark, f"{out}/feed")
+    # A glob lets the file stream source read a single-file table as well as a folder.
+    run_feed_stream(spark, table_path(base, "deliveries") + "*", kept, f"{out}/checkpoint")
+    return kept
 
 
 def stream_ingest_deliveries(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the feed into the current ball table, invalid rows to the quarantine sink."""
+    """Stream the feed into current balls; rejected rows are kept beside them with the rule they break."""
     return _streamed(spark, base, "stream_ingest_deliveries").balls()
 
 
 def stream_live_scores(spark: SparkSession, base: str) -> DataFrame:
     """Stream the feed and keep runs, wickets and balls per innings up to date."""
-    store = _streamed(spark, base, "stream_live_scores", (LIVE_SCORES,))
-    return store.view(LIVE_SCORES).select("match_id", "innings", "runs", "wickets", "balls", "last_recorded_at")
+    return live_scores(_streamed(spark, base, "stream_live_scores").balls())
 
 
 def stream_matchup_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stream the feed and keep batter-bowler balls, runs and dismissals up to date."""
-    store = _streamed(spark, base, "stream_matchup_counts", (MATCHUP_COUNTS,))
-    return store.view(MATCHUP_COUNTS).select("batsman", "bowler", "balls", "runs", "dismissals")
+    return matchup_counts(_streamed(spark, base, "stream_matchup_counts").balls())

@@ -8,6 +8,8 @@ values, and a match may be uploaded again later; the latest upload counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,13 @@ def sheet_files(spark, folder: str) -> DataFrame:
                         name.alias("file_name"), "content", "uploaded_at")
 
 
+def sheet_file_innings(spark, folder: str) -> DataFrame:
+    """One row per innings of every well-formed score-sheet file in a folder, known by ``file_name``.
+
+    Each file counts, so a match that was uploaded again appears once per upload."""
+    return parse_sheets(sheet_files(spark, folder), latest_only=False, keys=["file_name"])
+
+
 def sheet_lines(content: Column | str = "content") -> Column:
     """Lines of a sheet: split on LF, a CR before it dropped, a final empty line ignored."""
     c = F.col(content) if isinstance(content, str) else content
@@ -95,10 +104,10 @@ def quarantine_sheets(sheets: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
-def parse_sheets(sheets: DataFrame, latest_only: bool = True) -> DataFrame:
-    """One row per match innings from the latest well-formed upload.
+def parse_sheets(sheets: DataFrame, latest_only: bool = True, keys: Sequence[str] = ("match_id", "sheet_id")) -> DataFrame:
+    """One row per match innings from the latest well-formed upload, or from every one.
 
-    Columns: match_id, sheet_id, season, innings, team, batting_order,
+    Columns: the ``keys`` of the upload, season, innings, team, batting_order,
     bowlers, actual_runs, actual_wickets, actual_balls.
     """
     s = with_lines(latest_uploads(sheets) if latest_only else sheets)
@@ -115,7 +124,7 @@ def parse_sheets(sheets: DataFrame, latest_only: bool = True) -> DataFrame:
             _as_int(_field(lines, ln["wkt"], 2)).alias("actual_wickets"),
             _as_int(_field(lines, ln["balls"], 2)).alias("actual_balls"),
         ))
-    return (s.select("match_id", "sheet_id",
+    return (s.select(*keys,
                      _as_int(_field(lines, 1, 1)).alias("season"),
                      F.inline(F.array(*innings))))
 

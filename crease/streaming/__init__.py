@@ -1 +1 @@
-"""Incremental maintenance of the current-ball table and tables derived from it."""
+"""The ball feed as it arrives: batches are kept as they came, current tables are derived from them."""

@@ -40,6 +40,16 @@ def test_strike_rotation_flags_wrong_striker(spark):
     assert got == [(3, 2, "B"), (5, 4, "B")]
 
 
+def test_strike_rotation_takes_the_last_delivery_of_the_ball_before(spark):
+    rows = [ball(1, ball_in_over=1, batsman="A", non_striker="B", runs=0, seconds=1),
+            ball(2, ball_in_over=1, batsman="A", non_striker="B", runs=1, seconds=2),    # the same ball number again
+            ball(3, ball_in_over=2, batsman="A", non_striker="B", runs=0, seconds=3),    # wrong: B after one run
+            ball(4, ball_in_over=2, batsman="B", non_striker="A", runs=0, seconds=4)]
+    got = [(r.delivery_id, r.previous_delivery_id, r.expected_batsman)
+           for r in innings.strike_rotation_breaks(current_balls(feed(spark, rows))).collect()]
+    assert got == [(3, 2, "B")]
+
+
 def test_truncate_innings_stops_the_chase(spark):
     rows = [(1, 1, 1, 10, 0), (1, 2, 1, 4, 0), (1, 2, 2, 6, 0), (1, 2, 3, 1, 0), (1, 2, 4, 6, 0)]
     df = spark.createDataFrame(rows, "match_id long, innings int, over_no int, runs int, wickets int")
@@ -54,6 +64,20 @@ def test_truncate_innings_stops_at_ten_wickets(spark):
     assert innings.truncate_innings(df, ["over_no"]).count() == 4   # 0, 3, 6, 9 wickets before
 
 
+def test_truncate_innings_without_a_first_innings_stops_at_the_first_run(spark):
+    rows = [(1, 2, o, r, 0) for o, r in enumerate((0, 3, 5, 5), 1)]
+    df = spark.createDataFrame(rows, "match_id long, innings int, over_no int, runs int, wickets int")
+    assert sorted(r.over_no for r in innings.truncate_innings(df, ["over_no"]).collect()) == [1, 2]
+
+
+def test_truncate_innings_stops_after_the_last_row(spark):
+    rows = [(1, i, o, 1, 0) for i in (1, 2) for o in range(1, 31)]
+    df = spark.createDataFrame(rows, "match_id long, innings int, over_no int, runs int, wickets int")
+    kept = innings.truncate_innings(df, ["over_no"], max_rows=20).groupBy("innings").count().collect()
+    # The target is the first innings' total of 20 after its own cut, so the chase lasts its full length too.
+    assert {r["innings"]: r["count"] for r in kept} == {1: 20, 2: 20}
+
+
 def test_scorecards_and_maidens(spark):
     rows = innings_balls(1, 1, [0, 0, 0, 0, 0, 0, 4, 6, 0, 1], wickets=(2,), bowler="X")
     rows.append(ball(50, 1, 1, 2, 5, batsman="B", non_striker="A", bowler="X", runs=0, is_wicket=True,

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from crease.operators import models, segments
 from crease.plans import model_jobs
 from crease.sources import records
+from crease.sources.tables import DELIVERIES_SCHEMA, MATCHES_SCHEMA, PLAYERS_SCHEMA, read_table
 
 
 def test_segments_obey_kmeans_laws(spark, small_base):
@@ -74,6 +76,17 @@ def test_fixed_centres_give_no_rows_without_usable_records(spark, tmp_path):
     assert model_jobs.clustering_cost_fixed(spark, str(tmp_path)).collect() == []
 
 
+def test_jobs_that_fit_give_no_rows_without_anything_to_fit_on(spark, tmp_path):
+    for role in ("batting", "bowling"):
+        schema = ", ".join(f"{c} string" for c in ("player_name", *getattr(records, f"{role.upper()}_FIGURES")))
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{role}_records.parquet"))
+    for name, schema in (("deliveries", DELIVERIES_SCHEMA), ("players", PLAYERS_SCHEMA), ("matches", MATCHES_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (model_jobs.segment_batters, model_jobs.segment_bowlers, model_jobs.elbow_curve, model_jobs.train_over_models,
+                model_jobs.predict_overs, model_jobs.holdout_over_forecasts):
+        assert job(spark, str(tmp_path)).collect() == [], job.__name__
+
+
 def test_over_trees_obey_their_laws(spark, small_base, tmp_path):
     rows = model_jobs.over_training_rows(spark, small_base).persist()
     runs_model, wickets_model = models.train_over_models(rows)
@@ -127,8 +140,63 @@ def test_forecasts_keep_overs_of_unknown_players(spark):
     bat = spark.createDataFrame([(1, "A", 20.0, 100.0), (2, "B", 40.0, 140.0)],
                                 "cluster int, player_name string, average double, strike_rate double")
     bowl = spark.createDataFrame([(3, "X", 12, 25.0)], "cluster int, player_name string, wickets int, average double")
-    assert [r.over_no for r in models.attach_profiles(overs, bat, bowl).collect()] == [1]
+    assert [r.over_no for r in models.attach_profiles(overs, bat, bowl, on_missing="drop").collect()] == [1]
+    for over, missing in ((2, "striker new"), (3, "non-striker .no name")):
+        with pytest.raises(Exception, match=f"no profile of the {missing}"):
+            models.attach_profiles(overs.where(F.col("over_no") == over), bat, bowl).count()
+    assert models.attach_profiles(overs.where("over_no = 1"), bat, bowl).count() == 1
     rows = {r.over_no: r for r in models.attach_profiles(overs, bat, bowl, on_missing="average").collect()}
     assert sorted(rows) == [1, 2, 3]
     assert (rows[2].striker_average, rows[2].striker_strike_rate) == (30.0, 120.0) and 0 <= rows[2].striker_cluster < 10
     assert (rows[3].bowler_wickets, rows[3].bowler_average) == (12.0, 25.0) and 0 <= rows[3].bowler_cluster < 7
+
+
+class _Fixed:
+    """A made-up tree that forecasts the same for every over."""
+
+    def __init__(self, column, value):
+        self.column, self.value = column, value
+
+    def transform(self, overs):
+        return overs.withColumn(self.column, F.lit(float(self.value)))
+
+
+def test_planned_overs_advance_through_the_batting_order(spark):
+    order = list("ABCDEFG")
+    rows = [(1, 1, o, "X", order, "fed" if o == 2 else None, "also fed" if o == 2 else None) for o in range(1, 7)]
+    listed = spark.createDataFrame(rows, "match_id long, innings int, over_no int, bowler string, batting_order array<string>, "
+                                         "fed_striker string, fed_non_striker string")
+    bat = spark.createDataFrame([(1, "A", 20.0, 100.0)], "cluster int, player_name string, average double, strike_rate double")
+    bowl = spark.createDataFrame([(3, "X", 12, 25.0)], "cluster int, player_name string, wickets int, average double")
+    planned = model_jobs.with_planned_batters(listed, bat, bowl, _Fixed("pred_runs", 8), _Fixed("pred_wickets", 1.9))
+    got = {r.over_no: (r.striker, r.non_striker) for r in planned.collect()}
+    # One whole wicket falls in each over; after the last name nobody is left.
+    assert got == {1: ("A", "B"), 2: ("fed", "also fed"), 3: ("C", "D"), 4: ("D", "E"), 5: ("E", "F"), 6: ("F", "G")}
+
+
+def test_held_out_forecasts_know_nothing_of_the_season_they_are_for(spark, small_base, tmp_path):
+    tables = {name: read_table(spark, small_base, name) for name in ("deliveries", "matches", "players")}
+    latest = tables["matches"].join(tables["deliveries"], "match_id").agg(F.max("season")).first()[0]
+    last = tables["matches"].where(F.col("season") == latest).select("match_id", F.lit(True).alias("last"))
+    changed = (tables["deliveries"].join(last, "match_id", "left")
+               .withColumn("runs", F.when(F.col("last") & F.col("runs").isin(0, 1, 2, 3, 4, 6) & ~F.col("is_wicket"), 6 - F.least("runs", F.lit(4)))
+                           .otherwise(F.col("runs"))).withColumn("runs", F.when(F.col("runs") == 5, 4).otherwise(F.col("runs"))))
+    tables["deliveries"].write.parquet(str(tmp_path / "a" / "deliveries.parquet"))
+    changed.select(tables["deliveries"].columns).write.parquet(str(tmp_path / "b" / "deliveries.parquet"))
+    found = []
+    for folder in ("a", "b"):
+        for name in ("matches", "players"):
+            tables[name].write.parquet(str(tmp_path / folder / f"{name}.parquet"))
+        rows = model_jobs.holdout_over_forecasts(spark, str(tmp_path / folder)).collect()
+        found.append({(r.match_id, r.innings, r.over_no): (r.pred_runs, r.pred_wickets, r.runs) for r in rows})
+    assert len(found[0]) > 10 and found[0].keys() == found[1].keys()
+    assert all(found[0][k][:2] == found[1][k][:2] for k in found[0])
+    assert sum(found[0][k][2] != found[1][k][2] for k in found[0]) > 5
+
+
+def test_forecast_errors_against_plain_sums(spark):
+    scored = spark.createDataFrame([(4, 0, 6.0, 1.0), (8, 2, 7.0, 0.0)], "runs int, wickets int, pred_runs double, pred_wickets double")
+    training = spark.createDataFrame([(5, 1), (9, 0)], "runs int, wickets int")
+    got = {r.label: (r.overs, r.mean_error, r.rmse, r.mean_rmse) for r in models.forecast_errors(scored, training).collect()}
+    assert got == {"runs": (2, 0.5, pytest.approx(2.5**0.5), pytest.approx(5**0.5)),
+                   "wickets": (2, -0.5, pytest.approx(2.5**0.5), pytest.approx(1.25**0.5))}

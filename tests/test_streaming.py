@@ -1,14 +1,13 @@
-"""The current-ball store: batch order, replays, restarts and derived views."""
+"""The kept feed: batch order, replays, restarts and what is derived from it."""
 
 from __future__ import annotations
 
 import pyspark.sql.functions as F
 
 from crease.operators.innings import innings_totals
-from crease.sources.feed import current_balls
+from crease.sources.feed import current_balls, quarantine
 from crease.sources.tables import read_table
-from crease.streaming.feed_stream import LIVE_SCORES, MATCHUP_COUNTS, run_feed_stream
-from crease.streaming.upsert import BallStore, upsert_batches
+from crease.streaming.feed_stream import KeptFeed, live_scores, matchup_counts, run_feed_stream
 from tests.conftest import as_multiset
 from tests.helpers import ball, feed
 
@@ -17,34 +16,35 @@ def _rows(df):
     return as_multiset(df.select(*sorted(df.columns)).collect())
 
 
-def test_upsert_is_the_same_for_any_split_and_order(spark, tmp_path):
+def test_current_balls_are_the_same_for_any_split_and_order(spark, tmp_path):
     rows = [ball(1, runs=1, seconds=0), ball(1, runs=4, seconds=60), ball(1, runs=8, seconds=90),
             ball(2, runs=2), ball(2, runs=2), ball(3, runs=6, seconds=5), ball(3, runs=0, seconds=1)]
     expected = _rows(current_balls(feed(spark, rows)))
-    forward = BallStore(spark, str(tmp_path / "a"))
-    upsert_batches(forward, [feed(spark, rows[:3]), feed(spark, rows[3:])])
-    backward = BallStore(spark, str(tmp_path / "b"))
-    upsert_batches(backward, [feed(spark, [r]) for r in reversed(rows)])
+    forward, backward = KeptFeed(spark, str(tmp_path / "a")), KeptFeed(spark, str(tmp_path / "b"))
+    for i, part in enumerate((rows[:3], rows[3:])):
+        forward.add(feed(spark, part), i)
+    for i, row in enumerate(reversed(rows)):
+        backward.add(feed(spark, [row]), i)
     assert _rows(forward.balls()) == expected
     assert _rows(backward.balls()) == expected
 
 
 def test_replaying_a_batch_changes_nothing(spark, tmp_path):
-    store = BallStore(spark, str(tmp_path / "s"), (LIVE_SCORES,))
-    first = feed(spark, [ball(1, runs=1), ball(2, runs=4, seconds=3)])
+    kept = KeptFeed(spark, str(tmp_path / "s"))
+    first = feed(spark, [ball(1, runs=1), ball(2, runs=4, seconds=3), ball(3, runs=9), ball(3, runs=9)])
     second = feed(spark, [ball(1, runs=6, seconds=10), ball(5, innings=2, runs=2)])
-    store.apply_batch(first, 0)
-    store.apply_batch(second, 1)
-    before = (_rows(store.balls()), _rows(store.view(LIVE_SCORES)))
-    store.apply_batch(second, 1)       # a replay after a failure
-    store.apply_batch(first, 0)
-    assert (_rows(store.balls()), _rows(store.view(LIVE_SCORES))) == before
-    scores = {r.innings: (r.runs, r.balls) for r in store.view(LIVE_SCORES).collect()}
-    assert scores == {1: (10, 2), 2: (2, 1)}
+    tables = lambda: (_rows(kept.balls()), _rows(live_scores(kept.balls())), _rows(kept.rejected()))
+    kept.add(first, 0)
+    kept.add(second, 1)
+    before = tables()
+    kept.add(second, 1)       # a replay after a failure
+    kept.add(first, 0)
+    assert tables() == before
+    assert {r.innings: (r.runs, r.balls) for r in live_scores(kept.balls()).collect()} == {1: (10, 2), 2: (2, 1)}
+    assert [r.reason for r in kept.rejected().collect()] == ["runs_range"] * 2
 
 
 def test_stream_restart_gives_the_batch_answer(spark, tmp_path, odd_base):
-    from crease.sources.feed import quarantine
     raw = read_table(spark, odd_base, "deliveries")
     source = tmp_path / "feed"
     part = F.pmod(F.xxhash64("delivery_id", "recorded_at"), F.lit(4))
@@ -52,49 +52,31 @@ def test_stream_restart_gives_the_batch_answer(spark, tmp_path, odd_base):
     def arrive(i):
         raw.filter(part == i).coalesce(1).write.parquet(str(source / f"part{i}"))
 
-    store = BallStore(spark, str(tmp_path / "store"), (LIVE_SCORES, MATCHUP_COUNTS))
+    kept = KeptFeed(spark, str(tmp_path / "kept"))
     checkpoint = str(tmp_path / "checkpoint")
     arrive(0)
     arrive(1)
-    run_feed_stream(spark, str(source / "*"), store, checkpoint, max_files_per_trigger=1)
-    mid = store.balls().count()
+    run_feed_stream(spark, str(source / "*"), kept, checkpoint, max_files_per_trigger=1)
+    mid = kept.balls().count()
     arrive(2)
     arrive(3)
-    run_feed_stream(spark, str(source / "*"), store, checkpoint, max_files_per_trigger=1)
-    assert mid < store.balls().count()
+    run_feed_stream(spark, str(source / "*"), kept, checkpoint, max_files_per_trigger=1)
+    assert mid < kept.balls().count()
     want = current_balls(raw)
-    assert _rows(store.balls()) == _rows(want)
-    live = store.view(LIVE_SCORES).drop("last_recorded_at")
-    assert _rows(live) == _rows(innings_totals(want))
-    assert store.quarantined().count() == quarantine(raw).count()
-
-
-def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    from crease.streaming import versions
-    store = BallStore(spark, str(tmp_path / "s"), buckets=16)
-    store.apply_batch(feed(spark, [ball(i, runs=1, seconds=i) for i in range(1, 200)]), 0)
-    store.apply_batch(feed(spark, [ball(7, runs=6, seconds=500)]), 1)
-    _, first = versions.bucket_manifest(spark, store.balls_path, version=1)
-    _, second = versions.bucket_manifest(spark, store.balls_path, version=2)
-    changed = [b for b in second if second[b] != first.get(b)]
-    assert len(changed) == 1
-    runs = {r.delivery_id: r.runs for r in store.balls().collect()}
-    assert len(runs) == 199 and runs[7] == 6
-
-
-def test_a_correction_that_empties_a_bucket_leaves_no_stale_view_row(spark, tmp_path):
-    store = BallStore(spark, str(tmp_path / "s"), (LIVE_SCORES, MATCHUP_COUNTS))
-    store.apply_batch(feed(spark, [ball(1, bowler="X", runs=4)]), 0)
-    store.apply_batch(feed(spark, [ball(1, bowler="Y", innings=2, runs=2, seconds=60)]), 1)
-    pairs = store.view(MATCHUP_COUNTS).select("batsman", "bowler", "balls", "runs").collect()
+    assert _rows(kept.balls()) == _rows(want)
+    assert _rows(live_scores(kept.balls()).drop("last_recorded_at")) == _rows(innings_totals(want))
+    assert _rows(kept.rejected()) == _rows(quarantine(raw))
+
+
+def test_a_correction_can_move_a_ball_to_another_innings_and_bowler(spark, tmp_path):
+    kept = KeptFeed(spark, str(tmp_path / "s"))
+    kept.add(feed(spark, [ball(1, bowler="X", runs=4)]), 0)
+    kept.add(feed(spark, [ball(1, bowler="Y", innings=2, runs=2, seconds=60)]), 1)
+    pairs = matchup_counts(kept.balls()).select("batsman", "bowler", "balls", "runs").collect()
     assert [tuple(r) for r in pairs] == [("A", "Y", 1, 2)]
-    assert [(r.innings, r.runs) for r in store.view(LIVE_SCORES).collect()] == [(2, 2)]
+    assert [(r.innings, r.runs) for r in live_scores(kept.balls()).collect()] == [(2, 2)]
 
 
-def test_an_unfinished_manifest_does_not_stop_the_next_batch(spark, tmp_path):
-    store = BallStore(spark, str(tmp_path / "s"))
-    store.apply_batch(feed(spark, [ball(1, runs=1)]), 0)
-    manifests = tmp_path / "s" / "balls" / "_manifests"
-    (manifests / "v0000000002-0.json.unfinished").write_text("")        # what a crash while writing leaves
-    store.apply_batch(feed(spark, [ball(2, runs=3)]), 1)
-    assert sorted(r.runs for r in store.balls().collect()) == [1, 3]
+def test_nothing_has_arrived(spark, tmp_path):
+    kept = KeptFeed(spark, str(tmp_path / "none"))
+    assert (kept.balls().count(), kept.rejected().count()) == (0, 0)
