@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.columns import ratio_half_up
 from crease.operators.scorecards import bowler_wicket
-from crease.operators.windows import ranked_trailing_sum
+from crease.operators.windows import ranked_trailing_sum, sums_before
 
 
 def _dismissed_batsman() -> F.Column:
@@ -55,6 +55,31 @@ def bowling_stats(balls: DataFrame) -> DataFrame:
                     ratio_half_up("balls", "wickets").alias("bowling_strike_rate"))
 
 
+def figures_before_match(balls: DataFrame, matches: DataFrame) -> DataFrame:
+    """Career figures of each player as they stood before each match they appear in.
+
+    Only matches with an earlier start count, so those that start together do not count for each
+    other.  Each ball gives a row to its batter, partner, bowler and whoever is out; they are summed per match first.
+    """
+    counts = ("runs", "balls", "outs", "runs_conceded", "balls_bowled", "wickets")
+
+    def share(name: str, appears: bool, **own) -> F.Column:
+        return F.struct(F.col(name).alias("player_name"), F.lit(appears).alias("appears"),
+                        *(own.get(c, F.lit(0)).cast("long").alias(c) for c in counts))
+
+    sides = F.array(share("batsman", True, runs=F.col("runs"), balls=F.lit(1)), share("non_striker", True),
+                    share("bowler", True, runs_conceded=F.col("runs"), balls_bowled=F.lit(1), wickets=bowler_wicket()),
+                    share("player_out", False, outs=F.lit(1)))
+    per_match = (balls.select("match_id", F.inline(sides)).where("player_name IS NOT NULL").groupBy("match_id", "player_name")
+                 .agg(F.max("appears").alias("appears"), *(F.sum(c).alias(c) for c in counts))
+                 .join(matches.select("match_id", "start_at"), "match_id"))
+    s = sums_before(per_match, "player_name", F.year("start_at"), F.unix_micros("start_at"), list(counts)).where("appears")
+    return s.select("match_id", "player_name", "start_at", "runs", "balls", "outs",
+                    ratio_half_up("runs", "outs").alias("batting_average"), ratio_half_up(F.col("runs") * 100, "balls").alias("strike_rate"),
+                    "runs_conceded", "balls_bowled", "wickets", ratio_half_up("runs_conceded", "wickets").alias("bowling_average"),
+                    ratio_half_up(F.col("runs_conceded") * 6, "balls_bowled").alias("economy_rate"))
+
+
 def batter_outcome_rates(balls: DataFrame) -> DataFrame:
     """Share of dot balls, boundaries and dismissals per ball faced, per batter."""
     s = balls.groupBy(F.col("batsman").alias("player_name")).agg(

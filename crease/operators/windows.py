@@ -34,3 +34,19 @@ def ranked_trailing_sum(df: DataFrame, key: str, time: Column, order: list[str],
     return (rows.join(before, [key, "_stretch"])
             .withColumns({rank_col: (F.col("_rows") + F.col("_no")).cast("int"), sum_col: F.col("_sum") + carried})
             .drop("_stretch", "_no", "_from_end", "_sum", "_rows", "_values"))
+
+
+def sums_before(df: DataFrame, key: str, stretch: Column, time: Column, values: list[str]) -> DataFrame:
+    """Replace each of ``values`` by its sum over the key's rows with an earlier ``time`` (0 without any).
+
+    ``time`` is a whole number and ``stretch`` cuts it into parts that follow one another, such as years.
+    Sums run within a part, and what earlier parts add comes from a table with one row for each,
+    so no task holds more than one part of a key."""
+    rows = df.withColumns({"_stretch": stretch, "_time": time})
+    inside = Window.partitionBy(key, "_stretch").orderBy("_time").rangeBetween(Window.unboundedPreceding, -1)
+    parts = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(key, "_stretch").agg(*(F.sum(v).alias(v) for v in values))
+              .select(key, "_stretch", *(F.coalesce(F.sum(v).over(parts), F.lit(0)).alias(f"_{v}") for v in values)))
+    return (rows.withColumns({v: F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in values})
+            .join(before, [key, "_stretch"]).withColumns({v: F.col(v) + F.col(f"_{v}") for v in values})
+            .drop("_stretch", "_time", *(f"_{v}" for v in values)))

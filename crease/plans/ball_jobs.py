@@ -114,6 +114,11 @@ def partnerships(spark: SparkSession, base: str) -> DataFrame:
 
 # -- careers and seasons -----------------------------------------------------
 
+def player_figures_before_match(spark: SparkSession, base: str) -> DataFrame:
+    """Career figures of every player before each of their matches, so that models can train without knowing the future."""
+    return careers.figures_before_match(current(spark, base), read_table(spark, base, "matches"))
+
+
 def batting_stats(spark: SparkSession, base: str) -> DataFrame:
     """Career batting figures from the feed: runs, balls, outs, average and strike rate."""
     return careers.batting_stats(current(spark, base))

@@ -816,6 +816,27 @@ FROM s"""
 
 REFERENCE_SQL["phase_run_rates"] = PHASE_RUN_RATES_SQL
 
+PLAYER_FIGURES_BEFORE_MATCH_SQL = _with(CURRENT_BALLS_CTE, f"""
+b AS (SELECT cur.*, m.start_at, {BOWLER_WICKET} AS w FROM cur JOIN matches m ON m.match_id = cur.match_id)""", """
+seen AS (SELECT DISTINCT match_id, start_at, unnest([batsman, non_striker, bowler]) AS player_name FROM b)""", """
+bat AS (SELECT s.match_id, s.player_name, sum(b.runs) AS r, count(*) AS n
+        FROM seen s JOIN b ON b.batsman = s.player_name AND b.start_at < s.start_at GROUP BY ALL)""", """
+gone AS (SELECT s.match_id, s.player_name, count(*) AS o
+         FROM seen s JOIN b ON b.player_out = s.player_name AND b.start_at < s.start_at GROUP BY ALL)""", """
+bowl AS (SELECT s.match_id, s.player_name, sum(b.runs) AS rc, count(*) AS nb, count(*) FILTER (WHERE b.w) AS wk
+         FROM seen s JOIN b ON b.bowler = s.player_name AND b.start_at < s.start_at GROUP BY ALL)""", """
+f AS (SELECT s.match_id, s.player_name, s.start_at, coalesce(r, 0) AS r, coalesce(n, 0) AS n, coalesce(o, 0) AS o,
+             coalesce(rc, 0) AS rc, coalesce(nb, 0) AS nb, coalesce(wk, 0) AS wk
+      FROM seen s LEFT JOIN bat USING (match_id, player_name) LEFT JOIN gone USING (match_id, player_name)
+                  LEFT JOIN bowl USING (match_id, player_name) WHERE s.player_name IS NOT NULL)""") + f"""
+SELECT match_id, player_name, start_at, r::BIGINT AS runs, n::BIGINT AS balls, o::BIGINT AS outs,
+       {_half_up('r', 'o')} AS batting_average, {_half_up('100 * r', 'n')} AS strike_rate,
+       rc::BIGINT AS runs_conceded, nb::BIGINT AS balls_bowled, wk::BIGINT AS wickets,
+       {_half_up('rc', 'wk')} AS bowling_average, {_half_up('6 * rc', 'nb')} AS economy_rate
+FROM f"""
+
+REFERENCE_SQL["player_figures_before_match"] = PLAYER_FIGURES_BEFORE_MATCH_SQL
+
 
 def reference_sql() -> dict[str, str]:
     """Query name to its reference statement."""
