@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,10 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 #: A block is closed once it holds so many tokens; a longer document has a block of its own.
 BLOCK_TOKENS = 1 << 17
-REMEMBERED = 600_000
-MARKS = tuple(".,;:!?")
+REMEMBERED = 400_000
+MARKS = ".,;:!?*#$%&"
+#: Letters before this one, the Latin ones, have simple small forms.
+PLAIN_LETTERS = "\u0250"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -59,24 +62,37 @@ def unpack(data: bytes, bits: int, start: int, end: int) -> np.ndarray:
     return np.packbits(wide, axis=1, bitorder="little").view("<u4").ravel()
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letters that byte-level vocabularies write bytes in: printable ones stand for themselves, others come after them."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class WordIds(dict):
     """Ids of each word, as the tokenizers library gives them, encoded when first seen.
 
     The vocabulary drops white space and merges nothing across it, so a text's ids
-    are those of its words in turn."""
+    are those of its words in turn.  It is lower case and cuts marks from letters, so
+    forms of a word share its ids; a word of Latin letters alone is one piece for the merges."""
 
     def __init__(self, model: bytes):
         super().__init__()
         self.library = Tokenizer.from_buffer(model)
+        self.merge, self.byte_letters = self.library.model.tokenize, _byte_letters()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        # The vocabulary is lower case and cuts marks from letters, so forms of a word share its ids.
-        if word[-1:] in MARKS and word[-2:-1].isalpha() and len(word[-2].lower()) == 1:
-            value = self[word[:-1]] + self[word[-1]]
-        elif word.isascii() and word.isalpha() and not word.islower():
-            value = self[word.lower()]
+        letters = word.rstrip(MARKS)
+        if letters.isalpha() and max(letters) < PLAIN_LETTERS and "\u0130" not in letters:
+            if letters != word:
+                value = self[letters] + self[word[len(letters):]]
+            elif not word.islower():
+                value = self[word.lower()]
+            else:
+                spelt = word if word.isascii() else normalize("NFC", word).encode().decode("latin-1").translate(self.byte_letters)
+                value = np.array([token.id for token in self.merge(spelt)], dtype="<u4").tobytes()
         else:
             value = np.array(self.library.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         self[word] = value

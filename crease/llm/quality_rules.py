@@ -19,6 +19,8 @@ from crease.llm.tables import hash_with_later, read
 from crease.session import run_dir, write_table
 
 BUCKETS = 1 << 14
+#: Trusted texts are counted for at most so many documents, those with the smallest hashed ids.
+TRUSTED_ROWS = 20_000
 #: Added to the count of each bucket, as a share of the mean count.
 SMOOTHING = 0.1
 #: The threshold lies below this quantile of the trusted ratios, by so many times the quantile's distance from their median.
@@ -75,10 +77,12 @@ def _bucket(h: Column) -> Column:
 def gram_weights(docs: DataFrame, trusted: DataFrame, text: str = "text") -> list[float]:
     """Log-likelihood ratio of each bucket: documents listed in ``trusted`` (doc_id) against all.
 
-    Counts cover all documents and are summed within tasks before they are shuffled;
-    the result has a fixed length.  Without trusted documents, every weight is 0."""
-    marks = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("_good", F.lit(1))
-    grams = _grams(docs.select("doc_id", text).join(marks, "doc_id", "left"), text)
+    The corpus counts cover all documents, those of trusted text at most ``TRUSTED_ROWS``, so that their ids
+    can be sent to all tasks and texts stay where they are.  Counts are summed within tasks before they are
+    shuffled; the result has a fixed length.  Without trusted documents, every weight is 0."""
+    marks = (trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+             .limit(TRUSTED_ROWS).withColumn("_good", F.lit(1)))
+    grams = _grams(docs.select("doc_id", text).join(F.broadcast(marks), "doc_id", "left"), text)
     counts = (grams.select("_good", F.explode_outer(F.concat("_words", "_pairs")).alias("h")).where("h IS NOT NULL")
               .groupBy(_bucket(F.col("h")).alias("bucket"))
               .agg(F.count("*").alias("raw"), F.count("_good").alias("good")).collect())

@@ -28,7 +28,7 @@ from crease.llm.tables import read, tokenizer_file
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Chunks of text whose ids a task remembers; the memory is emptied when full.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 
 class PrefixTableEncoder(dict):
@@ -54,7 +54,8 @@ class PrefixTableEncoder(dict):
         self.halves = {p: self._halves(p) for p in sorted(self.order, key=len)}
         ranks = Counter(self.order.values())
         self.tied = {p for p, r in self.order.items() if ranks[r] > 1}
-        self.unknown = re.compile("([^" + re.escape("".join(p for p in self.codes if len(p) == 1)) + "]+)")
+        self.known = {p for p in self.codes if len(p) == 1}
+        self.unknown = re.compile("([^" + re.escape("".join(sorted(self.known))) + "]+)")
         self.automaton = ahocorasick.Automaton()
         for piece in self.codes:
             if len(piece) == 1 or self.halves[piece]:
@@ -64,7 +65,7 @@ class PrefixTableEncoder(dict):
         inner = {b for piece in self.codes for a, b in zip(piece, piece[1:]) if a != b}
         marks = re.escape("".join(m for m in ".,;:!?" if m not in inner)) or "\n"
         self.chunks = re.compile(f" *[^ \n{marks}]+|[{marks}][^ \n{marks}]*|\n| +")
-        self.compatible = lru_cache(maxsize=500_000)(self._compatible)
+        self.compatible = lru_cache(maxsize=200_000)(self._compatible)
 
     def _merge(self, parts: list[str], most: int, down_to: int = 1) -> list[str]:
         """Merge neighbours as long as their joined piece ranks ``most`` or before, best rank first."""
@@ -119,8 +120,9 @@ class PrefixTableEncoder(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         ids: list[bytes] = []
+        text = chunk.replace(" ", SPACE)
         # Characters outside the vocabulary never merge and are spelt in bytes.
-        for i, run in enumerate(self.unknown.split(chunk.replace(" ", SPACE))):
+        for i, run in enumerate([text] if self.known.issuperset(text) else self.unknown.split(text)):
             ids += [self.byte_codes[b] for b in run.encode("utf-8", "replace")] if i % 2 else self._from_table(run)
         if len(self) >= REMEMBERED:
             self.clear()
@@ -141,42 +143,28 @@ def _encoder(model: bytes) -> PrefixTableEncoder:
     return PrefixTableEncoder(model)
 
 
-def encode_texts(text: Column, model: bytes) -> Column:
-    """Token ids of whole texts as binary, each id a little-endian unsigned 32-bit integer.
+def code_texts(text: Column, model: bytes) -> Column:
+    """Whole texts as ``ids`` (binary, each a little-endian unsigned 32-bit integer) and the text ``decoded`` from them.
 
-    Equal to the sentencepiece library's ids with begin and end ids.  Null and
-    empty texts give these two alone."""
+    Ids equal those of the sentencepiece library with begin and end ids.  Null and empty texts give
+    these two alone and decode to an empty text.  Both are made in one step, so that a task has one Python worker."""
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded string")
+    def code(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(model)
         for part in texts:
-            yield pd.Series([encoder.encode(t) for t in part], dtype=object)
+            ids = [encoder.encode(t) for t in part]
+            yield pd.DataFrame({"ids": ids, "decoded": [encoder.library.decode(np.frombuffer(i, dtype="<u4").tolist()) for i in ids]})
 
-    return encode(text)
-
-
-def decode_ids(ids: Column, model: bytes) -> Column:
-    """Texts of token ids in the form :func:`encode_texts` gives; null ids give an empty text."""
-
-    @F.pandas_udf("string")
-    def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        library = _encoder(model).library
-        for part in parts:
-            yield pd.Series([library.decode(np.frombuffer(i, dtype="<u4").tolist()) if i else "" for i in part],
-                            dtype=object)
-
-    return decode(ids)
+    return code(text)
 
 
 def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """One row per row of ``docs``: doc_id, ids (binary), n_tokens and the decoded text.
 
     Only ``doc_id`` and ``text`` are read; other columns, whatever their names, are left out."""
-    model = tokenizer_file(VOCABULARY, tokenizer_dir)
-    coded = docs.select("doc_id", encode_texts(F.col("text"), model).alias("ids"))
-    return coded.select("doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                        decode_ids(F.col("ids"), model).alias("decoded"))
+    coded = docs.select("doc_id", code_texts(F.col("text"), tokenizer_file(VOCABULARY, tokenizer_dir)).alias("coded"))
+    return coded.select("doc_id", "coded.ids", (F.length("coded.ids") / 4).cast("long").alias("n_tokens"), "coded.decoded")
 
 
 def encode_documents(spark: SparkSession, base: str) -> DataFrame:
