@@ -2,9 +2,12 @@
 
 A node is a distinct sequence of first turns.  The trie is found from its deepest nodes
 up: the nodes of one depth lose their last turn, meet there with the conversations that
-end at that depth, and are grouped anew.  Each pass thus finds the nodes of a depth and
-adds up, from those below, what lies under them.  There is one pass for each turn of the
-longest conversation.
+join at that depth, and are grouped anew.  Each pass thus finds the nodes of a depth and
+adds up, from those below, what lies under them.
+
+The turns that a conversation shares with no other form a single branch, which is cut off
+in one go.  So there is one pass for each turn of the longest opening that different
+conversations share, however long the longest of them is.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.session import run_dir, write_table
@@ -81,6 +84,26 @@ def _equal_conversations(paths: DataFrame) -> DataFrame:
             .mapInArrow(_hashed, f"path {PATH}, n bigint, conv_id bigint, ends string"))
 
 
+def _with_shared(ended: DataFrame, folder: str) -> DataFrame:
+    """Add ``shared``: how many first turns a distinct conversation has in common with any other.
+
+    Sorted by their turns, conversations have most in common with a neighbour.  Rows at the edge of a task
+    find theirs in a table with the first and last row of each task."""
+    task = F.shiftright("place", 33).alias("task")
+    rows = write_table(ended.repartitionByRange("path").sortWithinPartitions("path")
+                       .withColumn("place", F.monotonically_increasing_id()), f"{folder}/sorted").withColumn("task", task)
+    tasks = Window.orderBy("task")
+    edges = (rows.groupBy("task").agg(F.min_by("path", "place").alias("first"), F.max_by("path", "place").alias("last"))
+             .select("task", F.lag("last").over(tasks).alias("above"), F.lead("first").over(tasks).alias("below")))
+    keys = lambda path: F.transform(path, lambda p: p["key"])
+    # A key stands for all turns up to it, so paths part where their keys begin to differ.
+    common = lambda other: F.coalesce(F.size(F.array_intersect(keys(F.col("path")), keys(other))), F.lit(0))
+    near = Window.partitionBy("task").orderBy("place")
+    return (rows.withColumn("before", F.lag("path").over(near)).withColumn("after", F.lead("path").over(near)).join(edges, "task")
+            .withColumn("shared", F.greatest(common(F.coalesce("before", "above")), common(F.coalesce("after", "below"))))
+            .select("path", "n", "conv_id", "ends", "shared"))
+
+
 def prefix_trie(conversations: DataFrame) -> DataFrame:
     """One row per node of the trie over ``conversations`` (conv_id, turns as in :func:`keyed_turns`).
 
@@ -92,36 +115,50 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
 
     Conversation ids are distinct whole numbers.  One without turns (null or none) ends at the root; no
     conversations give no root.  Other columns are not read."""
-    folder = run_dir(conversations.sparkSession, "conversation-trie")
+    spark = conversations.sparkSession
+    folder = run_dir(spark, "conversation-trie")
     paths = conversations.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("bigint").alias("conv_id"), _path(F.coalesce("turns", F.array().cast(PATH))).alias("path"))
-    ended = write_table(_equal_conversations(paths).withColumn("depth", F.size("path")), f"{folder}/ended", ["depth"])
-    deepest = ended.agg(F.max("depth")).first()[0]
-    own = F.coalesce(F.try_element_at("path", F.lit(-1))["chars"], F.lit(0))
-    none, below = F.lit(0).cast("bigint"), None
+    whole = write_table(_with_shared(_equal_conversations(paths), folder), f"{folder}/conversations")
+    size, none = F.size("path"), F.lit(0).cast("bigint")
+    own = lambda path: F.coalesce(F.try_element_at(path, F.lit(-1))["chars"], F.lit(0))
+    under = lambda depth: (F.col("n") - 1) * F.aggregate(F.slice("path", depth + 1, size), none, lambda total, p: total + p["chars"])
+    key = lambda depth: F.coalesce(F.try_element_at("path", F.nullif(depth, F.lit(0)))["key"], F.lit(""))
+
+    branches = whole.where(size > F.col("shared")).select("conv_id", F.inline(F.transform(
+        F.sequence(F.col("shared") + 1, size), lambda d: F.struct(
+            d.alias("depth"), key(d).alias("key"), key(d - 1).alias("parent"), F.col("n").alias("n_convs"),
+            (d < size).cast("bigint").alias("n_children"), F.lit(1).cast("bigint").alias("n_leaves"),
+            under(d - 1).alias("saved_tokens"), F.when(d == size, F.col("ends")).alias("ends")))))
+    cut = (size > F.col("shared")).cast("bigint")
+    joining = write_table(whole.select(F.slice("path", F.lit(1), F.col("shared")).alias("path"), "n", "conv_id",
+                                       F.when(cut == 0, F.col("ends")).alias("ends"), cut.alias("child"), cut.alias("leaves"),
+                                       under(F.col("shared")).alias("saved"), F.col("shared").alias("depth")), f"{folder}/joining", ["depth"])
+    deepest = joining.agg(F.max("depth")).first()[0]
+    below = None
     for depth in range(-1 if deepest is None else deepest, -1, -1):
-        here = ended.where(F.col("depth") == depth).select(
-            "path", "n", "conv_id", "ends", none.alias("child"), none.alias("leaves"), none.alias("saved"))
+        here = joining.where(F.col("depth") == depth).drop("depth")
         if below is not None:
             here = here.union(below.select(F.slice("path", 1, depth), "n_convs", "conv_id", F.lit(None), F.lit(1), "n_leaves", "saved_tokens"))
         nodes = here.groupBy("path").agg(
             F.min("conv_id").alias("conv_id"), F.sum("n").alias("n_convs"), F.sum("child").alias("n_children"),
             F.greatest(F.sum("leaves"), F.lit(1)).alias("n_leaves"), F.sum("saved").alias("saved"), F.max("ends").alias("ends"))
-        below = write_table(nodes.withColumn("saved_tokens", F.col("saved") + (F.col("n_convs") - 1) * own).drop("saved"),
+        below = write_table(nodes.withColumn("saved_tokens", F.col("saved") + (F.col("n_convs") - 1) * own("path")).drop("saved"),
                             f"{folder}/nodes/depth={depth}")
     if below is None:
-        return conversations.sparkSession.createDataFrame([], "conv_id bigint, depth int, parent_conv_id bigint, n_convs bigint, "
-                                                              "n_children bigint, n_leaves bigint, saved_tokens bigint, ends string")
-    return _with_parents(conversations.sparkSession.read.parquet(f"{folder}/nodes"), below.first()["conv_id"])
+        return spark.createDataFrame([], "conv_id bigint, depth int, parent_conv_id bigint, n_convs bigint, "
+                                         "n_children bigint, n_leaves bigint, saved_tokens bigint, ends string")
+    found = spark.read.parquet(f"{folder}/nodes")
+    found = found.select("conv_id", "depth", key(F.col("depth")).alias("key"), key(F.col("depth") - 1).alias("parent"), *branches.columns[4:])
+    return _with_parents(found.union(branches), below.first()["conv_id"])
 
 
 def _with_parents(nodes: DataFrame, least: int) -> DataFrame:
     """Nodes with the conv_id of their parent; ``least`` is the root's."""
-    key = lambda back: F.try_element_at("path", F.lit(-back))["key"]
     named = nodes.withColumn("ends", F.coalesce("ends", F.lit(NO_IDS)))
-    parents = nodes.where("depth > 0 AND n_children > 0").select(key(1).alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    parents = nodes.where("depth > 0 AND n_children > 0").select(F.col("key").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     # All first turns hang on the root, so they are not joined with it.
-    deep = named.where("depth > 1").withColumn("parent", key(2)).join(parents, "parent")
+    deep = named.where("depth > 1").join(parents, "parent")
     high = named.where("depth <= 1").withColumn("parent_conv_id", F.when(F.col("depth") == 1, F.lit(least)))
     shown = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends"]
     return deep.select(shown).union(high.select(shown))
