@@ -120,6 +120,10 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     paths = conversations.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("bigint").alias("conv_id"), _path(F.coalesce("turns", F.array().cast(PATH))).alias("path"))
     whole = write_table(_with_shared(_equal_conversations(paths), folder), f"{folder}/conversations")
+    deepest = whole.agg(F.max("shared")).first()[0]
+    if deepest is None:
+        return spark.createDataFrame([], "conv_id bigint, depth int, parent_conv_id bigint, n_convs bigint, "
+                                         "n_children bigint, n_leaves bigint, saved_tokens bigint, ends string")
     size, none = F.size("path"), F.lit(0).cast("bigint")
     own = lambda path: F.coalesce(F.try_element_at(path, F.lit(-1))["chars"], F.lit(0))
     under = lambda depth: (F.col("n") - 1) * F.aggregate(F.slice("path", depth + 1, size), none, lambda total, p: total + p["chars"])
@@ -134,9 +138,8 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
     joining = write_table(whole.select(F.slice("path", F.lit(1), F.col("shared")).alias("path"), "n", "conv_id",
                                        F.when(cut == 0, F.col("ends")).alias("ends"), cut.alias("child"), cut.alias("leaves"),
                                        under(F.col("shared")).alias("saved"), F.col("shared").alias("depth")), f"{folder}/joining", ["depth"])
-    deepest = joining.agg(F.max("depth")).first()[0]
     below = None
-    for depth in range(-1 if deepest is None else deepest, -1, -1):
+    for depth in range(deepest, -1, -1):
         here = joining.where(F.col("depth") == depth).drop("depth")
         if below is not None:
             here = here.union(below.select(F.slice("path", 1, depth), "n_convs", "conv_id", F.lit(None), F.lit(1), "n_leaves", "saved_tokens"))
@@ -145,9 +148,6 @@ def prefix_trie(conversations: DataFrame) -> DataFrame:
             F.greatest(F.sum("leaves"), F.lit(1)).alias("n_leaves"), F.sum("saved").alias("saved"), F.max("ends").alias("ends"))
         below = write_table(nodes.withColumn("saved_tokens", F.col("saved") + (F.col("n_convs") - 1) * own("path")).drop("saved"),
                             f"{folder}/nodes/depth={depth}")
-    if below is None:
-        return spark.createDataFrame([], "conv_id bigint, depth int, parent_conv_id bigint, n_convs bigint, "
-                                         "n_children bigint, n_leaves bigint, saved_tokens bigint, ends string")
     found = spark.read.parquet(f"{folder}/nodes")
     found = found.select("conv_id", "depth", key(F.col("depth")).alias("key"), key(F.col("depth") - 1).alias("parent"), *branches.columns[4:])
     return _with_parents(found.union(branches), below.first()["conv_id"])
