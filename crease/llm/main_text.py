@@ -162,10 +162,13 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 
 
 def _main_text(lines: list[Line], nearest: list[Line]) -> str:
+    """All lines but those shared with the nearest page and those left out; the article keeps its shared lines.
+
+    A page without a neighbour to compare with gives its article alone, or all it has if it marks none."""
+    if not nearest and any(x.article and not x.left_out for x in lines):
+        return " ".join(x.text for x in lines if x.article and not x.left_out)
     template = shared_lines([x.text for x in lines], [x.text for x in nearest])
-    marked = any(x.article and not x.left_out for x in lines)
-    return " ".join(x.text for i, x in enumerate(lines)
-                    if not x.left_out and (x.article if marked else i not in template))
+    return " ".join(x.text for i, x in enumerate(lines) if not x.left_out and (x.article or i not in template))
 
 
 def _with_nearest(pages: Iterable[tuple]) -> Iterator[tuple]:
@@ -193,8 +196,8 @@ def _nearest(page: tuple, *others: tuple | None) -> list[Line]:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``pages`` (page_id, url, html): page_id, url, text.
 
-    A page that marks an article gives its whole text, repeated lines included; any other
-    page gives the lines that the nearest page with another text lacks.  Null or empty pages, and pages of
+    A page gives the lines that the nearest page with another text lacks, and the whole
+    article if it marks one, shared lines included.  Null or empty pages, and pages of
     nothing but template, give an empty text.  A null URL counts as one site without paths.
     Rows are spread by ranges of host, path and id, so that a large site fills many tasks;
     a page's nearest one is sought in its range.  Other columns are not read."""
