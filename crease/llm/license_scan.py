@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.llm.tables import literal_rows, read
+from crease.llm.tables import literal_rows, read, set_aside
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that are always reported wherever their words stand together.
@@ -139,6 +139,7 @@ def scan_licenses(docs: DataFrame, rules: DataFrame, text: str = "text") -> Data
     Null texts count as empty.  A text without phrases has null first and last words,
     empty labels and score 0; the score is the confidence of its best detection.
     Equal texts are scanned once.  Columns of ``docs`` with added names are replaced."""
+    docs, restored = set_aside(docs, [text])
     keywords = F.array(*(F.lit(k) for k in sorted({r[0] for r in signature_rules()})))
     words = F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS, " "))
     phrase = f"(?<= )(?:{'|'.join(BASE_PHRASES)})(?= )"
@@ -147,7 +148,8 @@ def scan_licenses(docs: DataFrame, rules: DataFrame, text: str = "text") -> Data
     to_first = F.regexp_extract("_norm", f"(?s)^(.*?){phrase}", 1)
     found = F.array_compact(F.array(*(F.when(F.contains(norm, F.lit(f" {p} ")), F.lit(label))
                                       for p, label in BASE_PHRASES.items())))
-    spread = [f.name for f in docs.schema.fields if isinstance(f.dataType, (T.StringType, T.NumericType))]
+    # One number, an id most likely, tells copies of a text apart.
+    spread = [text, *[f.name for f in docs.schema.fields if isinstance(f.dataType, T.NumericType)][:1]]
     counted = (docs.withColumn("_norm", F.when(words == "", F.lit(" ")).otherwise(F.concat(F.lit(" "), words, F.lit(" "))))
                .withColumn("_base", found)
                .withColumn("_has", F.rlike("_norm", F.lit(f" (?:{'|'.join(sorted({r[0] for r in signature_rules()}))}) ")))
@@ -166,11 +168,11 @@ def scan_licenses(docs: DataFrame, rules: DataFrame, text: str = "text") -> Data
                 .agg(F.collect_set("label").alias("_labels"), F.max(confidence).alias("_score")))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     empty = F.array().cast("array<string>")
-    return (counted.join(labelled, "_key", "left")
-            .withColumns({"base_labels": joined(F.col("_base")),
-                          "labels": joined(F.concat("_base", F.coalesce("_labels", empty))),
-                          "score": F.coalesce("_score", F.when(n_base > 0, CONFIDENCE[3]), F.lit(0.0))})
-            .drop("_norm", "_base", "_has", "_key", "_labels", "_score"))
+    return restored(counted.join(labelled, "_key", "left")
+                    .withColumns({"base_labels": joined(F.col("_base")),
+                                  "labels": joined(F.concat("_base", F.coalesce("_labels", empty))),
+                                  "score": F.coalesce("_score", F.when(n_base > 0, CONFIDENCE[3]), F.lit(0.0))})
+                    .drop("_norm", "_base", "_has", "_key", "_labels", "_score"))
 
 
 def scan_document_licenses(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.tables import hash_with_later, read
+from crease.llm.tables import hash_with_later, read, set_aside
 from crease.session import run_dir, write_table
 
 BUCKETS = 1 << 14
@@ -101,24 +101,25 @@ def with_quality_rules(docs: DataFrame, weights: list[float], text: str = "text"
 
     Null texts count as empty; a text without words has ratio 0 and fails for its
     length.  Columns of ``docs`` with the same names are replaced."""
+    docs, restored = set_aside(docs, ["doc_id", text])
     table = F.lit(np.array(weights))
     add = lambda total, h: total + F.get(table, _bucket(h))
     own = _text(text)
     lines = F.filter(F.split(own, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     n = F.size("_words")
     grams = _grams(docs, text).withColumn("_windows", hash_with_later(F.col("_pairs"), F.col("_words"), 2))
-    return (_with_repeated_words(grams, "_windows")
-            .withColumns({
-                "n_words": n.cast("long"),
-                "word_chars": F.length(F.regexp_replace(own, SPACES, "")).cast("long"),
-                "n_symbols": (F.length(own) - F.length(F.translate(own, SYMBOLS, ""))).cast("long"),
-                "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-                "likelihood_ratio": F.aggregate("_pairs", F.aggregate("_words", F.lit(0.0), add), add)
-                / F.greatest(F.size("_words") + F.size("_pairs"), F.lit(1)),
-            })
-            .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
-                        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-            .drop("_words", "_pairs", "_windows"))
+    return restored(_with_repeated_words(grams, "_windows")
+                    .withColumns({
+                        "n_words": n.cast("long"),
+                        "word_chars": F.length(F.regexp_replace(own, SPACES, "")).cast("long"),
+                        "n_symbols": (F.length(own) - F.length(F.translate(own, SYMBOLS, ""))).cast("long"),
+                        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+                        "likelihood_ratio": F.aggregate("_pairs", F.aggregate("_words", F.lit(0.0), add), add)
+                        / F.greatest(F.size("_words") + F.size("_pairs"), F.lit(1)),
+                    })
+                    .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
+                                | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+                    .drop("_words", "_pairs", "_windows"))
 
 
 def least_ratio(judged: DataFrame, trusted: DataFrame) -> float:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.components import components
-from crease.llm.tables import read
+from crease.llm.tables import read, set_aside
 from crease.session import run_dir, write_table
 
 SHINGLE_WORDS = 3
@@ -132,11 +132,12 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
 
     Rows without an id come last, and a hash of the text tells apart rows with the same id or
     none.  Rows repeating both id and text collapse to one; columns stay as they are."""
+    docs, restored = set_aside(docs, ["doc_id", "text"])
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text"))
     named = docs.withColumn("_row", row)
     first = (near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
              .select(F.col("component_id").alias("_first")).distinct())
-    return named.join(first, F.col("_row") == F.col("_first"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return restored(named.join(first, F.col("_row") == F.col("_first"), "left_semi").dropDuplicates(["_row"]).drop("_row"))
 
 
 def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

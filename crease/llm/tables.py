@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,20 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
+def set_aside(docs: DataFrame, used: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with all columns but ``used`` named by number, and a function that gives a result their names back.
+
+    So no column that an operator makes meanwhile can clash with one of its caller.  Of two columns
+    with one name in the end, the operator's stays."""
+    numbered = {c: f"column {i}" for i, c in enumerate(docs.columns) if c not in used}
+    names = {n: c for c, n in numbered.items()}
+
+    def restored(result: DataFrame) -> DataFrame:
+        return result.select(*(F.col(f"`{c}`").alias(names.get(c, c)) for c in result.columns if names.get(c) not in result.columns))
+
+    return docs.withColumnsRenamed(numbered), restored
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], names: Sequence[str]) -> DataFrame:
     """A fixed table as a constant of the plan, so that no Python runs to produce it."""
     structs = [F.struct(*(F.lit(v).alias(n) for n, v in zip(names, row))) for row in rows]

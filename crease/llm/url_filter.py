@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.tables import literal_rows, read
+from crease.llm.tables import literal_rows, read, set_aside
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PREFIX_HEX_DIGITS = 8
@@ -62,6 +62,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     null rule.  Rows are never dropped or merged; columns of ``pages`` that are
     named like an added one are replaced.  An empty rule table is fine.
     """
+    pages, restored = set_aside(pages, [url])
     named = rules.select("rule", "verdict").where("rule IS NOT NULL AND verdict IS NOT NULL").distinct()
     size = named.agg(F.max(F.size(F.split(F.substring_index("rule", "/", 1), r"\."))),
                      F.max(F.size(F.split("rule", "/")) - 1)).first()
@@ -81,10 +82,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
              .groupBy("url").agg(F.max(F.struct(F.length("rule").alias("size"), "verdict", "rule")).alias("best"))
              .select(F.col("url").alias("_judged_url"), F.col("best.rule").alias("_rule"),
                      F.col("best.verdict").alias("_verdict")))
-    return (pages.join(found, F.col(url) == F.col("_judged_url"), "left")
-            .withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url)), "rule": F.col("_rule"),
-                          "verdict": F.coalesce("_verdict", F.lit(default))})
-            .drop("_judged_url", "_rule", "_verdict"))
+    return restored(pages.join(found, F.col(url) == F.col("_judged_url"), "left")
+                    .withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url)), "rule": F.col("_rule"),
+                                  "verdict": F.coalesce("_verdict", F.lit(default))})
+                    .drop("_judged_url", "_rule", "_verdict"))
 
 
 def filter_page_urls(spark: SparkSession, base: str) -> DataFrame:
