@@ -144,4 +144,5 @@ def judge_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = read(spark, base, "documents").select("doc_id", "text")
     trusted = read(spark, base, "labels").where("quality = 1")
     judged = with_quality_rules(docs, gram_weights(docs, trusted)).drop("text")
-    return with_verdict(write_table(judged, run_dir(spark, "quality-rules")), trusted)
+    return (with_verdict(write_table(judged, run_dir(spark, "quality-rules")), trusted)
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likelihood_ratio"))
