@@ -5,24 +5,17 @@ at least 0.8.  Shingles of a line are ordered from rare to common; two matching
 lines then share one among their first few, and the place of that one and the
 sizes of the sets rule out most other pairs before the sets are compared.
 
-Tasks hash whole batches of lines at once with numpy; Spark groups and joins the
-hashes.
+All work is done by built-in functions.  Arrays are exploded with the outer form of
+``explode``, as the plain one adds a filter that computes them a second time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from decimal import Decimal
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from crease.llm.tables import read
 from crease.session import run_dir, write_table
@@ -31,164 +24,76 @@ SIMILARITY = 0.8
 SHINGLE_WORDS = 5
 #: Shingles are counted in so many buckets (2 to this power) to tell common ones from rare ones.
 BUCKET_BITS = 14
-#: Whole texts are hashed together until they have so many bytes.
-CHUNK_BYTES = 1 << 18
-
-_RANDOM = np.random.default_rng(20)
-#: A random number for each byte, and odd ones for the words of a shingle and the two halves of a digest.
-BYTE_VALUES = _RANDOM.integers(0, 1 << 64, 256, dtype=np.uint64)
-WORD_FACTORS = _RANDOM.integers(0, 1 << 64, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
-DIGEST_STEPS = _RANDOM.integers(0, 1 << 64, 2, dtype=np.uint64) | np.uint64(1)
-IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-POWER = 0x9E3779B97F4A7C1B
-
-
-class Lines(NamedTuple):
-    """Lines with words: document, number there, words in the line, and hashes of all words in turn."""
-
-    docs: np.ndarray
-    numbers: np.ndarray
-    sizes: np.ndarray
-    words: np.ndarray
-
-
-@lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of an odd number and their inverses, modulo 2**64."""
-    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n - 1, x, dtype=np.uint64)]) for x in (POWER, pow(POWER, -1, 1 << 64)))
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """Each value with all its bits stirred."""
-    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-
-
-def _word_hashes(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of each word of a text that ends with white space.
-
-    Bytes times powers are summed up once over the text; a word's part of the sum, divided
-    by the power at its start, doesn't depend on where the word stands."""
-    edges = np.flatnonzero(np.diff(IS_SPACE[raw], prepend=True))
-    starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(max(2 * CHUNK_BYTES, 1 << len(raw).bit_length()))
-    sums = np.cumsum(BYTE_VALUES[raw] * up[:len(raw)])
-    return _mixed((sums[ends - 1] - sums[starts] + BYTE_VALUES[raw[starts]] * up[starts]) * down[starts]), starts
-
-
-def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Lines]:
-    """The lines of (doc_id, text), in lower case; where a third column lists line numbers, of those only."""
-    for batch in batches:
-        ids = batch.column(0).to_numpy()
-        # Every text gets a line end, so that words and lines never run on into the next text.
-        texts = pc.binary_join_element_wise(pc.utf8_lower(pc.fill_null(batch.column(1), "")), "", "\n")
-        ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
-        first = 0
-        while first < len(ids):
-            begin = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, begin + CHUNK_BYTES, "right")))
-            raw = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[begin:ends[last - 1]]
-            words, starts = _word_hashes(raw)
-            breaks = np.flatnonzero(raw == ord("\n"))
-            sizes = np.diff(np.searchsorted(starts, breaks), prepend=0)
-            text_ends = np.searchsorted(breaks, ends[first:last] - begin - 1) + 1
-            many = np.diff(text_ends, prepend=0)
-            rows = np.repeat(np.arange(first, last), many)
-            numbers = np.arange(len(breaks)) - np.repeat(text_ends - many, many)
-            wanted = sizes > 0
-            if batch.num_columns > 2:
-                chosen = batch.column(2).slice(first, last - first)
-                listed = np.repeat(np.arange(first, last), pc.list_value_length(chosen).to_numpy())
-                wanted &= np.isin(rows << 32 | numbers, listed << 32 | chosen.flatten().to_numpy())
-            yield Lines(ids[rows[wanted]], numbers[wanted], sizes[wanted], words[np.repeat(wanted, sizes)])
-            first = last
-
-
-def _shingles(lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of five words, and the index of the line each is from.
+#: Characters other than blanks and line ends that part words.
+SPACES = "\t\v\f\r"
 
-    A line of fewer words has one shingle, of all its words."""
-    # Zeros after each line fill up the shingle of a short one.
-    fill, each = SHINGLE_WORDS - 1, np.arange(len(lines.sizes))
-    words = np.zeros(len(lines.words) + fill * len(each), dtype=np.uint64)
-    words[np.arange(len(lines.words)) + np.repeat(fill * each, lines.sizes)] = lines.words
-    runs = sum(words[k:len(words) - fill + k] * factor for k, factor in enumerate(WORD_FACTORS))
-    many = np.maximum(lines.sizes - fill, 1)
-    begins = np.cumsum(lines.sizes + fill) - lines.sizes - fill
-    return runs[np.arange(many.sum()) + np.repeat(begins - np.cumsum(many) + many, many)], np.repeat(each, many)
-
-
-def _sets(values: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of each owner in ascending order."""
-    order = np.argsort(values)
-    # Small whole numbers are sorted by radix.
-    order = order[np.argsort(owner[order].astype(np.min_scalar_type(len(owner))), kind="stable")]
-    values, owner = values[order], owner[order]
-    new = np.ones(len(values), dtype=bool)
-    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
-    return values[new], owner[new]
 
+class Corpus(NamedTuple):
+    """What one pass over all lines tells: rank of each bucket, rarest first, and the range of places."""
 
-def _digests(lines: Lines) -> list[np.ndarray]:
-    """Two numbers that stand for all words of a line in their order."""
-    begins = np.cumsum(lines.sizes) - lines.sizes
-    at = (np.arange(len(lines.words)) - np.repeat(begins, lines.sizes) + 1).astype(np.uint64)
-    return [np.add.reduceat(_mixed(lines.words + at * step), begins).view(np.int64) if len(begins) else begins for step in DIGEST_STEPS]
+    ranks: list[int]
+    first_doc: int
+    last_doc: int
+    last_line: int
 
 
-def _lists(values: np.ndarray, owner: np.ndarray, owners: int) -> pa.ListArray:
-    ends = np.cumsum(np.bincount(owner, minlength=owners))
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values.view(np.int64)))
+def _text_lines(text: str) -> Column:
+    """The lines of a text in lower case, with blanks as the only white space."""
+    lower = F.lower(text)
+    odd = [F.contains(F.col(text), F.lit(c)) for c in SPACES]
+    return F.split(F.when(odd[0] | odd[1] | odd[2] | odd[3], F.translate(lower, SPACES, " " * len(SPACES))).otherwise(lower), "\n")
 
 
-def _rarity(texts: DataFrame) -> np.ndarray:
-    """The rank of each bucket by how many shingles of all lines fall into it, rarest first."""
-    buckets = 1 << BUCKET_BITS
+def _shingled(lines: DataFrame) -> DataFrame:
+    """``lines`` with hashes of the words of ``line`` and of all runs of five words.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, dtype=np.int64)
-        for lines in _lines(batches):
-            counts += np.bincount((_shingles(lines)[0] % buckets).astype(np.int64), minlength=buckets)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["bucket", "n"])
+    A line of fewer words has one shingle, of all its words."""
+    words = F.transform(F.array_remove(F.split("line", " "), ""), lambda word: F.xxhash64(word))
+    runs = F.slice("words", F.lit(1), F.greatest(F.size("words") - (SHINGLE_WORDS - 1), F.lit(1)))
+    # Missing words after the end of a short line don't change a hash.
+    return lines.withColumn("words", words).drop("line").withColumn("shingles", F.transform(
+        runs, lambda word, i: F.xxhash64(word, *[F.get("words", i + k) for k in range(1, SHINGLE_WORDS)])))
 
-    found = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
-    counts, ranks = np.zeros(buckets, dtype=np.int64), np.empty(buckets, dtype=np.uint64)
-    counts[[r["bucket"] for r in found]] = [r["n"] for r in found]
-    ranks[np.argsort(counts, kind="stable")] = np.arange(buckets)
-    return ranks
 
+def _bucket(shingle: Column) -> Column:
+    return shingle.bitwiseAND(F.lit((1 << BUCKET_BITS) - 1))
 
-def _rare_shingles(ranks: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each line: doc_id, line_no, a digest of its words, size of its set, and its rarest shingles in order.
 
-    These are as many as a matching line can't all lack.  The rank of a shingle's bucket leads its number."""
-    room = np.uint64(63 - BUCKET_BITS)
+def _survey(lines: DataFrame) -> Corpus:
+    """Count the shingles of all lines in buckets."""
+    found = (_shingled(lines).select("doc_id", "line_no", F.explode_outer("shingles").alias("shingle"))
+             .groupBy(_bucket(F.col("shingle")).alias("bucket"))
+             .agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("line_no").alias("line"))
+             .collect())
+    counts = {r["bucket"]: r["n"] for r in found}
+    ranks = [0] * (1 << BUCKET_BITS)
+    for rank, bucket in enumerate(sorted(range(len(ranks)), key=lambda b: counts.get(b, 0))):
+        ranks[bucket] = rank
+    return Corpus(ranks, min((r["first"] for r in found), default=0), max((r["last"] for r in found), default=0),
+                  max((r["line"] for r in found), default=0))
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lines in _lines(batches):
-            runs, owner = _shingles(lines)
-            tokens, owner = _sets(ranks[runs % len(ranks)] << room | runs >> np.uint64(64) - room, owner)
-            sizes = np.bincount(owner, minlength=len(lines.sizes))
-            at = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
-            first = at <= (sizes - np.ceil(sizes * SIMILARITY - 1e-9))[owner]
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (lines.docs, lines.numbers.astype(np.int32), *_digests(lines), sizes.astype(np.int32))),
-                 _lists(tokens[first], owner[first], len(sizes))], ["doc_id", "line_no", "digest", "digest_2", "size", "tokens"])
 
-    return rare
+def _place(corpus: Corpus) -> Column:
+    """One number that orders lines by document, then from top to bottom: a long where all places fit, else a decimal."""
+    lines = corpus.last_line + 1
+    if (corpus.last_doc - corpus.first_doc + 1) * lines < 1 << 63:
+        return (F.col("doc_id") - F.lit(corpus.first_doc)) * F.lit(lines).cast("long") + F.col("line_no")
+    return F.col("doc_id").cast("decimal(20,0)") * F.lit(lines).cast("decimal(10,0)") + F.col("line_no")
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All different shingles of the listed lines: doc_id, line_no, shingles."""
-    for lines in _lines(batches):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(lines.docs), pa.array(lines.numbers.astype(np.int32)), _lists(*_sets(*_shingles(lines)), len(lines.docs))], ["doc_id", "line_no", "shingles"])
+def _rare_shingles(lines: DataFrame, corpus: Corpus) -> DataFrame:
+    """For each line: doc_id, line_no, place, a digest of its words, size of its set, and its rarest shingles in order.
 
-
-def _place() -> Column:
-    """One number that orders lines by document, then from top to bottom."""
-    return F.col("doc_id").cast("decimal(20,0)") * F.lit(Decimal(1 << 31)) + F.col("line_no")
+    These are as many as a matching line can't all lack.  The rank of a shingle's bucket leads its number."""
+    ranks = F.lit(np.array(corpus.ranks))
+    room = 63 - BUCKET_BITS
+    ranked = F.transform("shingles", lambda s: F.shiftleft(F.get(ranks, _bucket(s).cast("int")), room)
+                         .bitwiseOR(F.shiftrightunsigned(s, 64 - room)))
+    size = F.size("tokens")
+    return (_shingled(lines).withColumn("tokens", F.sort_array(F.array_distinct(ranked)))
+            .select("doc_id", "line_no", _place(corpus).alias("place"), F.xxhash64("words").alias("digest"),
+                    F.xxhash64(F.lit(1), "words").alias("digest_2"), size.alias("size"),
+                    F.slice("tokens", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("tokens")))
 
 
 def _needed(a: Column, b: Column) -> Column:
@@ -196,6 +101,17 @@ def _needed(a: Column, b: Column) -> Column:
     return F.ceil(SIMILARITY / (1 + SIMILARITY) * (a + b) - 1e-9)
 
 
+def _whole_sets(places: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """All different shingles of the lines at these places: place, shingles."""
+    chosen = (lines.select("doc_id", "line_no", "place").join(places, "place", "left_semi")
+              .groupBy("doc_id").agg(F.collect_set(F.struct("line_no", "place")).alias("chosen")))
+    # The lines are bound to a name first, so that a text is split once.
+    picked = F.transform(F.array(_text_lines("text")), lambda all_lines: F.transform("chosen", lambda c: F.struct(
+        c["place"].alias("place"), F.get(all_lines, c["line_no"]).alias("line"))))[0]
+    return (_shingled(texts.join(chosen, "doc_id").select(F.explode_outer(picked).alias("at")).select("at.place", "at.line"))
+            .select("place", F.array_distinct("shingles").alias("shingles")))
+
+
 def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The later lines of those pairs (place, first) whose whole sets are similar enough."""
     firsts = sets.select(F.col("place").alias("first"), F.col("shingles").alias("first_shingles"))
@@ -211,13 +127,10 @@ def repeated_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     shingles, which settles large groups of near-copies without pairing them up; lines that
     match none of these are then compared with all others they may match."""
     spark = lines.sparkSession
-    starts = lines.select("doc_id", "line_no", "place", "size", F.posexplode("tokens").alias("at", "token"))
+    starts = lines.select("place", "size", F.posexplode("tokens").alias("at", "token"))
     leaders = starts.groupBy("token").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = write_table(starts.join(leaders, "token"), run_dir(spark, "shared-shingles"))
-    compared = shared.groupBy("doc_id").agg(F.collect_set("line_no").alias("chosen"))
-    sets = write_table(texts.join(compared, "doc_id").select("doc_id", "text", "chosen")
-                       .mapInArrow(_whole_sets, "doc_id long, line_no int, shingles array<long>")
-                       .select(_place().alias("place"), "shingles"), run_dir(spark, "compared-lines"))
+    sets = write_table(_whole_sets(shared.select("place").distinct(), lines, texts), run_dir(spark, "compared-lines"))
     settled = write_table(_matches(shared.where("first < place").select("place", "first"), sets),
                           run_dir(spark, "repeated-lines"))
 
@@ -232,16 +145,10 @@ def repeated_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return settled.union(_matches(open_pairs, sets))
 
 
-@F.pandas_udf(StructType([StructField("text", StringType()), StructField("n_removed", IntegerType())]))
-def _rebuilt(texts: pd.Series, kept: pd.Series) -> pd.DataFrame:
-    """Texts of the kept and the blank lines only, and how many lines went."""
-    rows = []
-    for text, numbers in zip(texts, kept):
-        lines = (text or "").split("\n")
-        stay = set() if numbers is None else set(numbers.tolist())
-        left = [line for i, line in enumerate(lines) if i in stay or not line or line.isspace()]
-        rows.append((text if len(left) == len(lines) else "\n".join(left), len(lines) - len(left)))
-    return pd.DataFrame(rows, columns=["text", "n_removed"])
+def _without(text: str, removed: str) -> Column:
+    """The text without the lines of these numbers."""
+    return F.transform(F.array(F.split(text, "\n")), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed)), lambda i: F.get(lines, i)), "\n"))[0]
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -254,20 +161,20 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     equal texts and are treated alike.  An existing ``n_removed`` is replaced."""
     spark = docs.sparkSession
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = write_table(texts.mapInArrow(_rare_shingles(_rarity(texts)), "doc_id long, line_no int, digest long, digest_2 long, size int, tokens array<long>")
-                        .withColumn("place", _place()), run_dir(spark, "lines"))
+    worded = (texts.select("doc_id", F.posexplode_outer(_text_lines("text")).alias("line_no", "line"))
+              .where(F.trim("line") != ""))
+    lines = write_table(_rare_shingles(worded, _survey(worded)), run_dir(spark, "lines"))
     # Copies are settled by digest; only the first of each goes on.
     firsts = lines.groupBy("digest", "digest_2").agg(F.min("place").alias("place")).select("place")
     different = write_table(lines.drop("digest", "digest_2").join(firsts, "place", "left_semi"), run_dir(spark, "different-lines"))
-    kept = (different.select("doc_id", "line_no", "place").join(repeated_lines(different, texts), "place", "left_anti")
-            .groupBy("doc_id").agg(F.collect_set("line_no").alias("_kept")))
+    kept = different.select("place").join(repeated_lines(different, texts), "place", "left_anti")
+    removed = (lines.select("doc_id", "line_no", "place").join(kept, "place", "left_anti")
+               .groupBy("doc_id").agg(F.collect_set("line_no").alias("_removed")))
     # Other columns go by number meanwhile, so that none can clash with those made here.
     others = {c: f"other {i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_removed")}
-    named = F.col("doc_id").isNotNull()
-    return (docs.drop("n_removed").withColumnsRenamed(others).join(kept, "doc_id", "left")
-            .withColumn("_new", _rebuilt("text", "_kept"))
-            .withColumn("text", F.when(named, F.col("_new.text")).otherwise(F.col("text")))
-            .withColumn("n_removed", F.when(named, F.col("_new.n_removed")).otherwise(0))
+    return (docs.drop("n_removed").withColumnsRenamed(others).join(removed, "doc_id", "left")
+            .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(_without("text", "_removed")))
+            .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)))
             .select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns if c != "n_removed"], "n_removed"))
 
 
