@@ -11,10 +11,11 @@ All work is done by built-in functions.  Arrays are exploded with the outer form
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.llm.tables import read
@@ -22,60 +23,63 @@ from crease.session import run_dir, write_table
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-#: Shingles are counted in so many buckets (2 to this power) to tell common ones from rare ones.
+#: Words are counted in so many buckets (2 to this power) to tell common ones from rare ones.
 BUCKET_BITS = 14
 #: Characters other than blanks and line ends that part words.
 SPACES = "\t\v\f\r"
 
 
 class Corpus(NamedTuple):
-    """What one pass over all lines tells: rank of each bucket, rarest first, and the range of places."""
+    """What is known of all texts: rank of each bucket of words, rarest first, and the range of ids."""
 
     ranks: list[int]
     first_doc: int
     last_doc: int
-    last_line: int
 
 
-def _text_lines(text: str) -> Column:
-    """The lines of a text in lower case, with blanks as the only white space."""
+def _lower(text: str) -> Column:
+    """The text in lower case, with blanks and line ends as the only white space."""
     lower = F.lower(text)
     odd = [F.contains(F.col(text), F.lit(c)) for c in SPACES]
-    return F.split(F.when(odd[0] | odd[1] | odd[2] | odd[3], F.translate(lower, SPACES, " " * len(SPACES))).otherwise(lower), "\n")
+    return F.when(odd[0] | odd[1] | odd[2] | odd[3], F.translate(lower, SPACES, " " * len(SPACES))).otherwise(lower)
+
+
+def _text_lines(text: str) -> Column:
+    return F.split(_lower(text), "\n")
 
 
-def _shingled(lines: DataFrame) -> DataFrame:
-    """``lines`` with hashes of the words of ``line`` and of all runs of five words.
+def _bucket(word: Column) -> Column:
+    """The bucket of a word's hash."""
+    return word.bitwiseAND(F.lit((1 << BUCKET_BITS) - 1)).cast("int")
 
-    A line of fewer words has one shingle, of all its words."""
+
+def _shingled(lines: DataFrame, number: Callable[[Column, Column], Column] = lambda shingle, first: shingle) -> DataFrame:
+    """``lines`` with hashes of the words of ``line`` and a number for each run of five words.
+
+    ``number`` makes it from the hashes of the run and of its first word.  A line of fewer
+    words has one shingle, of all its words."""
     words = F.transform(F.array_remove(F.split("line", " "), ""), lambda word: F.xxhash64(word))
     runs = F.slice("words", F.lit(1), F.greatest(F.size("words") - (SHINGLE_WORDS - 1), F.lit(1)))
     # Missing words after the end of a short line don't change a hash.
     return lines.withColumn("words", words).drop("line").withColumn("shingles", F.transform(
-        runs, lambda word, i: F.xxhash64(word, *[F.get("words", i + k) for k in range(1, SHINGLE_WORDS)])))
-
-
-def _bucket(shingle: Column) -> Column:
-    return shingle.bitwiseAND(F.lit((1 << BUCKET_BITS) - 1))
+        runs, lambda word, i: number(F.xxhash64(word, *[F.get("words", i + k) for k in range(1, SHINGLE_WORDS)]), word)))
 
 
-def _survey(lines: DataFrame) -> Corpus:
-    """Count the shingles of all lines in buckets."""
-    found = (_shingled(lines).select("doc_id", "line_no", F.explode_outer("shingles").alias("shingle"))
-             .groupBy(_bucket(F.col("shingle")).alias("bucket"))
-             .agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("line_no").alias("line"))
-             .collect())
+def _survey(texts: DataFrame) -> Corpus:
+    """Count the words of all texts in buckets, and find the range of their ids."""
+    words = F.split(F.replace(_lower("text"), F.lit("\n"), F.lit(" ")), " ")
+    found = (texts.select(F.explode_outer(words).alias("word")).where("word <> ''")
+             .groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n")).collect())
     counts = {r["bucket"]: r["n"] for r in found}
     ranks = [0] * (1 << BUCKET_BITS)
     for rank, bucket in enumerate(sorted(range(len(ranks)), key=lambda b: counts.get(b, 0))):
         ranks[bucket] = rank
-    return Corpus(ranks, min((r["first"] for r in found), default=0), max((r["last"] for r in found), default=0),
-                  max((r["line"] for r in found), default=0))
+    return Corpus(ranks, *(n or 0 for n in texts.agg(F.min("doc_id"), F.max("doc_id")).first()))
 
 
 def _place(corpus: Corpus) -> Column:
     """One number that orders lines by document, then from top to bottom: a long where all places fit, else a decimal."""
-    lines = corpus.last_line + 1
+    lines = 1 << 31  # more than a text can have
     if (corpus.last_doc - corpus.first_doc + 1) * lines < 1 << 63:
         return (F.col("doc_id") - F.lit(corpus.first_doc)) * F.lit(lines).cast("long") + F.col("line_no")
     return F.col("doc_id").cast("decimal(20,0)") * F.lit(lines).cast("decimal(10,0)") + F.col("line_no")
@@ -84,13 +88,13 @@ def _place(corpus: Corpus) -> Column:
 def _rare_shingles(lines: DataFrame, corpus: Corpus) -> DataFrame:
     """For each line: doc_id, line_no, place, a digest of its words, size of its set, and its rarest shingles in order.
 
-    These are as many as a matching line can't all lack.  The rank of a shingle's bucket leads its number."""
+    These are as many as a matching line can't all lack.  The rank of its first word's bucket leads
+    a shingle's number, as a shingle is at most as common as each of its words."""
     ranks = F.lit(np.array(corpus.ranks))
     room = 63 - BUCKET_BITS
-    ranked = F.transform("shingles", lambda s: F.shiftleft(F.get(ranks, _bucket(s).cast("int")), room)
-                         .bitwiseOR(F.shiftrightunsigned(s, 64 - room)))
+    ranked = lambda shingle, first: F.shiftleft(F.get(ranks, _bucket(first)), room).bitwiseOR(F.shiftrightunsigned(shingle, 64 - room))
     size = F.size("tokens")
-    return (_shingled(lines).withColumn("tokens", F.sort_array(F.array_distinct(ranked)))
+    return (_shingled(lines, ranked).withColumn("tokens", F.sort_array(F.array_distinct("shingles")))
             .select("doc_id", "line_no", _place(corpus).alias("place"), F.xxhash64("words").alias("digest"),
                     F.xxhash64(F.lit(1), "words").alias("digest_2"), size.alias("size"),
                     F.slice("tokens", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("tokens")))
@@ -128,8 +132,10 @@ def repeated_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
     match none of these are then compared with all others they may match."""
     spark = lines.sparkSession
     starts = lines.select("place", "size", F.posexplode("tokens").alias("at", "token"))
-    leaders = starts.groupBy("token").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = write_table(starts.join(leaders, "token"), run_dir(spark, "shared-shingles"))
+    # One shuffle finds the first line of each token and drops tokens of a single line.
+    of_token = Window.partitionBy("token").orderBy("place")
+    shared = write_table(starts.withColumns({"first": F.first("place").over(of_token), "next": F.lead("place").over(of_token)})
+                         .where("first < place OR next IS NOT NULL").drop("next"), run_dir(spark, "shared-shingles"))
     sets = write_table(_whole_sets(shared.select("place").distinct(), lines, texts), run_dir(spark, "compared-lines"))
     settled = write_table(_matches(shared.where("first < place").select("place", "first"), sets),
                           run_dir(spark, "repeated-lines"))
@@ -163,13 +169,14 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     worded = (texts.select("doc_id", F.posexplode_outer(_text_lines("text")).alias("line_no", "line"))
               .where(F.trim("line") != ""))
-    lines = write_table(_rare_shingles(worded, _survey(worded)), run_dir(spark, "lines"))
+    lines = write_table(_rare_shingles(worded, _survey(texts)), run_dir(spark, "lines"))
     # Copies are settled by digest; only the first of each goes on.
-    firsts = lines.groupBy("digest", "digest_2").agg(F.min("place").alias("place")).select("place")
-    different = write_table(lines.drop("digest", "digest_2").join(firsts, "place", "left_semi"), run_dir(spark, "different-lines"))
-    kept = different.select("place").join(repeated_lines(different, texts), "place", "left_anti")
-    removed = (lines.select("doc_id", "line_no", "place").join(kept, "place", "left_anti")
-               .groupBy("doc_id").agg(F.collect_set("line_no").alias("_removed")))
+    firsts = write_table(lines.groupBy("digest", "digest_2").agg(F.min("place").alias("place")).select("place"), run_dir(spark, "first-lines"))
+    different = lines.drop("digest", "digest_2").join(firsts, "place", "left_semi")
+    kept = firsts.join(repeated_lines(different, texts), "place", "left_anti")
+    # Written first, so that what these joins put on disk is gone before whole texts are shuffled.
+    removed = write_table(lines.select("doc_id", "line_no", "place").join(kept, "place", "left_anti")
+                          .groupBy("doc_id").agg(F.collect_set("line_no").alias("_removed")), run_dir(spark, "removed-lines"))
     # Other columns go by number meanwhile, so that none can clash with those made here.
     others = {c: f"other {i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_removed")}
     return (docs.drop("n_removed").withColumnsRenamed(others).join(removed, "doc_id", "left")
