@@ -46,3 +46,10 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, small_base):
     for unused in ("non_striker", "bowler", "dismissal_kind", "player_out"):
         assert unused not in scan
     assert "PushedFilters: [IsNotNull(over_no)" in plan and "In(runs, [0,1,2,3,4,6])" in plan
+
+
+@pytest.mark.parametrize("job", [ball_jobs.duplicate_delivery_report, ball_jobs.player_figures_before_match], ids=lambda f: f.__name__)
+def test_balls_are_brought_together_by_match_before_they_are_counted(spark, small_base, job):
+    plan = job(spark, small_base)._jdf.queryExecution().executedPlan().toString()
+    _, together, below = plan.partition("REPARTITION_BY_COL")
+    assert together and "Aggregate" not in below.split("REPARTITION_BY_COL")[0]
