@@ -64,3 +64,12 @@ def test_ingest_rerun_gives_the_same_table(spark, odd_base):
     second = ball_jobs.ingest_deliveries(spark, odd_base)
     assert as_multiset(first.collect()) == as_multiset(second.collect())
     assert first.count() == feed_mod.clean_rows(read_table(spark, odd_base, "deliveries")).count()
+
+
+def test_balls_by_match_are_the_current_ones_even_if_moved_to_another_match(spark, tmp_path):
+    rows = [ball(1, match_id=1, runs=1), ball(1, match_id=1, runs=2, seconds=5), ball(1, match_id=1, runs=2, seconds=5),
+            ball(2, match_id=1, runs=3, seconds=9), ball(2, match_id=2, runs=4), ball(2, match_id=2, runs=6, seconds=12),
+            ball(3, match_id=2, batsman=" C "), ball(4, match_id=2, runs=5), ball(5, match_id=3)]
+    got = feed_mod.current_balls_by_match(feed(spark, rows), str(tmp_path / "balls")).select(*feed_mod.FEED_COLUMNS)
+    assert as_multiset(got.collect()) == as_multiset(feed_mod.current_balls(feed(spark, rows)).collect())
+    assert {r.delivery_id: (r.match_id, r.runs) for r in got.collect()} == {1: (1, 2), 2: (2, 6), 3: (2, 0), 5: (3, 0)}

@@ -174,6 +174,29 @@ def test_planned_overs_advance_through_the_batting_order(spark):
     assert got == {1: ("A", "B"), 2: ("fed", "also fed"), 3: ("C", "D"), 4: ("D", "E"), 5: ("E", "F"), 6: ("F", "G")}
 
 
+class _FailsOn(_Fixed):
+    """A made-up tree that can't forecast the overs of one match."""
+
+    def __init__(self, column, value, match_id):
+        super().__init__(column, value)
+        self.match_id = match_id
+
+    def transform(self, overs):
+        fail = F.raise_error(F.lit("this match needs no forecast")).cast("double")
+        return overs.withColumn(self.column, F.when(F.col("match_id") == self.match_id, fail).otherwise(F.lit(float(self.value))))
+
+
+def test_batters_are_planned_only_in_innings_that_lack_some(spark):
+    rows = [(m, 1, o, "X", list("ABCDE"), None if (m, o) == (1, 2) else "fed", "also fed") for m in (1, 2) for o in (1, 2)]
+    listed = spark.createDataFrame(rows, "match_id long, innings int, over_no int, bowler string, batting_order array<string>, "
+                                         "fed_striker string, fed_non_striker string")
+    bat = spark.createDataFrame([(1, "A", 20.0, 100.0)], "cluster int, player_name string, average double, strike_rate double")
+    bowl = spark.createDataFrame([(3, "X", 12, 25.0)], "cluster int, player_name string, wickets int, average double")
+    planned = model_jobs.with_planned_batters(listed, bat, bowl, _Fixed("pred_runs", 8), _FailsOn("pred_wickets", 1, match_id=2))
+    got = {(r.match_id, r.over_no): (r.striker, r.non_striker) for r in planned.collect()}
+    assert got == {(1, 1): ("fed", "also fed"), (1, 2): ("B", "also fed"), (2, 1): ("fed", "also fed"), (2, 2): ("fed", "also fed")}
+
+
 def test_held_out_forecasts_know_nothing_of_the_season_they_are_for(spark, small_base, tmp_path):
     tables = {name: read_table(spark, small_base, name) for name in ("deliveries", "matches", "players")}
     latest = tables["matches"].join(tables["deliveries"], "match_id").agg(F.max("season")).first()[0]
