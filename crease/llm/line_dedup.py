@@ -12,6 +12,8 @@ All work is done by built-in functions.  Arrays are exploded with the outer form
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
@@ -85,8 +87,17 @@ def _place(corpus: Corpus) -> Column:
     return F.col("doc_id").cast("decimal(20,0)") * F.lit(lines).cast("decimal(10,0)") + F.col("line_no")
 
 
+def _parities(shingles: str) -> Column:
+    """64 bits, each telling whether an odd number of the shingles falls to it.
+
+    A shingle that only one of two sets has changes one bit, so sets differ in at least as many
+    shingles as their parities in bits."""
+    bit = lambda shingle: F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(shingles, F.lit(0).cast("long"), lambda bits, shingle: bits.bitwiseXOR(bit(shingle)))
+
+
 def _rare_shingles(lines: DataFrame, corpus: Corpus) -> DataFrame:
-    """For each line: doc_id, line_no, place, a digest of its words, size of its set, and its rarest shingles in order.
+    """For each line: doc_id, line_no, place, a digest of its words, size and parities of its set, and its rarest shingles in order.
 
     These are as many as a matching line can't all lack.  The rank of its first word's bucket leads
     a shingle's number, as a shingle is at most as common as each of its words."""
@@ -96,7 +107,7 @@ def _rare_shingles(lines: DataFrame, corpus: Corpus) -> DataFrame:
     size = F.size("tokens")
     return (_shingled(lines, ranked).withColumn("tokens", F.sort_array(F.array_distinct("shingles")))
             .select("doc_id", "line_no", _place(corpus).alias("place"), F.xxhash64("words").alias("digest"),
-                    F.xxhash64(F.lit(1), "words").alias("digest_2"), size.alias("size"),
+                    F.xxhash64(F.lit(1), "words").alias("digest_2"), size.alias("size"), _parities("tokens").alias("bits"),
                     F.slice("tokens", F.lit(1), size - F.ceil(size * SIMILARITY - 1e-9).cast("int") + 1).alias("tokens")))
 
 
@@ -105,6 +116,13 @@ def _needed(a: Column, b: Column) -> Column:
     return F.ceil(SIMILARITY / (1 + SIMILARITY) * (a + b) - 1e-9)
 
 
+def _may_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
+    """False only for sets that can't match, by their sizes and parities."""
+    total = a["size"] + b["size"]
+    return ((F.least(a["size"], b["size"]) >= SIMILARITY * F.greatest(a["size"], b["size"]) - 1e-9)
+            & (F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= total - 2 * _needed(a["size"], b["size"])))
+
+
 def _whole_sets(places: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
     """All different shingles of the lines at these places: place, shingles."""
     chosen = (lines.select("doc_id", "line_no", "place").join(places, "place", "left_semi")
@@ -116,39 +134,45 @@ def _whole_sets(places: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFr
             .select("place", F.array_distinct("shingles").alias("shingles")))
 
 
-def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _matches(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
     """The later lines of those pairs (place, first) whose whole sets are similar enough."""
+    spark = pairs.sparkSession
+    pairs = write_table(pairs.distinct(), run_dir(spark, "line-pairs"))
+    places = pairs.select("place").union(pairs.select("first")).distinct()
+    sets = write_table(_whole_sets(places, lines, texts), run_dir(spark, "compared-lines"))
     firsts = sets.select(F.col("place").alias("first"), F.col("shingles").alias("first_shingles"))
     shared = F.size(F.array_intersect("shingles", "first_shingles"))
-    return (pairs.distinct().join(sets, "place").join(firsts, "first")
-            .where(shared >= _needed(F.size("shingles"), F.size("first_shingles"))).select("place").distinct())
+    return write_table(pairs.join(sets, "place").join(firsts, "first")
+                       .where(shared >= _needed(F.size("shingles"), F.size("first_shingles"))).select("place").distinct(),
+                       run_dir(spark, "repeated-lines"))
 
 
 def repeated_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Of different lines (doc_id, line_no, place, size, tokens) of ``texts``, the places of those that match an earlier one.
+    """Of different lines (doc_id, line_no, place, size, bits, tokens) of ``texts``, the places of those that match an earlier one.
 
     Every line is first compared with the earliest line of each of its rare
     shingles, which settles large groups of near-copies without pairing them up; lines that
-    match none of these are then compared with all others they may match."""
+    match none of these are then compared with all others they may match.  Sizes and parities
+    rule out nearly all pairs that don't match before whole sets are made."""
     spark = lines.sparkSession
-    starts = lines.select("place", "size", F.posexplode("tokens").alias("at", "token"))
     # One shuffle finds the first line of each token and drops tokens of a single line.
     of_token = Window.partitionBy("token").orderBy("place")
-    shared = write_table(starts.withColumns({"first": F.first("place").over(of_token), "next": F.lead("place").over(of_token)})
+    shared = write_table(lines.select("place", F.posexplode("tokens").alias("at", "token"))
+                         .withColumns({"first": F.first("place").over(of_token), "next": F.lead("place").over(of_token)})
                          .where("first < place OR next IS NOT NULL").drop("next"), run_dir(spark, "shared-shingles"))
-    sets = write_table(_whole_sets(shared.select("place").distinct(), lines, texts), run_dir(spark, "compared-lines"))
-    settled = write_table(_matches(shared.where("first < place").select("place", "first"), sets),
-                          run_dir(spark, "repeated-lines"))
-
-    later = shared.join(settled, "place", "left_anti")
-    other = shared.select("token", F.col("place").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"))
-    left = F.least(F.col("size") - F.col("at"), F.col("other_size") - F.col("other_at"))
-    open_pairs = (later.join(other, "token")
-                  .where((F.col("other") < F.col("place")) & (F.col("other") != F.col("first"))
-                         & (F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size") - 1e-9)
-                         & (left >= _needed(F.col("size"), F.col("other_size"))))
-                  .select("place", F.col("other").alias("first")))
-    return settled.union(_matches(open_pairs, sets))
+    shared = write_table(shared.join(lines.select("place", "size", "bits"), "place"), run_dir(spark, "sized-shingles"))
+    other = shared.withColumnsRenamed({c: f"other_{c}" for c in ("place", "first", "at", "size", "bits")})
+    one, two = ({c: F.col(start + c) for c in ("place", "first", "at", "size", "bits")} for start in ("", "other_"))
+
+    def pairs(later: DataFrame, others: DataFrame, *conditions: Column) -> DataFrame:
+        met = later.withColumnRenamed("token", "own_token").join(others, reduce(and_, conditions, F.col("own_token") == F.col("token")) & _may_match(one, two))
+        return met.select("place", two["place"].alias("first"))
+
+    settled = _matches(pairs(shared.where("first < place"), other.where("other_first = other_place")), lines, texts)
+    left = F.least(one["size"] - one["at"], two["size"] - two["at"])
+    open_pairs = pairs(shared.join(settled, "place", "left_anti"), other, two["place"] < one["place"], two["place"] != one["first"],
+                       left >= _needed(one["size"], two["size"]))
+    return settled.union(_matches(open_pairs, lines, texts))
 
 
 def _without(text: str, removed: str) -> Column:

@@ -137,6 +137,15 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     assert [r.text for r in sorted(rows, key=lambda r: r.doc_id)] == want and sum(r.n_removed for r in rows) > 50
 
 
+def test_line_dedup_does_not_pair_up_lines_that_share_only_a_passage(spark, monkeypatch):
+    rng, compare, compared = random.Random(4), line_dedup._matches, []
+    passage = [f"rare{i}" for i in range(8)]
+    texts = [" ".join(rng.choices("abcdefghij", k=10) + passage + rng.choices("abcdefghij", k=10)) for _ in range(60)]
+    monkeypatch.setattr(line_dedup, "_matches", lambda pairs, *more: compared.append(pairs.distinct().count()) or compare(pairs, *more))
+    assert {r.n_removed for r in line_dedup.drop_repeated_lines(_docs(spark, texts, False)).collect()} == {0}
+    assert sum(compared) < len(texts)
+
+
 def test_line_dedup_keeps_columns_named_like_its_own(spark):
     docs = spark.createDataFrame([(-9, "A  b c d e f", 1, 2, 3), (2**63 - 1, "a b c d e f\nx", 4, 5, 6)],
                                  "doc_id long, text string, _kept int, _lines int, place int")
