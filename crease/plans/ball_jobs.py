cluster_matchup_table: work out clusters once per pair instead of once per ball

Symptom: Most of the CPU time of cluster_matchup_table went into one step before pairs are counted.
Evidence: 6.1 million feed rows on 3 executors: that step took 85 CPU seconds. Spark dropped players without a cluster before it counted, and so worked out the clusters of both names for every ball.
Fix: Pair counts are written first, as the jobs that play matches do, and clusters are worked out from them. cluster_matchup_csv shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1734 -> 739 s, shuffle 4.16 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.05 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 9352 -> 2899 s, shuffle 25.62 -> 27.13 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 6.61 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 1694 -> 520 s, shuffle 3.92 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.05 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -226,8 +226,13 @@ def pair_matchup_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def standin_cluster_table(balls: DataFrame) -> DataFrame:
-    """Cluster matchup table over stand-in clusters derived from player names."""
-    return matchups.cluster_matchup_table(matchups.with_standin_clusters(matchups.pair_counts(balls)))
+    """Cluster matchup table over stand-in clusters derived from player names.
+
+    Pair counts are written first.  In one plan Spark drops players without a cluster before it
+    counts, and so works out the clusters of both names for every ball instead of every pair.
+    """
+    counts = write_table(matchups.pair_counts(balls), run_dir(balls.sparkSession, "pair_counts"))
+    return matchups.cluster_matchup_table(matchups.with_standin_clusters(counts))
 
 
 def cluster_matchup_table(spark: SparkSession, base: str) -> DataFrame:

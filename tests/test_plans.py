@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 
-from crease.plans import ball_jobs, record_jobs, sheet_jobs
+from crease.plans import ball_jobs, play_jobs, record_jobs, sheet_jobs
 
 JOBS = [
     ball_jobs.innings_totals, ball_jobs.innings_sequences, ball_jobs.running_totals, ball_jobs.over_by_over_scores,
@@ -53,3 +54,15 @@ def test_balls_are_brought_together_by_match_before_they_are_counted(spark, smal
     plan = job(spark, small_base)._jdf.queryExecution().executedPlan().toString()
     _, together, below = plan.partition("REPARTITION_BY_COL")
     assert together and "Aggregate" not in below.split("REPARTITION_BY_COL")[0]
+
+
+def test_clusters_are_worked_out_for_pairs_that_are_counted_already(spark, small_base, monkeypatch):
+    plans, run = [], ball_jobs.matchups.with_standin_clusters
+
+    def planned(pairs):
+        plans.append(pairs._jdf.queryExecution().executedPlan().toString())
+        return run(pairs)
+
+    monkeypatch.setattr(ball_jobs.matchups, "with_standin_clusters", planned)
+    ball_jobs.cluster_matchup_table(spark, small_base)
+    assert len(plans) == 1 and "FileScan" in plans[0] and "Exchange" not in plans[0]
